@@ -21,6 +21,10 @@ from gridlens.operators.names import plant_names as _plant_names
 from gridlens.plans import approx, models, national, plants, quality, refresh, shares, units
 from gridlens.sources import pages as _pages
 from gridlens.sources import paths, tables
+from gridlens.streaming import monitors
+from gridlens.streaming.source import page_stream
+
+PAGE_FILES = "outage_pages*.parquet"
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -393,3 +397,23 @@ def unit_offline_forecast(spark, data_dir, holdout_days=90):
 
 def national_outage_forecast(spark, data_dir, horizon=14):
     return models.national_outage_forecast(national_table(spark, data_dir), horizon)
+
+
+# ---- streaming monitors over the landing folder ------------------------------------------
+
+def _monitor(spark, data_dir, name, fn, **kw):
+    out = paths.scratch_path(spark, name)
+    stream = page_stream(spark, data_dir, PAGE_FILES)
+    return fn(spark, stream, out, f"{out}-checkpoint", **kw)
+
+
+def stream_spike_alerts(spark, data_dir, threshold=10.0):
+    return _monitor(spark, data_dir, "spike_alerts", monitors.stream_spike_alerts, threshold=threshold)
+
+
+def stream_offline_counts(spark, data_dir):
+    return _monitor(spark, data_dir, "offline_counts", monitors.stream_offline_counts)
+
+
+def stream_rejection_counts(spark, data_dir):
+    return _monitor(spark, data_dir, "rejection_counts", monitors.stream_rejection_counts)

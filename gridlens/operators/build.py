@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.functions import iso_date_or_fail, parse_number, parse_whole
-from gridlens.operators.validate import validate_records
+from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_NATIONAL_RECORDS_SQL,
+                                         VALIDATE_PLANT_RECORDS_SQL, VALIDATE_UNIT_RECORDS_SQL, WHOLE_SQL,
+                                         validate_records)
 
 
 def typed_columns(grain: schemas.Grain) -> list[F.Column]:
@@ -38,3 +40,21 @@ def build_rows(records: DataFrame, dataset: str | schemas.Grain) -> DataFrame:
     twice gives one row; differing revisions of one key both stay.
     """
     return type_records(records, dataset).distinct()
+
+
+# Reference SQL (DuckDB): landed records validated, typed and de-duplicated.
+
+BUILD_UNIT_TABLE_SQL = (
+    "SELECT DISTINCT facility, " + WHOLE_SQL.format(x="generator") + " AS generator, CAST(period AS DATE) AS period, "
+    + NUMBER_SQL.format(x="capacity") + " AS capacity, " + NUMBER_SQL.format(x="outage") + " AS outage, "
+    + NUMBER_SQL.format(x="percentOutage") + " AS percentOutage FROM (" + VALIDATE_UNIT_RECORDS_SQL + ")")
+
+BUILD_PLANT_TABLE_SQL = (
+    "SELECT DISTINCT facility, facilityName, CAST(period AS DATE) AS period, "
+    + NUMBER_SQL.format(x="capacity") + " AS capacity, " + NUMBER_SQL.format(x="outage") + " AS outage, "
+    + NUMBER_SQL.format(x="percentOutage") + " AS percentOutage FROM (" + VALIDATE_PLANT_RECORDS_SQL + ")")
+
+BUILD_NATIONAL_TABLE_SQL = (
+    "SELECT DISTINCT CAST(period AS DATE) AS period, "
+    + NUMBER_SQL.format(x="capacity") + " AS capacity, " + NUMBER_SQL.format(x="outage") + " AS outage, "
+    + NUMBER_SQL.format(x="percentOutage") + " AS percentOutage FROM (" + VALIDATE_NATIONAL_RECORDS_SQL + ")")

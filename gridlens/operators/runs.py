@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import sum_exact
+
 
 def longest_offline_run(df: DataFrame, keys: list[str], order: list[str],
                         name: str = "streak_days") -> DataFrame:
@@ -49,7 +51,7 @@ def offline_episodes(units: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "island")
             .agg(F.min("period").alias("start_period"), F.max("period").alias("end_period"),
                  F.count(F.lit(1)).alias("days"), F.max("day_peak").alias("peak_outage_mw"),
-                 F.sum("day_peak").alias("mw_days"))
+                 sum_exact("day_peak").alias("mw_days"))
             .drop("island"))
 
 

@@ -107,3 +107,96 @@ def landing_lag_report(raw_units: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("records"),
                  F.count_if(lag > 1).alias("late_records"),
                  F.max(lag).cast("int").alias("max_lag_days")))
+
+
+# Reference SQL (DuckDB) for the record checks, over views named after the landed tables.
+VALIDATE_UNIT_RECORDS_SQL = """
+SELECT * FROM raw_unit_records
+WHERE period IS NOT NULL AND facility IS NOT NULL AND facilityName IS NOT NULL AND generator IS NOT NULL
+  AND capacity IS NOT NULL AND outage IS NOT NULL AND percentOutage IS NOT NULL
+"""
+
+VALIDATE_PLANT_RECORDS_SQL = """
+SELECT * FROM raw_plant_records
+WHERE period IS NOT NULL AND facility IS NOT NULL AND facilityName IS NOT NULL
+  AND capacity IS NOT NULL AND outage IS NOT NULL AND percentOutage IS NOT NULL
+"""
+
+VALIDATE_NATIONAL_RECORDS_SQL = """
+SELECT * FROM raw_national_records
+WHERE period IS NOT NULL AND capacity IS NOT NULL AND outage IS NOT NULL AND percentOutage IS NOT NULL
+"""
+
+REJECTION_REPORT_SQL = """
+SELECT * FROM (
+  SELECT 'generator' AS dataset, record_id, batch_id,
+         list_filter([CASE WHEN period IS NULL THEN 'period' END, CASE WHEN facility IS NULL THEN 'facility' END,
+                      CASE WHEN facilityName IS NULL THEN 'facilityName' END, CASE WHEN generator IS NULL THEN 'generator' END,
+                      CASE WHEN capacity IS NULL THEN 'capacity' END, CASE WHEN outage IS NULL THEN 'outage' END,
+                      CASE WHEN percentOutage IS NULL THEN 'percentOutage' END], lambda x: x IS NOT NULL) AS missing
+  FROM raw_unit_records
+  UNION ALL
+  SELECT 'facility', record_id, batch_id,
+         list_filter([CASE WHEN period IS NULL THEN 'period' END, CASE WHEN facility IS NULL THEN 'facility' END,
+                      CASE WHEN facilityName IS NULL THEN 'facilityName' END,
+                      CASE WHEN capacity IS NULL THEN 'capacity' END, CASE WHEN outage IS NULL THEN 'outage' END,
+                      CASE WHEN percentOutage IS NULL THEN 'percentOutage' END], lambda x: x IS NOT NULL)
+  FROM raw_plant_records
+  UNION ALL
+  SELECT 'us', record_id, batch_id,
+         list_filter([CASE WHEN period IS NULL THEN 'period' END,
+                      CASE WHEN capacity IS NULL THEN 'capacity' END, CASE WHEN outage IS NULL THEN 'outage' END,
+                      CASE WHEN percentOutage IS NULL THEN 'percentOutage' END], lambda x: x IS NOT NULL)
+  FROM raw_national_records
+) WHERE len(missing) > 0
+"""
+
+REJECTION_SUMMARY_SQL = """
+SELECT 'generator' AS dataset, batch_id, count(*) AS total_records,
+       CAST(count(*) FILTER (WHERE period IS NULL OR facility IS NULL OR facilityName IS NULL OR generator IS NULL
+                             OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL) AS BIGINT) AS dropped_records,
+       CAST(count(*) FILTER (WHERE NOT (period IS NULL OR facility IS NULL OR facilityName IS NULL OR generator IS NULL
+                             OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL)) AS BIGINT) AS kept_records
+FROM raw_unit_records GROUP BY batch_id
+UNION ALL
+SELECT 'facility', batch_id, count(*),
+       CAST(count(*) FILTER (WHERE period IS NULL OR facility IS NULL OR facilityName IS NULL
+                             OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE NOT (period IS NULL OR facility IS NULL OR facilityName IS NULL
+                             OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL)) AS BIGINT)
+FROM raw_plant_records GROUP BY batch_id
+UNION ALL
+SELECT 'us', batch_id, count(*),
+       CAST(count(*) FILTER (WHERE period IS NULL OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE NOT (period IS NULL OR capacity IS NULL OR outage IS NULL OR percentOutage IS NULL)) AS BIGINT)
+FROM raw_national_records GROUP BY batch_id
+"""
+
+# A decimal number as text, and the parse of one, in DuckDB.
+NUMBER_SQL = "CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+WHOLE_SQL = "CASE WHEN floor(" + NUMBER_SQL + ") = " + NUMBER_SQL + " THEN CAST(" + NUMBER_SQL + " AS BIGINT) END"
+
+RAW_JUNK_VALUES_SQL = """
+WITH v AS (
+  SELECT 'generator' AS dataset, f.field, f.value
+  FROM raw_unit_records, LATERAL (VALUES ('capacity', capacity), ('outage', outage),
+                                         ('percentOutage', percentOutage), ('generator', generator)) f(field, value)
+  UNION ALL
+  SELECT 'facility', f.field, f.value
+  FROM raw_plant_records, LATERAL (VALUES ('capacity', capacity), ('outage', outage), ('percentOutage', percentOutage)) f(field, value)
+  UNION ALL
+  SELECT 'us', f.field, f.value
+  FROM raw_national_records, LATERAL (VALUES ('capacity', capacity), ('outage', outage), ('percentOutage', percentOutage)) f(field, value)
+)
+SELECT dataset, field, value, count(*) AS records FROM v
+WHERE value IS NOT NULL AND (CASE WHEN field = 'generator' THEN (""" + WHOLE_SQL.format(x="value") + """) IS NULL
+                                  ELSE (""" + NUMBER_SQL.format(x="value") + """) IS NULL END)
+GROUP BY ALL
+"""
+
+LANDING_LAG_REPORT_SQL = """
+SELECT batch_id, CAST(min(landed_at) AS DATE) AS landing_date, count(*) AS records,
+       CAST(count(*) FILTER (WHERE date_diff('day', TRY_CAST(period AS DATE), CAST(landed_at AS DATE)) > 1) AS BIGINT) AS late_records,
+       CAST(max(date_diff('day', TRY_CAST(period AS DATE), CAST(landed_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM raw_unit_records GROUP BY batch_id
+"""

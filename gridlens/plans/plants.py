@@ -196,3 +196,16 @@ SELECT month, CAST(rank AS INTEGER) AS rank, facility, total_outage_mw FROM (
         FROM plant_outages GROUP BY 1, 2)
 ) WHERE rank <= 3
 """
+
+
+PLANT_LONGEST_STREAK_SQL = """
+WITH t AS (
+  SELECT facility, outage,
+         sum(CASE WHEN outage > 0 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY facility
+           ORDER BY period, facilityName NULLS FIRST, capacity NULLS FIRST, outage NULLS FIRST, percentOutage NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM plant_outages
+), runs AS (SELECT facility, run_id, count(*) AS n FROM t WHERE outage > 0 GROUP BY ALL)
+SELECT facility, max(n) AS streak_rows FROM runs GROUP BY facility
+"""

@@ -237,3 +237,24 @@ SELECT coalesce(n.period, p.period) AS period, n.national_mw, p.plant_sum_mw, p.
        CASE WHEN n.national_mw > 0 THEN p.plant_sum_mw / n.national_mw END AS ratio
 FROM n FULL JOIN p ON n.period = p.period
 """
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        neg = f"count(*) FILTER (WHERE {c} < 0)" if c in _MEASURES else "CAST(NULL AS BIGINT)"
+        over = ("count(*) FILTER (WHERE percentOutage > 100)" if c == "percentOutage" else
+                "count(*) FILTER (WHERE outage > capacity)" if c == "outage" else "CAST(NULL AS BIGINT)")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, {neg} AS negative_count, "
+            f"{over} AS over_limit_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join([
+    _profile_sql("unit_outages", ["facility", "generator", "period", "capacity", "outage", "percentOutage"]),
+    _profile_sql("plant_outages", ["facility", "facilityName", "period", "capacity", "outage", "percentOutage"]),
+    _profile_sql("national_outages", ["period", "capacity", "outage", "percentOutage"]),
+])

@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 
 from gridlens import schemas
 from gridlens.functions import try_iso_date
-from gridlens.operators.build import build_rows, type_records
+from gridlens.operators.build import (BUILD_NATIONAL_TABLE_SQL, BUILD_PLANT_TABLE_SQL,
+                                      BUILD_UNIT_TABLE_SQL, build_rows, type_records)
 from gridlens.operators.dedup import merge_distinct, new_rows
-from gridlens.operators.validate import validate_records
+from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL, WHOLE_SQL,
+                                         validate_records)
 from gridlens.sources import paths
-from gridlens.sources.pages import paged_extract
+from gridlens.sources.pages import paged_extract, paged_records_sql
 from gridlens.sources.tables import (append_rows, current_version, last_period, read_table,
                                      write_table)
 
@@ -248,3 +250,75 @@ def land_records(candidates: DataFrame, landing_path: str, batch_id: int) -> Non
      .withColumn("batch_id", F.lit(batch_id).cast("long"))
      .withColumn("landed_at", F.current_timestamp())
      .write.mode("append").parquet(landing_path))
+
+
+# Reference SQL (DuckDB) for the jobs, over views named after the tables.
+def typed_records_sql(dataset: str, records_sql: str) -> str:
+    """Validated records of ``records_sql`` typed into stored columns (reference SQL)."""
+    grain = _grain(dataset)
+    cols = []
+    for c in grain.columns:
+        if c == "generator":
+            cols.append(WHOLE_SQL.format(x="generator") + " AS generator")
+        elif c == "period":
+            cols.append("CAST(period AS DATE) AS period")
+        elif c in ("capacity", "outage", "percentOutage"):
+            cols.append(NUMBER_SQL.format(x=c) + f" AS {c}")
+        else:
+            cols.append(c)
+    present = " AND ".join(f"{f} IS NOT NULL" for f in grain.fields)
+    return f"SELECT {', '.join(cols)} FROM ({records_sql}) WHERE {present}"
+
+
+def refresh_sql(table: str) -> str:
+    """Distinct rows of the stored table plus typed records of complete runs after its mark."""
+    grain = _grain(table)
+    newer = (f"SELECT * FROM ({paged_records_sql(grain.dataset)}) "
+             f"WHERE (SELECT max(period) FROM {grain.table}) IS NULL "
+             f"OR TRY_CAST(period AS DATE) > (SELECT max(period) FROM {grain.table})")
+    return (f"SELECT DISTINCT * FROM (SELECT * FROM {grain.table} UNION ALL "
+            f"{typed_records_sql(grain.dataset, newer)})")
+
+
+REFRESH_UNIT_OUTAGES_SQL = refresh_sql("unit_outages")
+REFRESH_PLANT_OUTAGES_SQL = refresh_sql("plant_outages")
+REFRESH_NATIONAL_OUTAGES_SQL = refresh_sql("national_outages")
+
+REFRESH_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT max(period) FROM {t}) AS mark_before, "
+    f"(SELECT max(period) FROM ({refresh_sql(t)})) AS mark_after, "
+    f"(SELECT count(*) FROM {t}) AS rows_before, (SELECT count(*) FROM ({refresh_sql(t)})) AS rows_after"
+    for t in ("plant_outages", "unit_outages", "national_outages"))
+
+BUILD_ALL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS records, min(period) AS first_period, max(period) AS last_period "
+    f"FROM ({q})"
+    for t, q in (("plant_outages", BUILD_PLANT_TABLE_SQL), ("unit_outages", BUILD_UNIT_TABLE_SQL),
+                 ("national_outages", BUILD_NATIONAL_TABLE_SQL)))
+
+APPEND_DEDUP_SQL = (f"SELECT * FROM unit_outages UNION ALL "
+                    f"(SELECT * FROM ({BUILD_UNIT_TABLE_SQL}) EXCEPT SELECT * FROM unit_outages)")
+
+WRITE_TABLE_SQL = "SELECT * FROM unit_outages"
+
+BATCH_REPLAY_REFRESH_SQL = f"""
+WITH v AS (SELECT *, TRY_CAST(period AS DATE) AS p FROM ({VALIDATE_UNIT_RECORDS_SQL})),
+b AS (SELECT batch_id, max(p) AS bm FROM v GROUP BY batch_id),
+m AS (SELECT batch_id, max(bm) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM b),
+acc AS (SELECT v.* FROM v JOIN m USING (batch_id) WHERE m.mark IS NULL OR v.p > m.mark)
+SELECT DISTINCT * FROM ({typed_records_sql('generator', 'SELECT * FROM acc')})
+"""
+
+EXTRACT_UNIT_LANDING_SQL = f"""
+WITH mark AS (SELECT max(TRY_CAST(period AS DATE)) AS m FROM raw_unit_records),
+c AS (
+  SELECT period, facility, facilityName, generator, capacity, outage, percentOutage
+  FROM ({paged_records_sql('generator')})
+  WHERE ((SELECT m FROM mark) IS NULL OR TRY_CAST(period AS DATE) >= (SELECT m FROM mark))
+    AND period IS NOT NULL AND facility IS NOT NULL AND facilityName IS NOT NULL AND generator IS NOT NULL
+    AND capacity IS NOT NULL AND outage IS NOT NULL AND percentOutage IS NOT NULL
+)
+SELECT * FROM c
+EXCEPT
+SELECT period, facility, facilityName, generator, capacity, outage, percentOutage FROM raw_unit_records
+"""

@@ -196,3 +196,17 @@ SELECT period, CAST(count(*) FILTER (WHERE off) AS BIGINT) AS offline_units,
        coalesce(sum(round_even(CASE WHEN off THEN peak END * 10000.0, 0)) / 10000.0, 0.0) AS offline_mw
 FROM d GROUP BY period
 """
+
+
+OUTAGE_EPISODES_SQL = """
+WITH d AS (
+  SELECT facility, generator, period, max(outage) AS peak FROM unit_outages
+  WHERE generator IS NOT NULL GROUP BY ALL HAVING bool_or(outage > 0)
+), g AS (
+  SELECT *, period - CAST(row_number() OVER (PARTITION BY facility, generator ORDER BY period) AS INTEGER) AS island
+  FROM d
+)
+SELECT facility, generator, min(period) AS start_period, max(period) AS end_period, count(*) AS days,
+       max(peak) AS peak_outage_mw, sum(round_even(peak * 10000.0, 0)) / 10000.0 AS mw_days
+FROM g GROUP BY facility, generator, island
+"""

@@ -111,6 +111,8 @@ PAGES_TABLE = "outage_pages"
 
 def grain(name):
     """Look a grain up by dataset name ('generator') or table name ('unit_outages')."""
+    if isinstance(name, Grain):
+        return name
     if name in GRAINS:
         return GRAINS[name]
     if name in BY_TABLE:

@@ -123,3 +123,63 @@ def landed_records(pages: DataFrame, dataset: str) -> DataFrame:
     usable = (pages.filter((F.col("dataset") == dataset) & (F.col("http_status") == 200)))
     recs = _records(usable, ["page_id", "dataset", "fetched_at"])
     return recs
+
+
+# Reference SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:
+# one row per element of response.data, fields as text.
+def _records_sql(pages_sql: str, keep: str) -> str:
+    fields = ",\n       ".join(
+        ("CASE WHEN dataset = 'generator' THEN json_extract_string(r, '$.generator') END AS generator"
+         if f == "generator" else f"json_extract_string(r, '$.{f}') AS {f}")
+        for f in RECORD_FIELDS)
+    return f"""
+SELECT {keep}, CAST(i AS INTEGER) AS record_index,
+       {fields}
+FROM (
+  SELECT {keep}, unnest(items) AS r, unnest(range(len(items))) AS i
+  FROM (SELECT *, json_extract(json_extract(body, '$.response.data'), '$[*]') AS items
+        FROM ({pages_sql}) WHERE json_valid(body)
+          AND json_type(json_extract(body, '$.response.data')) = 'ARRAY')
+)
+"""
+
+
+UNNEST_RESPONSE_SQL = _records_sql("SELECT * FROM outage_pages", "page_id, dataset, run_id, request_offset")
+
+# The page kept for each (run, offset), and the runs that are complete.
+KEPT_PAGES_SQL = """
+SELECT * FROM (
+  SELECT p.*, TRY_CAST(json_extract_string(body, '$.response.total') AS BIGINT) AS total,
+         json_array_length(json_extract(body, '$.response.data')) AS n_records,
+         row_number() OVER (PARTITION BY run_id, request_offset ORDER BY attempt, page_id) AS rn
+  FROM outage_pages p
+  WHERE http_status = 200 AND json_valid(body) AND json_type(json_extract(body, '$.response.data')) = 'ARRAY'
+) WHERE rn = 1
+"""
+
+COMPLETE_PAGES_SQL = f"""
+WITH k AS ({KEPT_PAGES_SQL}),
+r AS (SELECT run_id, max(total) AS total, min(total) AS tmin, max(request_length) AS len,
+             sum(n_records) AS recs FROM k GROUP BY run_id),
+ok AS (
+  SELECT r.run_id FROM r JOIN k USING (run_id)
+  GROUP BY r.run_id, r.total, r.tmin, r.len, r.recs
+  HAVING r.total = r.tmin AND r.recs = r.total
+     AND count(*) FILTER (WHERE k.request_offset % r.len = 0 AND k.request_offset >= 0
+                          AND k.request_offset < r.total) = CAST(ceil(r.total / r.len) AS BIGINT)
+)
+SELECT k.* FROM k WHERE run_id IN (SELECT run_id FROM ok)
+"""
+
+PAGED_EXTRACT_SQL = _records_sql(COMPLETE_PAGES_SQL, "run_id, dataset, request_offset")
+
+
+def paged_records_sql(dataset: str) -> str:
+    """Records of complete runs of one dataset, as text (reference SQL)."""
+    return f"SELECT * FROM ({PAGED_EXTRACT_SQL}) WHERE dataset = '{dataset}'"
+
+
+def answered_records_sql(dataset: str | None = None) -> str:
+    """Records of every page answered with status 200, with page dataset and fetch time."""
+    where = "http_status = 200" + (f" AND dataset = '{dataset}'" if dataset else "")
+    return _records_sql(f"SELECT * FROM outage_pages WHERE {where}", "page_id, dataset, fetched_at")

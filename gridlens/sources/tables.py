@@ -206,3 +206,15 @@ __all__ = [
     "MONTH_KEY", "read_table", "filter_period", "write_table", "append_rows", "last_period",
     "mark_frame", "table_status", "stored_paths", "current_version",
 ]
+
+
+# Reference SQL (DuckDB) over views named after the stored tables.
+TABLE_STATUS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, true AS table_exists, count(*) AS records, "
+    f"strftime(min(period), '%Y-%m-%d') AS first_period, strftime(max(period), '%Y-%m-%d') AS last_period, "
+    f"CAST(NULL AS VARCHAR) AS error FROM {t}"
+    for t in ("unit_outages", "plant_outages", "national_outages"))
+
+LAST_PERIOD_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, max(period) AS last_period FROM {t}"
+    for t in ("unit_outages", "plant_outages", "national_outages"))
