@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions import first_in_order, sum_exact
+from gridlens.functions import first_in_order
 from gridlens.operators.runs import coverage_gaps as _gaps
 from gridlens.plans.national import one_row_per_day
 from gridlens.plans.units import UNIT_KEY, identified
@@ -52,7 +52,9 @@ def duplicate_keys(units: DataFrame) -> DataFrame:
     aggregation), then counted per key; a null unit id is a key value of its own.
     """
     key = ["facility", "generator", "period"]
-    distinct_rows = units.groupBy(*units.columns).agg(F.count(F.lit(1)).alias("n"))
+    # One shuffle by key: the distinct-row and per-key aggregations share it.
+    distinct_rows = (units.repartition(*key).groupBy(*units.columns)
+                     .agg(F.count(F.lit(1)).alias("n")))
     return (distinct_rows.groupBy(*key)
             .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.min("outage").alias("min_outage"), F.max("outage").alias("max_outage"))
@@ -174,9 +176,14 @@ def unit_plant_reconciliation(units: DataFrame, plants: DataFrame, tolerance: fl
     Both sides are reduced to one row per plant-day before a full outer join on
     (facility, period).
     """
-    unit_side = (units.distinct().groupBy("facility", "period")
-                 .agg(sum_exact("outage").alias("unit_outage_mw"),
-                      F.count_distinct("generator").alias("units")))
+    # One shuffle by plant-day; the distinct rows, the per-unit and the per-plant-day
+    # aggregations all run within it.
+    rows = units.repartition("facility", "period").distinct()
+    per_unit = (rows.groupBy("facility", "period", "generator")
+                .agg(F.sum(F.rint(F.col("outage") * F.lit(1e4))).alias("s")))
+    unit_side = (per_unit.groupBy("facility", "period")
+                 .agg((F.sum("s") / F.lit(1e4)).alias("unit_outage_mw"),
+                      F.count("generator").alias("units")))
     plant_side = (plants.groupBy("facility", "period")
                   .agg(first_in_order("outage", "capacity", "percentOutage", "facilityName").alias("r"))
                   .select("facility", "period", F.col("r.outage").alias("plant_outage_mw"),
@@ -213,9 +220,14 @@ WHERE p.facility IS NULL OR u.facility IS NULL
 
 def plant_national_reconciliation(plants: DataFrame, national: DataFrame) -> DataFrame:
     """Per day: national outage against the sum of plant outage, and their ratio."""
-    plant_side = (plants.distinct().groupBy("period")
-                  .agg(sum_exact("outage").alias("plant_sum_mw"),
-                       F.count_distinct("facility").alias("plants")))
+    # Distinct rows and per plant-day sums within one shuffle by plant-day; only
+    # one small row per plant-day then moves to the per-day totals.
+    per_plant_day = (plants.repartition("facility", "period").distinct()
+                     .groupBy("facility", "period")
+                     .agg(F.sum(F.rint(F.col("outage") * F.lit(1e4))).alias("s")))
+    plant_side = (per_plant_day.groupBy("period")
+                  .agg((F.sum("s") / F.lit(1e4)).alias("plant_sum_mw"),
+                       F.count(F.lit(1)).alias("plants")))
     nat = one_row_per_day(national).select("period", F.col("outage").alias("national_mw"))
     j = nat.join(plant_side, "period", "full")
     return j.select("period", "national_mw", "plant_sum_mw", "plants",

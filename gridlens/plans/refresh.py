@@ -16,14 +16,13 @@ from pyspark.sql import types as T
 from gridlens import schemas
 from gridlens.functions import try_iso_date
 from gridlens.operators.build import (BUILD_NATIONAL_TABLE_SQL, BUILD_PLANT_TABLE_SQL,
-                                      BUILD_UNIT_TABLE_SQL, build_rows, type_records)
-from gridlens.operators.dedup import merge_distinct, new_rows
+                                      BUILD_UNIT_TABLE_SQL, type_records)
+from gridlens.operators.dedup import new_rows
 from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL, WHOLE_SQL,
                                          validate_records)
 from gridlens.sources import paths
 from gridlens.sources.pages import paged_extract, paged_records_sql
-from gridlens.sources.tables import (append_rows, current_version, last_period, read_table,
-                                     write_table)
+from gridlens.sources.tables import append_rows, current_version, read_table, write_table
 
 
 def _grain(name) -> schemas.Grain:
@@ -42,8 +41,9 @@ def check_periods(records: DataFrame, dataset) -> None:
 def build_table(records: DataFrame, dataset, path: str) -> DataFrame:
     """Validate, type and de-duplicate landed records into a new version of a table."""
     grain = _grain(dataset)
-    check_periods(records, grain)
-    write_table(build_rows(records, grain), path, grain)
+    # An unparseable period fails the write, and an uncommitted version is never
+    # visible, so the table stays as it was.
+    write_table(type_records(records, grain), path, grain, distinct=True)
     return read_table(records.sparkSession, path, grain)
 
 
@@ -69,7 +69,7 @@ def build_all_tables(raw: dict[str, DataFrame], targets: dict[str, str]) -> Data
     parts = []
     for ds in order:
         grain = _grain(ds)
-        write_table(build_rows(raw[ds], grain), targets[ds], grain)
+        write_table(type_records(raw[ds], grain), targets[ds], grain, distinct=True)
         t = read_table(raw[ds].sparkSession, targets[ds], grain)
         parts.append(t.agg(F.count(F.lit(1)).alias("records"), F.min("period").alias("first_period"),
                            F.max("period").alias("last_period"))
@@ -113,17 +113,17 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
     """
     grain = _grain(dataset)
     stored = _current(spark, path, seed, grain)
-    source_path = path if current_version(spark, path) is not None or seed is None else seed
-    mark_before = last_period(spark, source_path, grain)
-    rows_before = stored.count()
+    before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
+    mark_before = before["m"]
     recs = newer_records(pages, grain, mark_before, lookback_days)
-    check_periods(recs, grain)
-    merged = merge_distinct(stored, type_records(recs, grain))
-    write_table(merged, path, grain)
+    # Typing fails the write on an unparseable period; the new version then never
+    # commits and the table stays as it was.
+    merged = stored.unionByName(type_records(recs, grain))
+    write_table(merged, path, grain, distinct=True)
     after = read_table(spark, path, grain)
     r = after.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": r["m"],
-            "rows_before": rows_before, "rows_after": int(r["n"])}
+            "rows_before": int(before["n"]), "rows_after": int(r["n"])}
 
 
 REFRESH_SCHEMA = T.StructType([
@@ -207,13 +207,12 @@ def replay_batches(raw_units: DataFrame, path: str) -> DataFrame:
         marks = marks.select("batch_id", F.greatest(F.col("mark"), F.lit(start_mark)).alias("mark"))
     accepted = (valid.join(marks, "batch_id")
                 .filter(F.col("mark").isNull() | (F.col("_p") > F.col("mark"))))
-    check_periods(accepted.drop("_p", "mark"), grain)
     typed = type_records(accepted.drop("_p", "mark"), grain)
-    merged = typed.distinct() if table is None else merge_distinct(table, typed)
+    merged = typed if table is None else table.unionByName(typed)
     top = pending.agg(F.max("batch_id")).first()[0]
     if top is None and table is not None:
         return table
-    write_table(merged, path, grain)
+    write_table(merged, path, grain, distinct=True)
     if top is not None:
         spark.createDataFrame([(int(top),)], "last_batch long").write.mode("append").parquet(progress_path)
     return read_table(spark, path, grain)

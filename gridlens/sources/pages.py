@@ -10,7 +10,7 @@ A body that is not JSON yields no rows instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,27 @@ _META_SCHEMA = T.StructType([
 ])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread a batch of pages over the cluster's cores before parsing.
+
+    Bodies are few but large, and parsing them is the expensive step; when the
+    landed files yield fewer input partitions than there are cores, the rows are
+    redistributed by page id first.  Streams and well-split inputs pass through.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
 def _records(pages: DataFrame, keep: list[str]) -> DataFrame:
     parsed = pages.select(*keep, F.from_json("body", BODY_SCHEMA).alias("j"))
-    exploded = parsed.select(*keep, F.posexplode("j.response.data").alias("record_index", "r"))
+    # The outer form keeps Spark from inferring a filter on the array that would
+    # parse each body a second time; pages without records are dropped after.
+    exploded = (parsed.select(*keep, F.posexplode_outer("j.response.data").alias("record_index", "r"))
+                .filter(F.col("record_index").isNotNull()))
     gen = F.when(F.col("dataset") == "generator", F.col("r.generator"))
     fields = [gen.alias(f) if f == "generator" else F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS]
     return exploded.select(*keep, F.col("record_index").cast("int"), *fields)
@@ -45,7 +63,7 @@ def unnest_response(pages: DataFrame) -> DataFrame:
 
     ``generator`` is null for datasets that do not carry it; extra fields are dropped.
     """
-    return _records(pages, ["page_id", "dataset", "run_id", "request_offset"])
+    return _records(spread(pages), ["page_id", "dataset", "run_id", "request_offset"])
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
@@ -63,39 +81,48 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
-    """For each (run, offset), the usable page with the lowest attempt (then lowest page id)."""
-    usable = usable_pages(pages)
-    best = (usable.groupBy("run_id", "request_offset")
-            .agg(F.min(F.struct("attempt", "page_id")).alias("b"))
-            .select(F.col("b.page_id").alias("page_id")))
-    return usable.join(best, "page_id", "left_semi")
+    """For each (run, offset), the usable page with the lowest attempt (then lowest page id).
 
+    One row of page metadata per (run, offset); the page's own fields travel in
+    the aggregate, so bodies are parsed for metadata once.
+    """
+    best = F.min(F.struct("attempt", "page_id", "dataset", "request_length", "total", "n_records",
+                          "fetched_at"))
+    return (usable_pages(spread(pages)).groupBy("run_id", "request_offset").agg(best.alias("b"))
+            .select("run_id", "request_offset", "b.*"))
+
+
+def _completeness(kept: DataFrame) -> DataFrame:
+    """Kept pages with their run's completeness, from a window over each run's pages."""
+    run = Window.partitionBy("run_id")
+    with_run = kept.select(
+        "*", F.max("total").over(run).alias("run_total"), F.min("total").over(run).alias("run_total_min"),
+        F.max("request_length").over(run).alias("page_length"), F.sum("n_records").over(run).alias("run_records"))
+    on_grid = ((F.col("request_offset") % F.col("page_length") == 0) & (F.col("request_offset") >= 0)
+               & (F.col("request_offset") < F.col("run_total")))
+    counted = with_run.withColumn("on_grid", F.count_if(on_grid).over(run))
+    complete = ((F.col("run_total") == F.col("run_total_min")) & (F.col("run_records") == F.col("run_total"))
+                & (F.col("on_grid") == F.ceil(F.col("run_total") / F.col("page_length"))))
+    return counted.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
-def run_status(pages: DataFrame) -> DataFrame:
-    """Per fetch run with at least one usable page: announced total, page length, the
-    offsets expected and kept, missing offsets, and whether the run is complete.
 
-    Complete means a kept page at every offset 0, L, 2L, ... below the total, and
-    kept pages holding exactly the total number of records.
-    """
-    kept = kept_pages(pages)
+def run_status(pages: DataFrame) -> DataFrame:
+    """Per fetch run with at least one usable page: announced total, page length, kept
+    records, the offsets missing from 0, L, 2L, ... below the total, and whether the
+    run is complete (no offset missing and kept pages holding exactly the total)."""
+    kept = _completeness(kept_pages(pages))
     runs = (kept.groupBy("run_id")
-            .agg(F.first("dataset").alias("dataset"),
-                 F.max("total").alias("total"), F.min("total").alias("total_min"),
-                 F.max("request_length").alias("page_length"),
-                 F.sum("n_records").alias("records"),
+            .agg(F.first("dataset").alias("dataset"), F.first("run_total").alias("total"),
+                 F.first("page_length").alias("page_length"), F.first("run_records").alias("records"),
+                 F.first("complete").alias("complete"),
                  F.collect_set("request_offset").alias("offsets")))
     expected = F.when(F.col("total") > 0,
                       F.sequence(F.lit(0).cast("long"),
                                  (F.ceil(F.col("total") / F.col("page_length")) - 1) * F.col("page_length"),
-                                 F.col("page_length")))\
-        .otherwise(F.array().cast("array<bigint>"))
-    with_expected = runs.withColumn("expected", expected)
-    missing = F.array_sort(F.array_except("expected", "offsets"))
-    complete = ((F.col("total") == F.col("total_min")) & (F.size(missing) == 0)
-                & (F.col("records") == F.col("total")))
-    return with_expected.select("run_id", "dataset", "total", "page_length", "records",
-                                missing.alias("missing_offsets"), complete.alias("complete"))
+                                 F.col("page_length"))).otherwise(F.array().cast("array<bigint>"))
+    return runs.select("run_id", "dataset", "total", "page_length", "records",
+                       F.array_sort(F.array_except(expected, "offsets")).alias("missing_offsets"),
+                       "complete")
 
 
 def incomplete_runs(pages: DataFrame) -> DataFrame:
@@ -111,8 +138,8 @@ def paged_extract(pages: DataFrame, dataset: str | None = None) -> DataFrame:
     """
     if dataset is not None:
         pages = pages.filter(F.col("dataset") == dataset)
-    complete = run_status(pages).filter(F.col("complete")).select("run_id")
-    chosen = kept_pages(pages).join(complete, "run_id", "left_semi").select("page_id")
+    pages = spread(pages)
+    chosen = _completeness(kept_pages(pages)).filter("complete").select("page_id")
     bodies = pages.join(chosen, "page_id", "left_semi")
     return _records(bodies, ["run_id", "dataset", "request_offset"])
 
@@ -121,8 +148,7 @@ def landed_records(pages: DataFrame, dataset: str) -> DataFrame:
     """Records of every usable page of one dataset, whatever the run; a page answered
     twice contributes twice.  Carries the page's ``fetched_at``."""
     usable = (pages.filter((F.col("dataset") == dataset) & (F.col("http_status") == 200)))
-    recs = _records(usable, ["page_id", "dataset", "fetched_at"])
-    return recs
+    return _records(spread(usable), ["page_id", "dataset", "fetched_at"])
 
 
 # Reference SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:

@@ -93,27 +93,32 @@ def filter_period(df: DataFrame, start=None, end=None) -> DataFrame:
     return df
 
 
-def _laid_out(df: DataFrame, grain: schemas.Grain) -> DataFrame:
+def _laid_out(df: DataFrame, grain: schemas.Grain, distinct: bool = False) -> DataFrame:
     # Rebalance on the month so each month lands in few files; adaptive execution
-    # splits an oversized month across tasks instead of sending it to one.
-    # Sorting by key inside each file keeps Parquet min/max statistics tight.
-    return (df.select(*grain.columns)
-            .withColumn(MONTH_COLUMN, month_key("period"))
+    # splits an oversized month across tasks (and merges small ones) instead of
+    # sending it to one task.  Sorting by key inside each file keeps Parquet
+    # min/max statistics tight.  A range partitioning would save the distinct's
+    # shuffle but samples by re-running the whole input plan, which costs more.
+    rows = df.select(*grain.columns)
+    if distinct:
+        rows = rows.distinct()
+    return (rows.withColumn(MONTH_COLUMN, month_key("period"))
             .hint("rebalance", MONTH_COLUMN)
             .sortWithinPartitions(MONTH_COLUMN, *grain.key))
 
 
-def write_table(df: DataFrame, path: str, table: str | schemas.Grain) -> str:
+def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct: bool = False) -> str:
     """Replace the stored table at ``path`` with the rows of ``df``; returns the new version.
 
     Rows go to a new version folder, laid out by month; the previous version stays
-    current until Spark commits the new one.
+    current until Spark commits the new one.  With ``distinct`` whole-row
+    duplicates are removed (nulls equal) in the same shuffle as the layout.
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     spark = df.sparkSession
     numbers = [int(v[1:]) for v in _versions(spark, path)]
     folder = f"{path}/v{(max(numbers) + 1 if numbers else 1):06d}"
-    (_laid_out(df, grain).write.mode("errorifexists")
+    (_laid_out(df, grain, distinct).write.mode("errorifexists")
      .partitionBy(MONTH_COLUMN).parquet(folder))
     return folder
 
