@@ -209,3 +209,18 @@ def answered_records_sql(dataset: str | None = None) -> str:
     """Records of every page answered with status 200, with page dataset and fetch time."""
     where = "http_status = 200" + (f" AND dataset = '{dataset}'" if dataset else "")
     return _records_sql(f"SELECT * FROM outage_pages WHERE {where}", "page_id, dataset, fetched_at")
+
+INCOMPLETE_RUNS_SQL = f"""
+WITH k AS ({KEPT_PAGES_SQL}),
+r AS (SELECT run_id, first(dataset) AS dataset, max(total) AS total, min(total) AS tmin,
+             max(request_length) AS page_length, sum(n_records) AS records,
+             list(request_offset) AS offsets FROM k GROUP BY run_id),
+e AS (SELECT *, CASE WHEN total > 0 THEN range(0, CAST(ceil(total / page_length) AS BIGINT) * page_length, page_length)
+                     ELSE [] END AS expected FROM r)
+SELECT run_id, dataset, total, page_length, records,
+       list_sort(list_filter(expected, lambda x: NOT list_contains(offsets, x))) AS missing_offsets,
+       false AS complete
+FROM e
+WHERE NOT (total = tmin AND records = total AND len(list_filter(expected, lambda x: NOT list_contains(offsets, x))) = 0)
+   OR total IS NULL
+"""
