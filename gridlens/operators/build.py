@@ -42,7 +42,7 @@ def build_rows(records: DataFrame, dataset: str | schemas.Grain) -> DataFrame:
     return type_records(records, dataset).distinct()
 
 
-# Reference SQL (DuckDB): landed records validated, typed and de-duplicated.
+# Equivalent SQL (DuckDB): landed records validated, typed and de-duplicated.
 
 BUILD_UNIT_TABLE_SQL = (
     "SELECT DISTINCT facility, " + WHOLE_SQL.format(x="generator") + " AS generator, CAST(period AS DATE) AS period, "

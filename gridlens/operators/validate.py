@@ -109,7 +109,7 @@ def landing_lag_report(raw_units: DataFrame) -> DataFrame:
                  F.max(lag).cast("int").alias("max_lag_days")))
 
 
-# Reference SQL (DuckDB) for the record checks, over views named after the landed tables.
+# Equivalent SQL (DuckDB) for the record checks, over views named after the landed tables.
 VALIDATE_UNIT_RECORDS_SQL = """
 SELECT * FROM raw_unit_records
 WHERE period IS NOT NULL AND facility IS NOT NULL AND facilityName IS NOT NULL AND generator IS NOT NULL

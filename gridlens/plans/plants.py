@@ -209,3 +209,14 @@ WITH t AS (
 ), runs AS (SELECT facility, run_id, count(*) AS n FROM t WHERE outage > 0 GROUP BY ALL)
 SELECT facility, max(n) AS streak_rows FROM runs GROUP BY facility
 """
+
+
+PLANT_OUTAGE_ANOMALIES_SQL = """
+WITH s AS (
+  SELECT facility, avg(outage) AS m, stddev_pop(outage) AS s
+  FROM plant_outages WHERE outage IS NOT NULL GROUP BY facility
+)
+SELECT p.facility, p.period, p.outage, s.m AS mean_mw, (p.outage - s.m) / s.s AS z
+FROM plant_outages p JOIN s USING (facility)
+WHERE p.outage IS NOT NULL AND s.s > 0 AND abs(p.outage - s.m) > 3 * s.s
+"""

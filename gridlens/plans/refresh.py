@@ -251,9 +251,9 @@ def land_records(candidates: DataFrame, landing_path: str, batch_id: int) -> Non
      .write.mode("append").parquet(landing_path))
 
 
-# Reference SQL (DuckDB) for the jobs, over views named after the tables.
+# Equivalent SQL (DuckDB) for the jobs, over views named after the tables.
 def typed_records_sql(dataset: str, records_sql: str) -> str:
-    """Validated records of ``records_sql`` typed into stored columns (reference SQL)."""
+    """Validated records of ``records_sql`` typed into stored columns (equivalent SQL)."""
     grain = _grain(dataset)
     cols = []
     for c in grain.columns:

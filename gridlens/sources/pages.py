@@ -151,7 +151,7 @@ def landed_records(pages: DataFrame, dataset: str) -> DataFrame:
     return _records(spread(usable), ["page_id", "dataset", "fetched_at"])
 
 
-# Reference SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:
+# Equivalent SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:
 # one row per element of response.data, fields as text.
 def _records_sql(pages_sql: str, keep: str) -> str:
     fields = ",\n       ".join(
@@ -201,7 +201,7 @@ PAGED_EXTRACT_SQL = _records_sql(COMPLETE_PAGES_SQL, "run_id, dataset, request_o
 
 
 def paged_records_sql(dataset: str) -> str:
-    """Records of complete runs of one dataset, as text (reference SQL)."""
+    """Records of complete runs of one dataset, as text (equivalent SQL)."""
     return f"SELECT * FROM ({PAGED_EXTRACT_SQL}) WHERE dataset = '{dataset}'"
 
 

@@ -1,7 +1,7 @@
 """A partitioned Spark source over the remote paged service.
 
 ``spark.read.format("outage_pages_api")`` reads one dataset ('facility',
-'generator' or 'us').  The driver asks for the first page only to learn the
+'generator' or 'us').  The Spark driver asks for the first page only to learn the
 announced total, then plans one input partition per page; executors fetch their
 pages in parallel.  Records come back as text, JSON numbers with their literal
 text.  There is no row cap, and a page that fails after its retries, answers with

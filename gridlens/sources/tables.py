@@ -186,7 +186,7 @@ def table_status(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
     Each table is measured on its own, so one unreadable table yields an error row
     for itself and leaves the others intact.  Only three numbers per table reach
-    the driver.
+    the Spark driver.
     """
     rows = []
     for name, path in tables.items():
@@ -213,7 +213,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over views named after the stored tables.
+# Equivalent SQL (DuckDB) over views named after the stored tables.
 TABLE_STATUS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, true AS table_exists, count(*) AS records, "
     f"strftime(min(period), '%Y-%m-%d') AS first_period, strftime(max(period), '%Y-%m-%d') AS last_period, "

@@ -35,7 +35,7 @@ def stream_into_table(pages: DataFrame, table_path: str, table, checkpoint: str)
 
 
 def stream_refresh_sql(table: str) -> str:
-    """Reference SQL (DuckDB): stored rows as they are, plus distinct typed records of
+    """Equivalent SQL (DuckDB): stored rows as they are, plus distinct typed records of
     every answered page of the dataset that equal no stored row."""
     grain = schemas.grain(table)
     typed = typed_records_sql(grain.dataset, answered_records_sql(grain.dataset))

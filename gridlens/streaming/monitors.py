@@ -74,7 +74,7 @@ def stream_rejection_counts(spark: SparkSession, pages: DataFrame, out: str, che
     return run_monitor(rejection_counts(pages), out, checkpoint, ["dataset", "fetch_date"])
 
 
-# Reference SQL (DuckDB) for the final state of each monitor, over view ``outage_pages``.
+# Equivalent SQL (DuckDB) for the final state of each monitor, over view ``outage_pages``.
 STREAM_SPIKE_ALERTS_SQL = f"""
 SELECT CAST(period AS DATE) AS period, min(fetched_at) AS first_seen_at, max(pct) AS max_pct, count(*) AS records
 FROM (SELECT *, {NUMBER_SQL.format(x='percentOutage')} AS pct FROM ({answered_records_sql('us')})

@@ -1,4 +1,4 @@
-"""Run a reference SQL statement with DuckDB over the tables of a data folder and
+"""Run a equivalent SQL statement with DuckDB over the tables of a data folder and
 compare its rows with a Spark result, ignoring row order."""
 
 import datetime as dt

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with its reference SQL."""
+"""Every query whose result SQL can state is compared with its equivalent SQL."""
 
 
 
@@ -18,6 +18,7 @@ CASES = {
     "monthly_avg": (jobs.monthly_avg, plants.MONTHLY_AVG_SQL),
     "plant_yearly_summary": (jobs.plant_yearly_summary, plants.PLANT_YEARLY_SUMMARY_SQL),
     "plant_longest_streak": (jobs.plant_longest_streak, plants.PLANT_LONGEST_STREAK_SQL),
+    "plant_outage_anomalies": (jobs.plant_outage_anomalies, plants.PLANT_OUTAGE_ANOMALIES_SQL),
     "severity_band": (jobs.severity_band, plants.SEVERITY_BAND_SQL),
     "severity_band_monthly": (jobs.severity_band_monthly, plants.SEVERITY_BAND_MONTHLY_SQL),
     "top_plants_per_month": (jobs.top_plants_per_month, plants.TOP_PLANTS_PER_MONTH_SQL),
@@ -96,7 +97,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, con, name):
+def test_query_matches_equivalent_sql(spark, folder, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, folder), con, sql)
 
@@ -114,7 +115,7 @@ def test_write_table_reads_back_the_same_rows(spark, folder, con):
     assert sorted(n for n in paths.children(spark, target) if n.startswith("v")) == ["v000001", "v000002"]
 
 
-def test_append_dedup_matches_reference_sql(spark, folder, con):
+def test_append_dedup_matches_equivalent_sql(spark, folder, con):
     target = _copy(spark, folder, "unit_outages")
     refresh.append_new_rows(jobs.typed_unit_records(spark, folder), target, "unit_outages")
     assert_same(tables.read_table(spark, target, "unit_outages"), con, refresh.APPEND_DEDUP_SQL)
@@ -126,7 +127,7 @@ def test_append_dedup_matches_reference_sql(spark, folder, con):
 @pytest.mark.parametrize("table,sql", [("unit_outages", ingest.STREAM_REFRESH_UNITS_SQL),
                                        ("plant_outages", ingest.STREAM_REFRESH_PLANTS_SQL),
                                        ("national_outages", ingest.STREAM_REFRESH_NATIONAL_SQL)])
-def test_stream_refresh_matches_reference_sql(spark, folder, con, table, sql):
+def test_stream_refresh_matches_equivalent_sql(spark, folder, con, table, sql):
     target = _copy(spark, folder, table)
     stream = page_stream(spark, folder, jobs.PAGE_FILES)
     ingest.stream_into_table(stream, target, table, f"{target}-checkpoint")
