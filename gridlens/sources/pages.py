@@ -144,13 +144,6 @@ def paged_extract(pages: DataFrame, dataset: str | None = None) -> DataFrame:
     return _records(bodies, ["run_id", "dataset", "request_offset"])
 
 
-def landed_records(pages: DataFrame, dataset: str) -> DataFrame:
-    """Records of every usable page of one dataset, whatever the run; a page answered
-    twice contributes twice.  Carries the page's ``fetched_at``."""
-    usable = (pages.filter((F.col("dataset") == dataset) & (F.col("http_status") == 200)))
-    return _records(spread(usable), ["page_id", "dataset", "fetched_at"])
-
-
 # Equivalent SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:
 # one row per element of response.data, fields as text.
 def _records_sql(pages_sql: str, keep: str) -> str:

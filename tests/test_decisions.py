@@ -81,3 +81,16 @@ def test_plant_name_is_earliest_then_smallest(spark):
     df = spark.createDataFrame([(f, n, dt.date.fromisoformat(d), None, None, None) for f, n, d in rows],
                                schemas.PLANT_SCHEMA)
     assert sorted(tuple(r) for r in plant_names(df).collect()) == [("7", "Beta"), ("8", "")]
+
+
+def test_union_distinct_and_name_attachment(spark):
+    from gridlens.operators.dedup import merge_distinct, new_rows
+    from gridlens.operators.names import with_names
+
+    a = spark.createDataFrame([("1", None), ("1", None), ("2", 5)], "facility string, v int")
+    b = spark.createDataFrame([("1", None), ("3", 1)], "facility string, v int")
+    assert sorted(map(tuple, merge_distinct(a, b).collect()), key=repr) == [("1", None), ("2", 5), ("3", 1)]
+    assert [tuple(r) for r in new_rows(b, a).collect()] == [("3", 1)]
+    plants = spark.createDataFrame([("1", "Alpha", dt.date(2026, 1, 1), None, None, None)], schemas.PLANT_SCHEMA)
+    named = sorted(map(tuple, with_names(a.distinct(), plants).collect()), key=repr)
+    assert named == [("1", None, "Alpha"), ("2", 5, None)]
