@@ -58,8 +58,31 @@ def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the analyses of the dashboard -------------------------------------------------
 
+MAX_LIMIT = 100
+
+
+def _limit(limit):
+    """``limit`` must be 1..100; None returns every row."""
+    if limit is not None and not 1 <= int(limit) <= MAX_LIMIT:
+        raise ValueError(f"limit must be between 1 and {MAX_LIMIT}")
+    return limit
+
+
+def _threshold(threshold):
+    if not 0 <= float(threshold) <= 100:
+        raise ValueError("threshold must be between 0 and 100")
+    return float(threshold)
+
+
+def _dates(*values):
+    for v in values:
+        if v is not None:
+            tables._as_date(v)
+
+
 def plant_summary(spark, data_dir, limit=10, start=None, end=None):
-    return plants.plant_summary(plant_table(spark, data_dir, start, end), limit)
+    _dates(start, end)
+    return plants.plant_summary(plant_table(spark, data_dir, start, end), _limit(limit))
 
 
 def monthly_avg(spark, data_dir, start=None, end=None):
@@ -67,25 +90,29 @@ def monthly_avg(spark, data_dir, start=None, end=None):
 
 
 def generator_failures(spark, data_dir, limit=10, start=None, end=None):
-    return units.generator_failures(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir), limit)
+    return units.generator_failures(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir),
+                                    _limit(limit))
 
 
 def longest_streak(spark, data_dir, limit=10, start=None, end=None):
-    return units.longest_streak(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir), limit)
+    return units.longest_streak(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir),
+                                _limit(limit))
 
 
 def generator_contribution(spark, data_dir, limit=10, start=None, end=None):
     return shares.generator_contribution(unit_table(spark, data_dir, start, end),
-                                         plant_table(spark, data_dir, start, end), limit)
+                                         plant_table(spark, data_dir, start, end), _limit(limit),
+                                         names_from=plant_table(spark, data_dir))
 
 
 def single_generator_outage(spark, data_dir, limit=10, start=None, end=None):
     return shares.single_generator_outage(unit_table(spark, data_dir, start, end),
-                                          plant_table(spark, data_dir), limit)
+                                          plant_table(spark, data_dir), _limit(limit))
 
 
 def generator_capacity(spark, data_dir, limit=10, start=None, end=None):
-    return units.generator_capacity(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir), limit)
+    return units.generator_capacity(unit_table(spark, data_dir, start, end), plant_table(spark, data_dir),
+                                    _limit(limit))
 
 
 def national_by_month(spark, data_dir, start=None, end=None):
@@ -97,23 +124,27 @@ def national_by_year(spark, data_dir, start=None, end=None):
 
 
 def contribution_by_date(spark, data_dir, date="2024-04-10"):
+    if date is None:
+        raise ValueError("contribution_by_date needs a date")
+    _dates(date)
     return shares.contribution_by_date(plant_table(spark, data_dir, date, date),
                                        national_table(spark, data_dir, date, date), date)
 
 
 def avg_contribution(spark, data_dir, limit=10, start=None, end=None):
     return shares.avg_contribution(plant_table(spark, data_dir, start, end),
-                                   national_table(spark, data_dir, start, end), limit)
+                                   national_table(spark, data_dir, start, end), _limit(limit))
 
 
 def peak_national_days(spark, data_dir, limit=10, start=None, end=None):
     return national.peak_national_days(national_table(spark, data_dir, start, end),
-                                       plant_table(spark, data_dir, start, end), limit)
+                                       plant_table(spark, data_dir, start, end), _limit(limit))
 
 
 def spike_contributors(spark, data_dir, threshold=10.0, limit=10, start=None, end=None):
     return shares.spike_contributors(plant_table(spark, data_dir, start, end),
-                                     national_table(spark, data_dir, start, end), threshold, limit)
+                                     national_table(spark, data_dir, start, end), _threshold(threshold),
+                                     _limit(limit))
 
 
 # ---- browsing and status ------------------------------------------------------------

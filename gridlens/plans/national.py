@@ -122,21 +122,27 @@ GROUP BY a.period, a.outage
 """
 
 
-def _top_days(national: DataFrame, limit: int) -> DataFrame:
+def _top_days(national: DataFrame, limit: int | None) -> DataFrame:
+    """The ``limit`` national rows with the largest outage (all rows when None).
+
+    A bounded top set is broadcast; an unbounded one is left to adaptive execution.
+    """
     order = [F.col("outage").desc(), F.col("period").asc(), F.col("percentOutage").asc_nulls_first()]
-    return (national.filter(F.col("outage").isNotNull())
-            .orderBy(*order).limit(limit)
-            .select("period", F.col("outage").alias("national_outage_mw"), "percentOutage"))
+    rows = national.filter(F.col("outage").isNotNull())
+    if limit is not None:
+        rows = rows.orderBy(*order).limit(limit)
+    top = rows.select("period", F.col("outage").alias("national_outage_mw"), "percentOutage")
+    return F.broadcast(top) if limit is not None else top
 
 
-def peak_national_days(national: DataFrame, plants: DataFrame, limit: int = 10) -> DataFrame:
+def peak_national_days(national: DataFrame, plants: DataFrame, limit: int | None = 10) -> DataFrame:
     """The ``limit`` worst national rows, each with its offline plants.
 
     The limit counts national rows, not output rows; a day with no offline plant
     keeps one row with null plant columns.  The top days (at most ``limit`` rows)
     are broadcast to cut the plant table to those days before the join.
     """
-    top = F.broadcast(_top_days(national, limit))
+    top = _top_days(national, limit)
     down = (plants.filter(offline()).join(top.select("period").distinct(), "period", "left_semi")
             .select("period", "facilityName", F.col("outage").alias("facility_outage_mw")))
     return (top.join(down, "period", "left")
@@ -158,9 +164,9 @@ ORDER BY t.national_outage_mw DESC, t.period, p.facilityName NULLS LAST
 """
 
 
-def peak_unit_days(national: DataFrame, units: DataFrame, limit: int = 10) -> DataFrame:
+def peak_unit_days(national: DataFrame, units: DataFrame, limit: int | None = 10) -> DataFrame:
     """The ``limit`` worst national rows, each with its offline unit rows (repeats included)."""
-    top = F.broadcast(_top_days(national, limit))
+    top = _top_days(national, limit)
     down = (units.filter(offline()).join(top.select("period").distinct(), "period", "left_semi")
             .select("period", "facility", "generator", F.col("outage").alias("unit_outage_mw")))
     return (top.join(down, "period", "left")

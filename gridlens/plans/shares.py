@@ -18,14 +18,16 @@ def _mean_of_rounded(sum_col: str, n_col: str, factor: float) -> F.Column:
     return F.try_divide(F.col(sum_col), F.col(n_col) * F.lit(factor))
 
 
-def generator_contribution(units: DataFrame, plants: DataFrame, limit: int | None = 10) -> DataFrame:
+def generator_contribution(units: DataFrame, plants: DataFrame, limit: int | None = 10,
+                           names_from: DataFrame | None = None) -> DataFrame:
     """Mean daily share (%) of each unit in its plant's reported outage, over days the
     plant was out; units keyed by plant name and unit id, plants sharing a name merge.
 
     Unit rows pair with plant rows of the same plant-day (repeats multiply) in a
     shuffle join on (facility, period), a key with many values even for a plant
     holding a large share of rows.  Shares are reduced per unit before the name
-    lookup, so only one row per unit meets it.
+    lookup, so only one row per unit meets it.  Names come from ``names_from``
+    (the whole plant table) when the plant rows given are date-bounded.
     """
     plant_out = (plants.filter(F.col("outage") > 0)
                  .select("facility", "period", F.col("outage").alias("plant_outage")))
@@ -33,7 +35,8 @@ def generator_contribution(units: DataFrame, plants: DataFrame, limit: int | Non
     share = share_pct("outage", "plant_outage", 2)
     per_unit = (pairs.groupBy(*UNIT_KEY)
                 .agg(F.sum(F.rint(share * F.lit(_S2))).alias("k"), F.count(share).alias("n")))
-    per_name = (per_unit.join(plant_names(plants), "facility", "left")
+    lookup = plant_names(plants if names_from is None else names_from)
+    per_name = (per_unit.join(lookup, "facility", "left")
                 .filter(F.col("facilityName").isNotNull())
                 .groupBy("facilityName", "generator")
                 .agg(F.sum("k").alias("k"), F.sum("n").alias("n"))

@@ -137,3 +137,27 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     c = rows(shares.generator_contribution(u.repartition(1), p.repartition(3)))
     d = rows(shares.generator_contribution(u.repartition(7), p.repartition(2)))
     assert c == d
+
+
+def test_parameter_checks(spark, sf0001):
+    from gridlens import jobs
+
+    with pytest.raises(ValueError):
+        jobs.plant_summary(spark, sf0001, limit=0)
+    with pytest.raises(ValueError):
+        jobs.spike_contributors(spark, sf0001, threshold=101)
+    with pytest.raises(ValueError):
+        jobs.contribution_by_date(spark, sf0001, date="10/04/2024")
+    with pytest.raises(ValueError):
+        jobs.contribution_by_date(spark, sf0001, date=None)
+    from pyspark.sql import functions as F
+
+    offline_units = (jobs.unit_table(spark, sf0001).filter(F.col("generator").isNotNull() & (F.col("outage") > 0))
+                     .select("facility", "generator").distinct().count())
+    assert jobs.generator_failures(spark, sf0001, limit=None).count() == offline_units
+
+
+def test_unlimited_peak_days_keep_every_national_row(tables):
+    _, p, n = tables
+    got = rows(national.peak_national_days(n, p, limit=None))
+    assert {r[0] for r in got} == set(DAYS)
