@@ -98,11 +98,13 @@ def _completeness(kept: DataFrame) -> DataFrame:
     with_run = kept.select(
         "*", F.max("total").over(run).alias("run_total"), F.min("total").over(run).alias("run_total_min"),
         F.max("request_length").over(run).alias("page_length"), F.sum("n_records").over(run).alias("run_records"))
-    on_grid = ((F.col("request_offset") % F.col("page_length") == 0) & (F.col("request_offset") >= 0)
-               & (F.col("request_offset") < F.col("run_total")))
+    length = F.col("page_length")
+    on_grid = (F.when(length > 0, F.col("request_offset") % length == 0)
+               & (F.col("request_offset") >= 0) & (F.col("request_offset") < F.col("run_total")))
     counted = with_run.withColumn("on_grid", F.count_if(on_grid).over(run))
-    complete = ((F.col("run_total") == F.col("run_total_min")) & (F.col("run_records") == F.col("run_total"))
-                & (F.col("on_grid") == F.ceil(F.col("run_total") / F.col("page_length"))))
+    complete = ((length > 0) & (F.col("run_total") == F.col("run_total_min"))
+                & (F.col("run_records") == F.col("run_total"))
+                & (F.col("on_grid") == F.ceil(F.try_divide(F.col("run_total"), length))))
     return counted.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
@@ -116,9 +118,10 @@ def run_status(pages: DataFrame) -> DataFrame:
                  F.first("page_length").alias("page_length"), F.first("run_records").alias("records"),
                  F.first("complete").alias("complete"),
                  F.collect_set("request_offset").alias("offsets")))
-    expected = F.when(F.col("total") > 0,
+    expected = F.when((F.col("total") > 0) & (F.col("page_length") > 0),
                       F.sequence(F.lit(0).cast("long"),
-                                 (F.ceil(F.col("total") / F.col("page_length")) - 1) * F.col("page_length"),
+                                 (F.ceil(F.try_divide(F.col("total"), F.col("page_length"))) - 1)
+                                 * F.col("page_length"),
                                  F.col("page_length"))).otherwise(F.array().cast("array<bigint>"))
     return runs.select("run_id", "dataset", "total", "page_length", "records",
                        F.array_sort(F.array_except(expected, "offsets")).alias("missing_offsets"),
