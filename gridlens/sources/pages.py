@@ -109,23 +109,34 @@ def _completeness(kept: DataFrame) -> DataFrame:
 
 
 def run_status(pages: DataFrame) -> DataFrame:
-    """Per fetch run with at least one usable page: announced total, page length, kept
-    records, the offsets missing from 0, L, 2L, ... below the total, and whether the
-    run is complete (no offset missing and kept pages holding exactly the total)."""
+    """Per fetch run: announced total, page length, kept records, the offsets missing
+    from 0, L, 2L, ... below the total, and whether the run is complete (no offset
+    missing and kept pages holding exactly the total).
+
+    A run none of whose pages was usable has no known total; its missing offsets are
+    the offsets it tried.
+    """
+    pages = spread(pages)
+    tried = (pages.groupBy("run_id")
+             .agg(F.first("dataset").alias("dataset"), F.max("request_length").alias("asked_length"),
+                  F.array_sort(F.collect_set("request_offset")).alias("tried")))
     kept = _completeness(kept_pages(pages))
     runs = (kept.groupBy("run_id")
-            .agg(F.first("dataset").alias("dataset"), F.first("run_total").alias("total"),
-                 F.first("page_length").alias("page_length"), F.first("run_records").alias("records"),
-                 F.first("complete").alias("complete"),
+            .agg(F.first("run_total").alias("total"), F.first("page_length").alias("page_length"),
+                 F.first("run_records").alias("records"), F.first("complete").alias("complete"),
                  F.collect_set("request_offset").alias("offsets")))
-    expected = F.when((F.col("total") > 0) & (F.col("page_length") > 0),
+    j = tried.join(runs, "run_id", "left")
+    length = F.coalesce(F.col("page_length"), F.col("asked_length"))
+    expected = F.when((F.col("total") > 0) & (length > 0),
                       F.sequence(F.lit(0).cast("long"),
-                                 (F.ceil(F.try_divide(F.col("total"), F.col("page_length"))) - 1)
-                                 * F.col("page_length"),
-                                 F.col("page_length"))).otherwise(F.array().cast("array<bigint>"))
-    return runs.select("run_id", "dataset", "total", "page_length", "records",
-                       F.array_sort(F.array_except(expected, "offsets")).alias("missing_offsets"),
-                       "complete")
+                                 (F.ceil(F.try_divide(F.col("total"), length)) - 1) * length,
+                                 length)).otherwise(F.array().cast("array<bigint>"))
+    missing = F.when(F.col("offsets").isNull(), F.col("tried")) \
+        .otherwise(F.array_sort(F.array_except(expected, F.col("offsets"))))
+    return j.select("run_id", "dataset", "total", length.alias("page_length"),
+                    F.coalesce(F.col("records"), F.lit(0)).alias("records"),
+                    missing.alias("missing_offsets"),
+                    F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
 
 
 def incomplete_runs(pages: DataFrame) -> DataFrame:
@@ -208,15 +219,19 @@ def answered_records_sql(dataset: str | None = None) -> str:
 
 INCOMPLETE_RUNS_SQL = f"""
 WITH k AS ({KEPT_PAGES_SQL}),
-r AS (SELECT run_id, first(dataset) AS dataset, max(total) AS total, min(total) AS tmin,
-             max(request_length) AS page_length, sum(n_records) AS records,
-             list(request_offset) AS offsets FROM k GROUP BY run_id),
-e AS (SELECT *, CASE WHEN total > 0 THEN range(0, CAST(ceil(total / page_length) AS BIGINT) * page_length, page_length)
-                     ELSE [] END AS expected FROM r)
-SELECT run_id, dataset, total, page_length, records,
-       list_sort(list_filter(expected, lambda x: NOT list_contains(offsets, x))) AS missing_offsets,
+t AS (SELECT run_id, first(dataset) AS dataset, max(request_length) AS asked_length,
+             list_sort(list(DISTINCT request_offset)) AS tried FROM outage_pages GROUP BY run_id),
+r AS (SELECT run_id, max(total) AS total, min(total) AS tmin, max(request_length) AS page_length,
+             sum(n_records) AS records, list(request_offset) AS offsets FROM k GROUP BY run_id),
+e AS (SELECT t.*, r.total, r.tmin, r.page_length, r.records, r.offsets,
+             CASE WHEN r.total > 0 THEN range(0, CAST(ceil(r.total / r.page_length) AS BIGINT) * r.page_length, r.page_length)
+                  ELSE [] END AS expected
+      FROM t LEFT JOIN r USING (run_id))
+SELECT run_id, dataset, total, coalesce(page_length, asked_length) AS page_length, coalesce(records, 0) AS records,
+       CASE WHEN offsets IS NULL THEN tried
+            ELSE list_sort(list_filter(expected, lambda x: NOT list_contains(offsets, x))) END AS missing_offsets,
        false AS complete
 FROM e
-WHERE NOT (total = tmin AND records = total AND len(list_filter(expected, lambda x: NOT list_contains(offsets, x))) = 0)
-   OR total IS NULL
+WHERE offsets IS NULL OR total IS NULL OR total <> tmin OR records <> total
+   OR len(list_filter(expected, lambda x: NOT list_contains(offsets, x))) > 0
 """
