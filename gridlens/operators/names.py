@@ -29,19 +29,13 @@ def with_names(df: DataFrame, plants: DataFrame) -> DataFrame:
     return df.join(plant_names(plants), "facility", "left")
 
 
-MAX_BROADCAST_KEYS = 1000
-
-
 def names_for_top(top: DataFrame, plants: DataFrame, limit: int | None) -> DataFrame:
     """Attach plant names to a top-k result.
 
-    When the result is bounded by ``limit`` its plant codes are broadcast to cut
-    the plant table down to those plants before the name aggregation; otherwise
-    the full lookup is joined and adaptive execution picks the strategy.
+    The result is joined to the whole lookup (one row per plant, broadcast by
+    adaptive execution when small).  Cutting the plant table to the result's
+    plants first would need the top-k twice, and the top-k is the expensive part.
     """
-    if limit is not None and limit <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(top.select("facility").distinct())
-        plants = plants.join(keys, "facility", "left_semi")
     return top.join(plant_names(plants), "facility", "left")
 
 
