@@ -105,3 +105,23 @@ def test_extracted_records_are_new_and_replay_adds_nothing(spark, sf0001, scratc
     assert landed.count() == landing.count() + n
     assert landed.select("record_id").distinct().count() == landed.count()
     assert refresh.extract_candidates(pages, landed).count() == 0
+
+
+def test_table_status_reports_an_unreadable_table_alone(spark, sf0001, scratch):
+    paths_ = tables.stored_paths(sf0001)
+    paths_["plant_outages"] = f"{scratch}/missing"
+    got = {r.table_name: r for r in tables.table_status(spark, paths_).collect()}
+    assert not got["plant_outages"].table_exists and got["plant_outages"].error
+    assert got["plant_outages"].records is None
+    assert got["unit_outages"].table_exists and got["unit_outages"].records > 0
+    assert got["national_outages"].error is None
+
+
+def test_lookback_rereads_the_mark_day_and_adds_nothing_new(spark, sf0001):
+    pages = jobs.landed_pages(spark, sf0001)
+    target = paths.scratch_path(spark, "national_outages")
+    first = refresh.refresh_table(spark, pages, "national_outages", target,
+                                  seed=f"{sf0001}/national_outages.parquet")
+    again = refresh.refresh_table(spark, pages, "national_outages", target, lookback_days=1)
+    assert again["rows_after"] == first["rows_after"]
+    assert again["mark_after"] == first["mark_after"]
