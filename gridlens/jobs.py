@@ -307,6 +307,10 @@ def paged_extract(spark, data_dir):
     return _pages.paged_extract(landed_pages(spark, data_dir))
 
 
+def fetch_report(spark, data_dir):
+    return quality.fetch_report(landed_pages(spark, data_dir))
+
+
 def incomplete_runs(spark, data_dir):
     return _pages.incomplete_runs(landed_pages(spark, data_dir))
 

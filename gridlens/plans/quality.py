@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import first_in_order
+from gridlens.operators.validate import utc_date
 from gridlens.operators.runs import coverage_gaps as _gaps
 from gridlens.plans.national import one_row_per_day
 from gridlens.plans.units import UNIT_KEY, identified
+from gridlens.sources.pages import META_SCHEMA
 
 
 def unit_coverage(units: DataFrame) -> DataFrame:
@@ -270,3 +272,50 @@ DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join([
     _profile_sql("plant_outages", ["facility", "facilityName", "period", "capacity", "outage", "percentOutage"]),
     _profile_sql("national_outages", ["period", "capacity", "outage", "percentOutage"]),
 ])
+
+
+def fetch_report(pages: DataFrame) -> DataFrame:
+    """Health of the paged fetches per dataset and UTC fetch day.
+
+    ``attempts`` counts tries; ``answered`` tries with status 200 and a record list;
+    ``throttled`` status 429, ``unavailable`` status 503, ``no_reply`` tries with no
+    status; ``pages`` distinct (run, offset) requested; ``duplicate_answers``
+    answered tries beyond the first for the same (run, offset) that day.
+    """
+    meta = F.from_json("body", META_SCHEMA)
+    usable = (F.col("http_status") == 200) & meta["response"]["data"].isNotNull()
+    tagged = pages.select("dataset", "run_id", "request_offset", "http_status",
+                          utc_date("fetched_at").alias("fetch_date"),
+                          F.coalesce(usable, F.lit(False)).alias("ok"))
+    per_offset = (tagged.groupBy("dataset", "fetch_date", "run_id", "request_offset")
+                  .agg(F.count(F.lit(1)).alias("tries"), F.count_if("ok").alias("answers"),
+                       F.count_if(F.col("http_status") == 429).alias("s429"),
+                       F.count_if(F.col("http_status") == 503).alias("s503"),
+                       F.count_if(F.col("http_status").isNull()).alias("none")))
+    return (per_offset.groupBy("dataset", "fetch_date")
+            .agg(F.count(F.lit(1)).alias("pages"), F.sum("tries").cast("long").alias("attempts"),
+                 F.sum("answers").cast("long").alias("answered"),
+                 F.sum("s429").cast("long").alias("throttled"),
+                 F.sum("s503").cast("long").alias("unavailable"),
+                 F.sum("none").cast("long").alias("no_reply"),
+                 F.sum(F.greatest(F.col("answers") - 1, F.lit(0))).cast("long").alias("duplicate_answers")))
+
+
+FETCH_REPORT_SQL = """
+WITH t AS (
+  SELECT dataset, run_id, request_offset, http_status, CAST(fetched_at AS DATE) AS fetch_date,
+         coalesce(http_status = 200 AND json_valid(body)
+                  AND json_type(json_extract(body, '$.response.data')) = 'ARRAY', false) AS ok
+  FROM outage_pages
+), o AS (
+  SELECT dataset, fetch_date, run_id, request_offset, count(*) AS tries,
+         count(*) FILTER (WHERE ok) AS answers, count(*) FILTER (WHERE http_status = 429) AS s429,
+         count(*) FILTER (WHERE http_status = 503) AS s503, count(*) FILTER (WHERE http_status IS NULL) AS none
+  FROM t GROUP BY ALL
+)
+SELECT dataset, fetch_date, count(*) AS pages, CAST(sum(tries) AS BIGINT) AS attempts,
+       CAST(sum(answers) AS BIGINT) AS answered, CAST(sum(s429) AS BIGINT) AS throttled,
+       CAST(sum(s503) AS BIGINT) AS unavailable, CAST(sum(none) AS BIGINT) AS no_reply,
+       CAST(sum(greatest(answers - 1, 0)) AS BIGINT) AS duplicate_answers
+FROM o GROUP BY dataset, fetch_date
+"""

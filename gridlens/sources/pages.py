@@ -24,7 +24,7 @@ BODY_SCHEMA = T.StructType([
     ])),
 ])
 # Only what completeness needs: the announced total and the number of records.
-_META_SCHEMA = T.StructType([
+META_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("total", T.StringType()),
         T.StructField("data", T.ArrayType(T.StructType([T.StructField("period", T.StringType())]))),
@@ -69,7 +69,7 @@ def unnest_response(pages: DataFrame) -> DataFrame:
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Pages answered with status 200 whose body has ``response.data``, with their
     announced total and record count (bodies are not carried along)."""
-    meta = F.from_json("body", _META_SCHEMA)
+    meta = F.from_json("body", META_SCHEMA)
     return (pages.filter(F.col("http_status") == 200)
             .select("page_id", "dataset", "run_id", "request_offset", "request_length", "attempt",
                     "fetched_at", meta.alias("m"))
