@@ -111,8 +111,9 @@ def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct:
     """Replace the stored table at ``path`` with the rows of ``df``; returns the new version.
 
     Rows go to a new version folder, laid out by month; the previous version stays
-    current until Spark commits the new one.  With ``distinct`` whole-row
-    duplicates are removed (nulls equal) in the same shuffle as the layout.
+    current until Spark commits the new one; a failed write leaves an uncommitted
+    folder that readers ignore.  With ``distinct`` whole-row duplicates are removed
+    first (nulls equal).
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     spark = df.sparkSession

@@ -17,13 +17,18 @@ def ingest_batch_sink(table_path: str, table):
 
     Each batch's records are validated and typed, and only distinct rows equal to
     no stored row are appended, so stored rows are never rewritten and a replayed
-    batch adds nothing.
+    batch adds nothing.  The typed batch is kept for the two passes the append
+    makes (its period span, then the rows) so page bodies are parsed once; a lost
+    executor's share is recomputed from the batch's fixed source offsets.
     """
     grain = schemas.grain(table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = type_records(batch, grain)
-        append_new_rows(typed, table_path, grain)
+        typed = type_records(batch, grain).persist()
+        try:
+            append_new_rows(typed, table_path, grain)
+        finally:
+            typed.unpersist()
     return write
 
 
