@@ -22,7 +22,8 @@ from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL,
                                          validate_records)
 from gridlens.sources import paths
 from gridlens.sources.pages import paged_extract, paged_records_sql
-from gridlens.sources.tables import append_rows, current_version, read_table, write_table
+from gridlens.sources.tables import (append_rows, current_version, is_distinct, last_period, read_table,
+                                     write_table)
 
 
 def _grain(name) -> schemas.Grain:
@@ -107,23 +108,32 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
     """Incremental refresh of one table from landed pages.
 
     Reads the mark from the stored table, takes records of complete runs after it,
-    validates, types, and writes the distinct union of stored and new rows as a
-    new version.  ``seed`` is read instead of ``path`` while ``path`` holds no
-    version yet.  Returns the marks and row counts before and after.
+    validates and types them, and makes the table the distinct union of stored and
+    new rows.  ``seed`` is read instead of ``path`` while ``path`` holds no version
+    yet.  Returns the marks and row counts before and after.
+
+    When the current version is already distinct, that union is the stored table
+    plus the new rows it lacks, so only those are appended (reading just the
+    months they touch); otherwise the union is written once as a new, distinct
+    version.  Typing fails on an unparseable period, and a failed write never
+    becomes visible, so the table stays as it was.
     """
     grain = _grain(dataset)
-    stored = _current(spark, path, seed, grain)
-    before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
-    mark_before = before["m"]
-    recs = newer_records(pages, grain, mark_before, lookback_days)
-    # Typing fails the write on an unparseable period; the new version then never
-    # commits and the table stays as it was.
-    merged = stored.unionByName(type_records(recs, grain))
-    write_table(merged, path, grain, distinct=True)
+    if is_distinct(spark, path):
+        before_n = read_table(spark, path, grain).count()
+        mark_before = last_period(spark, path, grain)
+        recs = newer_records(pages, grain, mark_before, lookback_days)
+        append_new_rows(type_records(recs, grain), path, grain)
+    else:
+        stored = _current(spark, path, seed, grain)
+        before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
+        before_n, mark_before = int(before["n"]), before["m"]
+        recs = newer_records(pages, grain, mark_before, lookback_days)
+        write_table(stored.unionByName(type_records(recs, grain)), path, grain, distinct=True)
     after = read_table(spark, path, grain)
     r = after.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": r["m"],
-            "rows_before": int(before["n"]), "rows_after": int(r["n"])}
+            "rows_before": before_n, "rows_after": int(r["n"])}
 
 
 REFRESH_SCHEMA = T.StructType([
@@ -208,11 +218,13 @@ def replay_batches(raw_units: DataFrame, path: str) -> DataFrame:
     accepted = (valid.join(marks, "batch_id")
                 .filter(F.col("mark").isNull() | (F.col("_p") > F.col("mark"))))
     typed = type_records(accepted.drop("_p", "mark"), grain)
-    merged = typed if table is None else table.unionByName(typed)
     top = pending.agg(F.max("batch_id")).first()[0]
     if top is None and table is not None:
         return table
-    write_table(merged, path, grain, distinct=True)
+    if table is not None and is_distinct(spark, path):
+        append_new_rows(typed, path, grain)
+    else:
+        write_table(typed if table is None else table.unionByName(typed), path, grain, distinct=True)
     if top is not None:
         spark.createDataFrame([(int(top),)], "last_batch long").write.mode("append").parquet(progress_path)
     return read_table(spark, path, grain)

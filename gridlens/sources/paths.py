@@ -46,3 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/gridlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (names starting with '_' are not read as data)."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()

@@ -25,6 +25,9 @@ from gridlens.sources import paths
 
 MONTH_COLUMN = "ym"
 _SUCCESS = "_SUCCESS"
+# Marks a version whose rows are distinct (nulls equal); appends of new distinct
+# rows through ``append_new_rows`` keep that true.
+_DISTINCT = "_DISTINCT"
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -121,14 +124,24 @@ def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct:
     folder = f"{path}/v{(max(numbers) + 1 if numbers else 1):06d}"
     (_laid_out(df, grain, distinct).write.mode("errorifexists")
      .partitionBy(MONTH_COLUMN).parquet(folder))
+    if distinct:
+        paths.touch(spark, f"{folder}/{_DISTINCT}")
     return folder
 
 
+def is_distinct(spark: SparkSession, path: str) -> bool:
+    """True when the current version was written without whole-row duplicates."""
+    version = current_version(spark, path)
+    return version is not None and paths.exists(spark, f"{version}/{_DISTINCT}")
+
+
 def append_rows(df: DataFrame, path: str, table: str | schemas.Grain) -> None:
     """Add the rows of ``df`` to the current version without touching stored rows.
 
     New files are committed next to the existing ones; nothing stored is rewritten.
-    The table must exist (write it first with :func:`write_table`).
+    The table must exist (write it first with :func:`write_table`).  A version
+    marked distinct stays correct only if the rows are distinct and absent from
+    the table, which ``plans.refresh.append_new_rows`` guarantees.
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     version = current_version(df.sparkSession, path)
@@ -210,7 +223,7 @@ def stored_paths(data_dir: str) -> dict[str, str]:
 
 __all__ = [
     "MONTH_KEY", "read_table", "filter_period", "write_table", "append_rows", "last_period",
-    "mark_frame", "table_status", "stored_paths", "current_version",
+    "mark_frame", "table_status", "stored_paths", "current_version", "is_distinct",
 ]
 
 

@@ -125,3 +125,21 @@ def test_lookback_rereads_the_mark_day_and_adds_nothing_new(spark, sf0001):
     again = refresh.refresh_table(spark, pages, "national_outages", target, lookback_days=1)
     assert again["rows_after"] == first["rows_after"]
     assert again["mark_after"] == first["mark_after"]
+
+
+def test_refresh_of_a_distinct_table_appends_in_place(spark, sf0001):
+    from gridlens.operators.build import type_records
+
+    pages = jobs.landed_pages(spark, sf0001)
+    early = pages.filter(F.col("fetched_at") < F.lit("2026-01-15").cast("timestamp"))
+    target = paths.scratch_path(spark, "national_outages")
+    first = refresh.refresh_table(spark, early, "national_outages", target,
+                                  seed=f"{sf0001}/national_outages.parquet")
+    before = {tuple(r) for r in tables.read_table(spark, target, "national_outages").collect()}
+    newer = type_records(refresh.newer_records(pages, "national_outages", first["mark_after"]), "national_outages")
+    want = before | {tuple(r) for r in newer.collect()}
+    second = refresh.refresh_table(spark, pages, "national_outages", target)
+    got = [tuple(r) for r in tables.read_table(spark, target, "national_outages").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert second["rows_after"] > second["rows_before"] == first["rows_after"]
+    assert sorted(n for n in paths.children(spark, target) if n.startswith("v")) == ["v000001"]
