@@ -9,7 +9,7 @@ from gridlens import schemas
 from gridlens.functions import parse_number, parse_whole, try_iso_date
 from gridlens.operators.validate import NUMBER_SQL, WHOLE_SQL, utc_date
 from gridlens.sources.pages import answered_records_sql
-from gridlens.streaming.sinks import batch_folder_sink, latest_state, run_available
+from gridlens.streaming.sinks import batch_folder_sink, emitted_rows, latest_state, run_available
 from gridlens.streaming.source import answered_records
 
 
@@ -61,9 +61,33 @@ def run_monitor(stream: DataFrame, out: str, checkpoint: str, key: list[str]) ->
     return latest_state(stream.sparkSession, out, stream.schema, key)
 
 
+def alert_sink(out: str, schema, key: list[str]):
+    """A ``foreachBatch`` function keeping the running state and an alert log.
+
+    ``<out>/state`` receives every updated row; ``<out>/alerts`` only rows whose key
+    was never alerted before, so each key is alerted once, when first seen, also
+    across restarts (a replayed batch is skipped by both sinks).
+    """
+    state, alerts = batch_folder_sink(f"{out}/state"), batch_folder_sink(f"{out}/alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        state(batch, batch_id)
+        seen = emitted_rows(batch.sparkSession, f"{out}/alerts", schema).select(*key)
+        alerts(batch.join(seen, key, "left_anti"), batch_id)
+    return write
+
+
+def alert_log(spark: SparkSession, out: str, schema) -> DataFrame:
+    """Every alert raised, with the micro-batch that raised it."""
+    return emitted_rows(spark, f"{out}/alerts", schema)
+
+
 def stream_spike_alerts(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str,
                         threshold: float = 10.0) -> DataFrame:
-    return run_monitor(spike_aggregates(pages, threshold), out, checkpoint, ["period"])
+    """Alert each national spike day once, when first seen; return the days' current state."""
+    agg = spike_aggregates(pages, threshold)
+    run_available(agg, alert_sink(out, agg.schema, ["period"]), checkpoint, "update")
+    return latest_state(spark, f"{out}/state", agg.schema, ["period"])
 
 
 def stream_offline_counts(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str) -> DataFrame:

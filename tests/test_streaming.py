@@ -43,10 +43,12 @@ def test_monitor_survives_restart(spark, sf001, scratch, name, fn, sql, key):
     fn(spark, page_stream(spark, landing), out, ckpt)
     final = fn(spark, page_stream(spark, landing), out, ckpt)  # nothing new: no batch runs
     assert_same(final, _con(landing, sf001), sql)
-    stream_schema = monitors.spike_aggregates(page_stream(spark, landing)).schema if name == "spikes" else None
-    if stream_schema is not None:
-        first = first_emitted(spark, out, stream_schema, key)
-        assert first.count() == first.select(*key).distinct().count()
+    if name == "spikes":
+        schema = monitors.spike_aggregates(page_stream(spark, landing)).schema
+        alerts = monitors.alert_log(spark, out, schema)
+        assert alerts.count() == alerts.select("period").distinct().count() == final.count()
+        first = first_emitted(spark, f"{out}/state", schema, key)
+        assert sorted(r.period for r in first.collect()) == sorted(r.period for r in alerts.collect())
 
 
 @pytest.mark.parametrize("table,sql", [("plant_outages", ingest.STREAM_REFRESH_PLANTS_SQL),
