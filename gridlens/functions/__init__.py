@@ -119,3 +119,16 @@ def sum_exact(x, scale: int = 4) -> Column:
     numbers so the result does not depend on partitioning.  Null when all are null."""
     factor = float(10 ** scale)
     return F.sum(F.rint(col(x) * F.lit(factor))) / F.lit(factor)
+
+
+def banded_columns(columns) -> list[str]:
+    """Columns a severity band applies to: percentOutage and any column whose name
+    contains 'pct' or 'contribution'."""
+    return [c for c in columns if c == "percentOutage" or "pct" in c or "contribution" in c]
+
+
+def with_severity_bands(df):
+    """Add ``<column>_band`` beside every percentage column of a result."""
+    for c in banded_columns(df.columns):
+        df = df.withColumn(f"{c}_band", severity_band(c))
+    return df

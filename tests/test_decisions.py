@@ -94,3 +94,13 @@ def test_union_distinct_and_name_attachment(spark):
     plants = spark.createDataFrame([("1", "Alpha", dt.date(2026, 1, 1), None, None, None)], schemas.PLANT_SCHEMA)
     named = sorted(map(tuple, with_names(a.distinct(), plants).collect()), key=repr)
     assert named == [("1", None, "Alpha"), ("2", 5, None)]
+
+
+def test_every_percentage_column_gets_a_band(spark):
+    from gridlens.functions import with_severity_bands
+
+    df = spark.createDataFrame([(55.0, 12.0, 3.0, 7.0)],
+                               "percentOutage double, avg_pct_outage double, contribution_pct double, capacity double")
+    row = with_severity_bands(df).first()
+    assert (row.percentOutage_band, row.avg_pct_outage_band, row.contribution_pct_band) == ("hi", "mid", "lo")
+    assert "capacity_band" not in row.asDict()
