@@ -83,10 +83,15 @@ def build_all_tables(raw: dict[str, DataFrame], targets: dict[str, str]) -> Data
 
 
 def _current(spark: SparkSession, path: str, seed: str | None, grain: schemas.Grain) -> DataFrame:
-    """The table at ``path``, or the seed table when ``path`` holds no version yet."""
-    if current_version(spark, path) is not None or seed is None:
+    """The table at ``path``; the seed table while ``path`` holds no version yet; an
+    empty table when there is neither (a first refresh is a full load)."""
+    if current_version(spark, path) is not None:
+        return read_table(spark, path, grain)
+    if seed is not None:
+        return read_table(spark, seed, grain)
+    if paths.exists(spark, path):
         return read_table(spark, path, grain)
-    return read_table(spark, seed, grain)
+    return spark.createDataFrame([], grain.schema)
 
 
 def newer_records(pages: DataFrame, dataset, mark, lookback_days: int = 0) -> DataFrame:

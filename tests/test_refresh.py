@@ -143,3 +143,15 @@ def test_refresh_of_a_distinct_table_appends_in_place(spark, sf0001):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert second["rows_after"] > second["rows_before"] == first["rows_after"]
     assert sorted(n for n in paths.children(spark, target) if n.startswith("v")) == ["v000001"]
+
+
+def test_first_refresh_of_a_missing_table_is_a_full_load(spark, sf0001):
+    from gridlens.operators.build import build_rows
+
+    pages = jobs.landed_pages(spark, sf0001)
+    target = paths.scratch_path(spark, "plant_outages")
+    report = refresh.refresh_table(spark, pages, "plant_outages", target)
+    assert report["rows_before"] == 0 and report["mark_before"] is None
+    full = build_rows(jobs.paged_extract(spark, sf0001).filter(F.col("dataset") == "facility"), "facility")
+    got = tables.read_table(spark, target, "plant_outages")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
