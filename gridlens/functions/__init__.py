@@ -50,10 +50,15 @@ def rounded_mean(x, digits: int = 2, scale: int = 4) -> Column:
     return rnd(mean_exact(x, scale), digits)
 
 
+MAX_DOUBLE = 1.7976931348623157e308
+
+
 def parse_number(c) -> Column:
-    """The number a text denotes, or null ('n/a', '--', 'NaN', '', 'x')."""
+    """The number a text denotes, or null ('n/a', '--', 'NaN', '', 'x'); a number too
+    large for a double is null rather than infinite."""
     c = col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    d = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(d) <= F.lit(MAX_DOUBLE)), d)
 
 
 def parse_whole(c) -> Column:

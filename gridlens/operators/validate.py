@@ -173,7 +173,8 @@ FROM raw_national_records GROUP BY batch_id
 """
 
 # A decimal number as text, and the parse of one, in DuckDB.
-NUMBER_SQL = "CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+NUMBER_SQL = ("CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+              "AND isfinite(TRY_CAST(trim({x}) AS DOUBLE)) THEN TRY_CAST(trim({x}) AS DOUBLE) END")
 WHOLE_SQL = "CASE WHEN floor(" + NUMBER_SQL + ") = " + NUMBER_SQL + " THEN CAST(" + NUMBER_SQL + " AS BIGINT) END"
 
 RAW_JUNK_VALUES_SQL = """
