@@ -102,9 +102,12 @@ def _laid_out(df: DataFrame, grain: schemas.Grain, distinct: bool = False) -> Da
     # sending it to one task.  Sorting by key inside each file keeps Parquet
     # min/max statistics tight.  A range partitioning would save the distinct's
     # shuffle but samples by re-running the whole input plan, which costs more.
+    # Whole-row repeats are rare in a fact table, so the distinct hashes rows
+    # straight to their partition and de-duplicates there, instead of building a
+    # map-side table that would shrink nothing.
     rows = df.select(*grain.columns)
     if distinct:
-        rows = rows.distinct()
+        rows = rows.repartition(*grain.columns).distinct()
     return (rows.withColumn(MONTH_COLUMN, month_key("period"))
             .hint("rebalance", MONTH_COLUMN)
             .sortWithinPartitions(MONTH_COLUMN, *grain.key))
