@@ -80,14 +80,16 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per stored table and column: rows, nulls, negatives, values over their limit,
     and the table's count of repeated rows.
 
-    Each table is first collapsed to its distinct rows with their multiplicity
-    (a partial aggregation); one more aggregation over those then yields every
+    Each table is first collapsed to its distinct rows with their multiplicity;
+    one more aggregation over those then yields every
     column's counts, weighted by multiplicity, and the number of distinct rows.
     """
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        # Rows are hashed straight to their partition: whole-row repeats are rare,
+        # so a map-side combine would shrink little.
+        grouped = df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
         n = F.col("__n")
 
         def weighted(cond):
