@@ -29,7 +29,7 @@ def with_names(df: DataFrame, plants: DataFrame) -> DataFrame:
     return df.join(plant_names(plants), "facility", "left")
 
 
-def names_for_top(top: DataFrame, plants: DataFrame, limit: int | None) -> DataFrame:
+def names_for_top(top: DataFrame, plants: DataFrame) -> DataFrame:
     """Attach plant names to a top-k result.
 
     The result is joined to the whole lookup (one row per plant, broadcast by

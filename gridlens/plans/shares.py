@@ -82,7 +82,7 @@ def single_generator_outage(units: DataFrame, plants: DataFrame, limit: int | No
     top = means.orderBy(*order)
     if limit is not None:
         top = top.limit(limit)
-    return (names_for_top(top, plants, limit).orderBy(*order)
+    return (names_for_top(top, plants).orderBy(*order)
             .select("facilityName", "generator",
                     rnd(F.col("mean_share") * F.lit(100.0), 2).alias("share_pct")))
 

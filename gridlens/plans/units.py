@@ -23,7 +23,7 @@ def _top_units(counts: DataFrame, plants: DataFrame, value: str, limit: int | No
     top = counts.orderBy(*order)
     if limit is not None:
         top = top.limit(limit)
-    return (names_for_top(top, plants, limit).orderBy(*order)
+    return (names_for_top(top, plants).orderBy(*order)
             .select("facilityName", "generator", value))
 
 
