@@ -11,13 +11,15 @@ def plant_names(plants: DataFrame) -> DataFrame:
 
     Among rows of that earliest day the smallest name in code-point order wins.
     Names are kept exactly as stored.  Computed over the whole plant table (date
-    bounds never apply) as a single partial aggregation: the map side keeps one
-    candidate per plant, so even a plant holding a large share of rows costs no
-    more than a sum.
+    bounds never apply) in two steps: each plant's earliest day, a hash
+    aggregation that combines map-side, then the smallest name among the rows of
+    that day only, which the one-row-per-plant day list cuts down to a few rows
+    per plant before they are shuffled.
     """
-    return (plants.groupBy("facility")
-            .agg(F.min(F.struct("period", "facilityName")).alias("first"))
-            .select("facility", F.col("first.facilityName").alias("facilityName")))
+    first_day = plants.groupBy("facility").agg(F.min("period").alias("period"))
+    return (plants.select("facility", "period", "facilityName")
+            .join(first_day, ["facility", "period"], "left_semi")
+            .groupBy("facility").agg(F.min("facilityName").alias("facilityName")))
 
 
 def with_names(df: DataFrame, plants: DataFrame) -> DataFrame:
