@@ -12,6 +12,21 @@ from gridlens.operators.runs import longest_offline_run
 _SCALE = 10000.0  # measures carry at most 2 decimals; sums of them * 1e4 are exact
 
 
+def worst_days(plants: DataFrame) -> DataFrame:
+    """Per plant, its worst day: the row with the largest non-null outage, ties to the
+    earliest period, then the smallest percentOutage.
+
+    Each plant's largest outage is a hash aggregation; only rows carrying it are
+    kept (a semi-join on one row per plant) before the tie-break, so no sort-based
+    aggregation ever sees the whole table.
+    """
+    peak = plants.groupBy("facility").agg(F.max("outage").alias("outage")).filter(F.col("outage").isNotNull())
+    rows = plants.select("facility", "period", "outage", "percentOutage").join(peak, ["facility", "outage"], "left_semi")
+    return (rows.groupBy("facility")
+            .agg(F.max("outage").alias("worst_day_mw"),
+                 F.min(F.struct("period", "percentOutage")).alias("worst")))
+
+
 def plant_summary(plants: DataFrame, limit: int | None = 10) -> DataFrame:
     """Per plant: capacity range, mean outage %, offline and online days, worst day.
 
@@ -19,21 +34,17 @@ def plant_summary(plants: DataFrame, limit: int | None = 10) -> DataFrame:
     name with equal per-plant metrics; pairs are ranked by their own total outage
     (not returned), ties by facility then name.
 
-    A single aggregation by (facility, name) computes decomposable partials (min,
-    max, scaled sums, counts and the worst-day candidate); a window over the few
-    resulting rows per plant combines them, so the fact table is read and shuffled
-    once, and partial aggregation absorbs a plant holding many rows.
+    One hash aggregation by (facility, name) computes decomposable partials (min,
+    max, scaled sums, counts); a window over the few resulting rows per plant
+    combines them, and partial aggregation absorbs a plant holding many rows.  The
+    worst day comes from ``worst_days`` and is joined to the ranked pairs.
     """
-    worst = F.min(F.when(F.col("outage").isNotNull(),
-                         F.struct((-F.col("outage")).alias("neg"), F.col("period"),
-                                  F.col("percentOutage"))))
     pairs = plants.groupBy("facility", "facilityName").agg(
         F.coalesce(sum_exact("outage"), F.lit(0.0)).alias("total"),
         F.min("capacity").alias("cmin"), F.max("capacity").alias("cmax"),
         F.sum(F.rint(F.col("percentOutage") * _SCALE)).alias("psum"),
         F.count("percentOutage").alias("pn"),
         F.count_if(offline()).alias("off"), F.count_if(online()).alias("on"),
-        worst.alias("worst"),
     )
     w = Window.partitionBy("facility")
     psum, pn = F.sum("psum").over(w), F.sum("pn").over(w)
@@ -44,17 +55,18 @@ def plant_summary(plants: DataFrame, limit: int | None = 10) -> DataFrame:
         rnd(F.try_divide(psum, pn * F.lit(_SCALE)), 2).alias("avg_pct_outage"),
         F.sum("off").over(w).alias("offline_days"),
         F.sum("on").over(w).alias("online_days"),
-        F.min("worst").over(w).alias("worst"),
     )
-    out = per_plant.orderBy(F.col("total").desc(), "facility", "facilityName")
+    order = [F.col("total").desc(), "facility", "facilityName"]
+    top = per_plant.orderBy(*order)
     if limit is not None:
-        out = out.limit(limit)
+        top = top.limit(limit)
+    out = top.join(worst_days(plants), "facility", "left").orderBy(*order)
     return out.select(
         "facility", "facilityName", "min_capacity_mw", "max_capacity_mw", "avg_pct_outage",
         F.col("offline_days").cast("long").alias("offline_days"),
         F.col("online_days").cast("long").alias("online_days"),
         day_text("worst.period").alias("worst_day"),
-        (-F.col("worst.neg")).alias("worst_day_mw"),
+        "worst_day_mw",
         rnd("worst.percentOutage", 1).alias("worst_day_pct"),
     )
 
