@@ -137,3 +137,11 @@ def with_severity_bands(df):
     for c in banded_columns(df.columns):
         df = df.withColumn(f"{c}_band", severity_band(c))
     return df
+
+
+def first_value_nulls_first(c) -> Column:
+    """The value of ``c`` on the first row in ascending order of ``c`` with nulls first
+    (whatever later sort keys decide): null if any row's value is null, else the
+    smallest.  A plain hash aggregation, unlike an aggregate over a struct."""
+    c = col(c)
+    return F.when(F.count(c) == F.count(F.lit(1)), F.min(c))

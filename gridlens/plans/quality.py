@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions import first_in_order
+from gridlens.functions import first_value_nulls_first
 from gridlens.operators.validate import utc_date
 from gridlens.operators.runs import coverage_gaps as _gaps
 from gridlens.plans.national import one_row_per_day
@@ -188,10 +188,11 @@ def unit_plant_reconciliation(units: DataFrame, plants: DataFrame, tolerance: fl
     unit_side = (per_unit.groupBy("facility", "period")
                  .agg((F.sum("s") / F.lit(1e4)).alias("unit_outage_mw"),
                       F.count("generator").alias("units")))
+    # The plant-day's first row in order of outage, capacity, ... carries the
+    # smallest outage, or null when any row's outage is null.
     plant_side = (plants.groupBy("facility", "period")
-                  .agg(first_in_order("outage", "capacity", "percentOutage", "facilityName").alias("r"))
-                  .select("facility", "period", F.col("r.outage").alias("plant_outage_mw"),
-                          F.lit(True).alias("has_plant")))
+                  .agg(first_value_nulls_first("outage").alias("plant_outage_mw"))
+                  .withColumn("has_plant", F.lit(True)))
     unit_side = unit_side.withColumn("has_units", F.lit(True))
     j = plant_side.join(unit_side, ["facility", "period"], "full")
     p, u = F.col("plant_outage_mw"), F.col("unit_outage_mw")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import first_in_order, rnd, share_pct
+from gridlens.functions import first_in_order, first_value_nulls_first, rnd, share_pct
 from gridlens.operators.names import PLANT_NAMES_SQL, names_for_top, plant_names
 from gridlens.plans.units import UNIT_KEY, identified
 
@@ -216,8 +216,7 @@ def unit_share_by_date(units: DataFrame, plants: DataFrame, date) -> DataFrame:
     """
     d = F.lit(date).cast("date")
     plant_day = (plants.filter(F.col("period") == d).groupBy("facility")
-                 .agg(first_in_order("outage", "capacity", "percentOutage", "facilityName").alias("r"))
-                 .select("facility", F.col("r.outage").alias("plant_outage_mw")))
+                 .agg(first_value_nulls_first("outage").alias("plant_outage_mw")))
     p = F.col("plant_outage_mw")
     return (units.filter(F.col("period") == d).join(plant_day, "facility")
             .select("facility", "generator", "outage", "plant_outage_mw",

@@ -67,3 +67,15 @@ def test_rounding_half_to_even_on_random_values(spark):
     got = [r.r for r in df.select(rnd("x", 2).alias("r")).collect()]
     for v, g in zip(vals, got):
         assert g == round(v * 100) / 100
+
+
+def test_first_value_with_nulls_first_matches_a_sort(spark):
+    from gridlens.functions import first_value_nulls_first
+
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 60), rng.choice([None, 0.0, 1.5, -2.0, 7.0, 7.0]), rng.random()) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v double, tie double")
+    got = {r.k: r.f for r in df.groupBy("k").agg(first_value_nulls_first("v").alias("f")).collect()}
+    for k in got:
+        group = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        assert got[k] == group[0][1]
