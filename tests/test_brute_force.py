@@ -5,7 +5,6 @@ import random
 import re
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from gridlens.functions import mean_exact, parse_number, parse_whole, rnd
 
