@@ -33,8 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path. Nodes without a link to another node
     have no row.
     """
-    pairs = (links.where("a <> b")
-             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct())
+    pairs = stored(links.where("a <> b")
+                   .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "links")
     before = None
     while True:
         pairs = stored(_small_star(_large_star(pairs)), "components")
