@@ -6,8 +6,11 @@ Each function takes a session and the folder holding `documents`, `embeddings`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlens.llm import language, mixing, secrets
+from gridlens.llm.decontaminate import contamination
 from gridlens.llm.near_text import near_duplicates
 from gridlens.llm.near_vectors import near_duplicate_vectors
 
@@ -16,6 +19,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A number below `folds` that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document: five-word shingles, similarity 0.85 or more."""
     return near_duplicates(table(spark, data_dir, "documents"), words=5, similarity="0.85")
@@ -24,3 +32,26 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate class of every embedding: cosine 0.9 or more."""
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of a benchmark item."""
+    return contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), length=10)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of secrets in every document."""
+    return secrets.secret_report(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids, `held_out`, is never learned from."""
+    documents = table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
+    model = language.train(documents.where("not held_out"))
+    return (documents.select("doc_id", "held_out", language.language(model).alias("p"))
+            .select("doc_id", "held_out", "p.lang_pred", "p.score"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a training mix takes of every document, with sources weighing 5, 2 and 1 in turn."""
+    return mixing.mix(table(spark, data_dir, "documents"))
