@@ -57,6 +57,24 @@ def units(frames: Iterator[pd.DataFrame], keys: list[str] = UNIT) -> Iterator[pd
         yield pd.concat(rest, ignore_index=True)
 
 
+def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Sorted frames cut anew so that no run of equal keys spans two of them."""
+    rest: list[pd.DataFrame] = []
+    for frame in frames:
+        if not len(frame):
+            continue
+        values = frame[key].to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if last == 0 and rest and rest[-1][key].iloc[0] == values[0]:
+            rest.append(frame)
+            continue
+        if rest or last:
+            yield pd.concat([*rest, frame.iloc[:last]], ignore_index=True)
+        rest = [frame.iloc[last:]]
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
 def local_components(linked: np.ndarray) -> np.ndarray:
     """For a symmetric boolean matrix: each row's smallest reachable row number."""
     labels = np.arange(len(linked))

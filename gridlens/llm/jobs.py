@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import language, mixing, secrets
+from gridlens.llm import language, mixing, quality, secrets
 from gridlens.llm.decontaminate import contamination
+from gridlens.llm.licences import find_licences
 from gridlens.llm.near_text import near_duplicates
 from gridlens.llm.near_vectors import near_duplicate_vectors
+from gridlens.llm.pages import extract
+from gridlens.llm.repeats import remove_repeats
+from gridlens.llm.storage import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +59,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a training mix takes of every document, with sources weighing 5, 2 and 1 in turn."""
     return mixing.mix(table(spark, data_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    cut = remove_repeats(table(spark, data_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids, `held_out`, is never learned from."""
+    measured = stored(quality.with_statistics(table(spark, data_dir, "documents").select("doc_id", "text")), "statistics")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
+    ensemble = quality.fit(measured.join(labels, "doc_id"), "quality")
+    score = ensemble.score()
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score"),
+                           F.when(score >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document is put under."""
+    return find_licences(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract(table(spark, data_dir, "pages"))
