@@ -21,7 +21,7 @@ from gridlens.llm.groups import whole_groups
 from gridlens.llm.shingles import _powers, mix
 from gridlens.llm.storage import stored
 
-GRAM = 100
+GRAM = 64
 #: Bytes of a text hashed at once.
 PIECE = 1 << 19
 #: A bucket of more strings is cut by the place of the anchor in the string and refined before it is dealt out.
@@ -81,22 +81,25 @@ def anchored(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, dtype=np.int64),) * 4
 
 
-def _stretches(text: bytes, first, starts, anchor, members, length: int) -> list[tuple[int, int, int, bytes]]:
-    """Bytes around each anchor that hold all its strings: bucket, first start, number of starts, bytes.
+def _stretches(row, length: int) -> list[tuple]:
+    """Bytes around each anchor that hold all its strings: bucket, text, first start, number of starts, bytes.
 
-    The strings of an anchor that occurs often are cut into classes by the anchor's place in
-    them. All strings of a class share a core around the anchor, longer the narrower the
-    class, and the core's identifier is their bucket.
+    An anchor's bucket is its gram. Where that occurs very often, strings are cut into classes
+    by the anchor's place in them: all strings of a class share a core around the anchor,
+    longer the narrower the class, and the core's identifier is their bucket.
     """
-    data = np.frombuffer(text, dtype=np.uint8)
+    places = length - GRAM + 1
     out = []
-    for f, n, a, m in zip(first, starts, anchor, members):
-        width = -(-(length - GRAM + 1) // min(-(-m // BUCKET), length - GRAM + 1))
-        for least in range((a - f - n + 1) // width * width, a - f + 1, width):  # places of the anchor
-            lo, hi = max(f, a - least - width + 1), min(f + n - 1, a - least)
-            core = data[a - least : a - least - width + 1 + length]
-            bucket = mix(_sums(core)[-1:] + np.uint64(least)).view(np.int64)[0]
-            out.append((int(bucket), int(lo), int(hi - lo + 1), text[lo : hi + length]))
+    for gram, first, starts, anchor, members in zip(row.gram, row.first, row.starts, row.anchor, row.members):
+        if members <= BUCKET:
+            out.append((gram, row.text_key, first, starts, row.text[first : first + starts - 1 + length]))
+            continue
+        width = -(-places // min(-(-members // BUCKET), places))
+        for least in range((anchor - first - starts + 1) // width * width, anchor - first + 1, width):
+            lo, hi = max(first, anchor - least - width + 1), min(first + starts - 1, anchor - least)
+            core = np.frombuffer(row.text[anchor - least : anchor - least - width + 1 + length], dtype=np.uint8)
+            bucket = int(mix(_sums(core)[-1:] + np.uint64(least)).view(np.int64)[0])
+            out.append((bucket, row.text_key, lo, hi - lo + 1, row.text[lo : hi + length]))
     return out
 
 
@@ -127,38 +130,49 @@ def _repeated_starts(frame: pd.DataFrame, length: int) -> pd.DataFrame:
                          "end": start + (at[ends] - at[new]) + length})
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """`doc_id`, the text's bytes and `text_key`, equal for equal texts."""
+    return (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+            .withColumn("text_key", F.coalesce(F.unhex(F.md5("text")), F.lit(b""))))
+
+
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
-    """What repeats in each distinct text: `text_key` (MD5), `copies` and `starts`, `ends` of repeated stretches."""
-    keyed = documents.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text")).withColumn(
-        "text_key", F.unhex(F.md5("text")))
+    """What repeats in each distinct text: `text_key`, `copies` and `starts`, `ends` of repeated stretches."""
+    keyed = _keyed(documents)
 
-    @F.pandas_udf("gram array<long>, first array<long>, starts array<long>, anchor array<long>")
+    @F.pandas_udf("gram array<long>, first array<int>, starts array<int>, anchor array<int>")
     def anchors(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([anchored(t, length) for t in texts], columns=["gram", "first", "starts", "anchor"])
 
-    scanned = stored(keyed.select("doc_id", "text_key", F.length("text").alias("n"), anchors("text").alias("a"))
-                     .select("doc_id", "text_key", "n", "a.*"), "anchors")
-    texts = scanned.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"))
-    texts = stored(texts, "distinct-texts")
-    each = (scanned.join(texts.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_semi").dropDuplicates(["text_key"])
-            .select("doc_id", "text_key", F.inline(F.arrays_zip("gram", "first", "starts", "anchor"))))
-    often = each.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    wanted = (each.join(often, "gram").groupBy("doc_id", "text_key")
-              .agg(*(F.collect_list(c).alias(c) for c in ("first", "starts", "anchor", "members"))))
+    scanned = stored(keyed.select("doc_id", "text_key", anchors("text").alias("a")).select("doc_id", "text_key", "a.*"), "anchors")
+    texts = scanned.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    each = scanned.select("doc_id", F.xxhash64("text_key").alias("key"),
+                          F.inline(F.arrays_zip("gram", "first", "starts", "anchor")))
+    # a gram counts if it stands at two places, copies of one text taken together
+    place = F.struct("key", "anchor")
+    often = (each.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min(place).alias("a"), F.max(place).alias("b"))
+             .where("a <> b").select("gram", "members"))
+    wanted = (each.join(often, "gram").groupBy("doc_id", "key")
+              .agg(*(F.collect_list(c).alias(c) for c in ("gram", "first", "starts", "anchor", "members")))
+              .join(texts.select("text_key", F.col("first_id").alias("doc_id"), F.xxhash64("text_key").alias("key")),
+                    ["doc_id", "key"]).withColumnRenamed("doc_id", "first_id"))
 
     def stretches(frames):
+        columns = ["bucket", "text_key", "first", "starts", "bytes"]
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                cut = _stretches(row.text, row.first, row.starts, row.anchor, row.members, length)
-                yield pd.DataFrame(cut, columns=["bucket", "first", "starts", "bytes"]).assign(text_key=row.text_key)
+            for lo in range(0, len(frame), 200):  # stretches hold some times the text
+                rows = frame.iloc[lo : lo + 200].itertuples(index=False)
+                yield pd.DataFrame([x for row in rows for x in _stretches(row, length)], columns=columns)
 
     def repeats(frames):
         for frame in whole_groups(frames, "bucket"):
             yield _repeated_starts(frame, length)
 
-    found = (keyed.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["text_key"])
-             .select("text_key", "text", "first", "starts", "anchor", "members")
-             .mapInPandas(stretches, "bucket long, first long, starts long, bytes binary, text_key binary")
+    # `<=` lets only the first copy through and, unlike `=`, keeps the texts dealt by text_key alone,
+    # as the last join of `remove_repeats` needs them: they are shuffled once for both
+    first_copies = keyed.join(wanted, (keyed["text_key"] == wanted["text_key"]) & (keyed["doc_id"] <= wanted["first_id"]))
+    found = (first_copies.select(keyed["text_key"], "text", "gram", "first", "starts", "anchor", "members")
+             .mapInPandas(stretches, "bucket long, text_key binary, first int, starts int, bytes binary")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInPandas(repeats, "text_key binary, start long, end long")
              .groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
@@ -187,8 +201,6 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     empty texts keep nothing and lose nothing. Exact copies of a text of at least `length`
     bytes lose everything, the first one included.
     """
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, copies: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
@@ -197,8 +209,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             rows.append((len(t), 1, b"") if whole else without_spans(t, s, e))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    return (documents.select("doc_id", text.alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
-            .join(repeated_spans(documents, length), "text_key", "left")
+    return (_keyed(documents).join(repeated_spans(documents, length), "text_key", "left")
             .select("doc_id", F.length("text").cast("long").alias("n_bytes"),
                     cut("text", F.coalesce("copies", F.lit(1)), "starts", "ends").alias("c"))
             .select("doc_id", "n_bytes", "c.*"))
