@@ -168,9 +168,10 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         for frame in whole_groups(frames, "bucket"):
             yield _repeated_starts(frame, length)
 
-    # `<=` lets only the first copy through and, unlike `=`, keeps the texts dealt by text_key alone,
-    # as the last join of `remove_repeats` needs them: they are shuffled once for both
-    first_copies = keyed.join(wanted, (keyed["text_key"] == wanted["text_key"]) & (keyed["doc_id"] <= wanted["first_id"]))
+    # `<=` lets only the first copy through and, unlike `=`, leaves the texts dealt by text_key alone;
+    # the last join of `remove_repeats` reads the same shuffle
+    first_copy = F.coalesce(keyed["doc_id"] <= wanted["first_id"], F.lit(True))
+    first_copies = keyed.join(wanted, (keyed["text_key"] == wanted["text_key"]) & first_copy)
     found = (first_copies.select(keyed["text_key"], "text", "gram", "first", "starts", "anchor", "members")
              .mapInPandas(stretches, "bucket long, text_key binary, first int, starts int, bytes binary")
              .repartition("bucket").sortWithinPartitions("bucket")
