@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.llm.shingles import count_words
 from gridlens.llm.storage import stored
 
 #: Words in a block: how finely targets can be met.
 BLOCK_WORDS = 100
 #: A source is cut into shards of about this many words.
 SHARD_WORDS = 1_000_000
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def apportion(claims: DataFrame, group: list[str], order: str, weight: str, seats: str) -> DataFrame:
@@ -79,8 +79,9 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_shar
     taken words differ from its target by less than a block of words. The same rows, in any
     order or partitioning, give the same mix. Repeated rows count each.
     """
-    sized = stored(documents.select("doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
-                                    .cast("long").alias("size")), "document-sizes")
+    words = F.pandas_udf(lambda texts: texts.map(count_words), "long")
+    sized = stored(documents.select("doc_id", "source", words(F.coalesce(text, F.lit("")).cast("binary")).alias("size")),
+                   "document-sizes")
     wanted = stored(targets(sized, weights, total_share, most), "source-targets")
     blocks = (wanted.withColumn("seats", F.round(F.col("target") / BLOCK_WORDS).cast("long"))
               .withColumn("seats", F.sum("seats").over(Window.partitionBy())).withColumn("all", F.lit(0)))

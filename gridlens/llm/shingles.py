@@ -30,6 +30,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def count_words(data: bytes) -> int:
+    """Number of runs of bytes other than a space or \\t\\n\\v\\f\\r."""
+    word = _IS_WORD[np.frombuffer(data, dtype=np.uint8)]
+    return int(np.count_nonzero(word[1:] & ~word[:-1])) + bool(len(word) and word[0])
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """One hash per run of bytes other than a space or \\t\\n\\v\\f\\r, with A-Z read as a-z."""
     raw = np.frombuffer(data, dtype=np.uint8)
