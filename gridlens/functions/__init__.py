@@ -32,22 +32,40 @@ def rnd(x, digits: int) -> Column:
     return F.rint(col(x) * F.lit(scale)) / F.lit(scale)
 
 
-def mean_exact(x, scale: int = 4) -> Column:
-    """Mean of the non-null values of ``x``, independent of summation order.
+_TENTHS = 1e4
 
-    Values are taken at ``scale`` decimals (the stored measures carry at most two)
-    and summed as whole numbers, which a double adds exactly, so the result does
-    not depend on how Spark splits the rows into partitions.  Null when every
-    value is null.
+
+def exact_sums(x) -> tuple[Column, Column]:
+    """Two aggregates that together hold the exact sum of ``x``, whatever the summation order.
+
+    Values with at most 4 decimals are added as whole ten-thousandths, which a double adds
+    exactly and fast; all others as decimals.  ``exact_total`` joins the two; both can be
+    summed again first.
+    """
+    x = col(x)
+    tenths = F.rint(x * F.lit(_TENTHS))
+    short = tenths / F.lit(_TENTHS) == x
+    return F.sum(F.when(short, tenths)), F.sum(F.when(~short, x.try_cast("decimal(38,16)")))
+
+
+def exact_total(short: Column, long: Column, count=1) -> Column:
+    """The sum held by a pair of ``exact_sums``, divided by ``count``; null when both are null."""
+    count = F.lit(count) if isinstance(count, int) else count
+    both = (F.coalesce(short, F.lit(0.0)) / F.lit(_TENTHS) + long.cast("double"))
+    return F.coalesce(F.try_divide(both, count), F.try_divide(short, count * F.lit(_TENTHS)))
+
+
+def mean_exact(x) -> Column:
+    """Mean of the non-null values of ``x``, independent of how Spark splits the rows.
+
+    Null when every value is null.
     """
-    factor = float(10 ** scale)
-    scaled_sum = F.sum(F.rint(col(x) * F.lit(factor)))
-    return F.try_divide(scaled_sum, F.count(col(x)) * F.lit(factor))
+    return exact_total(*exact_sums(x), F.count(col(x)))
 
 
-def rounded_mean(x, digits: int = 2, scale: int = 4) -> Column:
+def rounded_mean(x, digits: int = 2) -> Column:
     """``mean_exact`` rounded half to even at ``digits`` decimals."""
-    return rnd(mean_exact(x, scale), digits)
+    return rnd(mean_exact(x), digits)
 
 
 MAX_DOUBLE = 1.7976931348623157e308
@@ -119,11 +137,9 @@ def first_in_order(*order) -> Column:
     return F.min(F.struct(*[col(c) for c in order]))
 
 
-def sum_exact(x, scale: int = 4) -> Column:
-    """Sum of the non-null values of ``x`` taken at ``scale`` decimals, added as whole
-    numbers so the result does not depend on partitioning.  Null when all are null."""
-    factor = float(10 ** scale)
-    return F.sum(F.rint(col(x) * F.lit(factor))) / F.lit(factor)
+def sum_exact(x) -> Column:
+    """Sum of the non-null values of ``x``, independent of partitioning; null when all are null."""
+    return exact_total(*exact_sums(x))
 
 
 def banded_columns(columns) -> list[str]:

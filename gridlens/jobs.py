@@ -13,10 +13,12 @@ Jobs that write tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.operators import browse, validate
 from gridlens.operators.build import build_rows
+from gridlens.operators.dedup import new_rows
 from gridlens.operators.names import plant_names as _plant_names
 from gridlens.plans import approx, models, national, plants, quality, refresh, shares, units
 from gridlens.sources import pages as _pages
@@ -343,7 +345,8 @@ def landing_lag_report(spark, data_dir):
     return validate.landing_lag_report(raw_records(spark, data_dir, "generator"))
 
 
-def extract_unit_landing(spark, data_dir):
+def unit_landing_candidates(spark, data_dir):
+    """Unit records of the landed pages that the raw unit landing lacks (nothing is appended)."""
     return refresh.extract_candidates(landed_pages(spark, data_dir),
                                       raw_records(spark, data_dir, "generator"), "generator")
 
@@ -398,6 +401,22 @@ def refresh_all(spark, data_dir):
     return refresh.refresh_all(spark, landed_pages(spark, data_dir), targets, seeds)
 
 
+def refresh_with_lookback(spark, data_dir):
+    """Rows added to copies of the stored tables by a refresh that reads each mark day again."""
+    names = ("plant_outages", "unit_outages", "national_outages")
+    targets = {t: paths.scratch_path(spark, t) for t in names}
+    seeds = {t: _path(data_dir, t) for t in names}
+    refresh.refresh_all(spark, landed_pages(spark, data_dir), targets, seeds, lookback_days=1)
+    columns = ["table_name", "facility", "facilityName", "generator", "period", "capacity", "outage", "percentOutage"]
+    added = []
+    for t in names:
+        rows = new_rows(tables.read_table(spark, targets[t], t), tables.read_table(spark, seeds[t], t))
+        kinds = {f.name: f.dataType for f in schemas.UNIT_SCHEMA} | {"facilityName": "string", "table_name": "string"}
+        rows = rows.withColumn("table_name", F.lit(t))
+        added.append(rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c) for c in columns)))
+    return added[0].unionByName(added[1]).unionByName(added[2])
+
+
 def batch_replay_refresh(spark, data_dir):
     target = paths.scratch_path(spark, "unit_outages_replay")
     return refresh.replay_batches(raw_records(spark, data_dir, "generator"), target)

@@ -122,17 +122,20 @@ GROUP BY a.period, a.outage
 """
 
 
+BROADCAST_DAYS = 10_000
+
+
 def _top_days(national: DataFrame, limit: int | None) -> DataFrame:
     """The ``limit`` national rows with the largest outage (all rows when None).
 
-    A bounded top set is broadcast; an unbounded one is left to adaptive execution.
+    Up to ``BROADCAST_DAYS`` rows are broadcast; more are left to adaptive execution.
     """
     order = [F.col("outage").desc(), F.col("period").asc(), F.col("percentOutage").asc_nulls_first()]
     rows = national.filter(F.col("outage").isNotNull())
     if limit is not None:
         rows = rows.orderBy(*order).limit(limit)
     top = rows.select("period", F.col("outage").alias("national_outage_mw"), "percentOutage")
-    return F.broadcast(top) if limit is not None else top
+    return F.broadcast(top) if limit is not None and limit <= BROADCAST_DAYS else top
 
 
 def peak_national_days(national: DataFrame, plants: DataFrame, limit: int | None = 10) -> DataFrame:

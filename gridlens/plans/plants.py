@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import (day_text, month_key, offline, online, rnd, rounded_mean,
+from gridlens.functions import (day_text, exact_sums, exact_total, month_key, offline, online, rnd, rounded_mean,
                                 severity_band, sum_exact)
 from gridlens.operators.runs import longest_offline_run
 
-_SCALE = 10000.0  # measures carry at most 2 decimals; sums of them * 1e4 are exact
 
 
 def worst_days(plants: DataFrame) -> DataFrame:
@@ -39,20 +38,21 @@ def plant_summary(plants: DataFrame, limit: int | None = 10) -> DataFrame:
     combines them, and partial aggregation absorbs a plant holding many rows.  The
     worst day comes from ``worst_days`` and is joined to the ranked pairs.
     """
+    short, long = exact_sums("percentOutage")
     pairs = plants.groupBy("facility", "facilityName").agg(
         F.coalesce(sum_exact("outage"), F.lit(0.0)).alias("total"),
         F.min("capacity").alias("cmin"), F.max("capacity").alias("cmax"),
-        F.sum(F.rint(F.col("percentOutage") * _SCALE)).alias("psum"),
+        short.alias("psum"), long.alias("plong"),
         F.count("percentOutage").alias("pn"),
         F.count_if(offline()).alias("off"), F.count_if(online()).alias("on"),
     )
     w = Window.partitionBy("facility")
-    psum, pn = F.sum("psum").over(w), F.sum("pn").over(w)
+    mean_pct = exact_total(F.sum("psum").over(w), F.sum("plong").over(w), F.sum("pn").over(w))
     per_plant = pairs.select(
         "facility", "facilityName", "total",
         F.min("cmin").over(w).alias("min_capacity_mw"),
         F.max("cmax").over(w).alias("max_capacity_mw"),
-        rnd(F.try_divide(psum, pn * F.lit(_SCALE)), 2).alias("avg_pct_outage"),
+        rnd(mean_pct, 2).alias("avg_pct_outage"),
         F.sum("off").over(w).alias("offline_days"),
         F.sum("on").over(w).alias("online_days"),
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions import first_value_nulls_first
+from gridlens.functions import exact_sums, exact_total, first_value_nulls_first
 from gridlens.operators.validate import utc_date
 from gridlens.operators.runs import coverage_gaps as _gaps
 from gridlens.plans.national import one_row_per_day
@@ -183,10 +183,11 @@ def unit_plant_reconciliation(units: DataFrame, plants: DataFrame, tolerance: fl
     # One shuffle by plant-day; the distinct rows, the per-unit and the per-plant-day
     # aggregations all run within it.
     rows = units.repartition("facility", "period").distinct()
+    short, long = exact_sums("outage")
     per_unit = (rows.groupBy("facility", "period", "generator")
-                .agg(F.sum(F.rint(F.col("outage") * F.lit(1e4))).alias("s")))
+                .agg(short.alias("s"), long.alias("l")))
     unit_side = (per_unit.groupBy("facility", "period")
-                 .agg((F.sum("s") / F.lit(1e4)).alias("unit_outage_mw"),
+                 .agg(exact_total(F.sum("s"), F.sum("l")).alias("unit_outage_mw"),
                       F.count("generator").alias("units")))
     # The plant-day's first row in order of outage, capacity, ... carries the
     # smallest outage, or null when any row's outage is null.
@@ -227,11 +228,12 @@ def plant_national_reconciliation(plants: DataFrame, national: DataFrame) -> Dat
     """Per day: national outage against the sum of plant outage, and their ratio."""
     # Distinct rows and per plant-day sums within one shuffle by plant-day; only
     # one small row per plant-day then moves to the per-day totals.
+    short, long = exact_sums("outage")
     per_plant_day = (plants.repartition("facility", "period").distinct()
                      .groupBy("facility", "period")
-                     .agg(F.sum(F.rint(F.col("outage") * F.lit(1e4))).alias("s")))
+                     .agg(short.alias("s"), long.alias("l")))
     plant_side = (per_plant_day.groupBy("period")
-                  .agg((F.sum("s") / F.lit(1e4)).alias("plant_sum_mw"),
+                  .agg(exact_total(F.sum("s"), F.sum("l")).alias("plant_sum_mw"),
                        F.count(F.lit(1)).alias("plants")))
     nat = one_row_per_day(national).select("period", F.col("outage").alias("national_mw"))
     j = nat.join(plant_side, "period", "full")

@@ -8,6 +8,7 @@ rerun after a stop adds nothing: merges are whole-row distinct unions.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,9 +152,12 @@ REFRESH_SCHEMA = T.StructType([
 
 
 def refresh_all(spark: SparkSession, pages: DataFrame, tables: dict[str, str],
-                seeds: dict[str, str] | None = None) -> DataFrame:
+                seeds: dict[str, str] | None = None, lookback_days: int = 0) -> DataFrame:
     """Refresh the plant, unit and national tables in turn; one report row per table.
 
+    With ``lookback_days`` = 1 each table's mark day is read again, so records that came
+    late for it are caught.
+
     Each table is written before the next starts.  A failure stops the remaining
     tables and is raised with the tables already done; a rerun re-reads the
     refreshed tables, so it adds nothing to them.
@@ -162,7 +166,7 @@ def refresh_all(spark: SparkSession, pages: DataFrame, tables: dict[str, str],
     done = []
     for table in ("plant_outages", "unit_outages", "national_outages"):
         try:
-            done.append(refresh_table(spark, pages, table, tables[table], seeds.get(table)))
+            done.append(refresh_table(spark, pages, table, tables[table], seeds.get(table), lookback_days))
         except Exception as err:
             finished = ", ".join(d["table_name"] for d in done) or "none"
             raise RuntimeError(f"refresh of {table} failed (finished: {finished}): {err}") from err
@@ -268,6 +272,26 @@ def land_records(candidates: DataFrame, landing_path: str, batch_id: int) -> Non
      .write.mode("append").parquet(landing_path))
 
 
+def extend_landings(pages: DataFrame, landings: dict[str, str]) -> DataFrame:
+    """Append what the pages hold beyond each raw landing to it; returns the appended records.
+
+    ``landings`` maps datasets to landing folders, taken in turn.  Records are validated
+    before the append, get new landing columns, and come back as ``dataset`` and the text
+    fields of all datasets (null where a dataset lacks one).  A second run over the same
+    pages appends nothing.
+    """
+    spark = pages.sparkSession
+    parts = []
+    for dataset, path in landings.items():
+        landing = spark.read.schema(_grain(dataset).raw_schema).parquet(path)
+        fresh = extract_candidates(pages, landing, dataset).checkpoint()  # fixed before the landing grows
+        last = landing.agg(F.max("batch_id")).first()[0] or 0
+        land_records(fresh, path, last + 1)
+        parts.append(fresh.select(F.lit(dataset).alias("dataset"), *(
+            F.col(f) if f in fresh.columns else F.lit(None).cast("string").alias(f) for f in schemas.UNIT_FIELDS)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Equivalent SQL (DuckDB) for the jobs, over views named after the tables.
 def typed_records_sql(dataset: str, records_sql: str) -> str:
     """Validated records of ``records_sql`` typed into stored columns (equivalent SQL)."""

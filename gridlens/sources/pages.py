@@ -3,9 +3,9 @@
 A fetch run reads one dataset in pages of ``request_length`` records at
 ``request_offset``; every page may be tried several times.  Bodies are parsed with
 Spark's JSON reader against a declared schema in which every record field is
-text, so a JSON number keeps its text (Spark renders it canonically: ``1796.6``
-stays ``1796.6``; a non-canonical literal such as ``1.50`` would read ``1.5``).
-A body that is not JSON yields no rows instead of failing the job.
+text. Number tokens are quoted before parsing, so a JSON number keeps its literal text:
+``1.50`` stays ``1.50``.  A body that is not one JSON value, stray text after it
+included, yields no rows instead of failing the job.
 """
 
 from __future__ import annotations
@@ -47,8 +47,19 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+# A number token after anything but numbers: other characters and whole strings.
+_NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _parsed(schema: T.StructType):
+    """The body as ``schema``, numbers as written; null unless it is exactly one value."""
+    quoted = F.regexp_replace("body", _NUMBER_TOKEN, '$1"$2"')
+    whole = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
 def _records(pages: DataFrame, keep: list[str]) -> DataFrame:
-    parsed = pages.select(*keep, F.from_json("body", BODY_SCHEMA).alias("j"))
+    parsed = pages.select(*keep, _parsed(BODY_SCHEMA).alias("j"))
     # The outer form keeps Spark from inferring a filter on the array that would
     # parse each body a second time; pages without records are dropped after.
     exploded = (parsed.select(*keep, F.posexplode_outer("j.response.data").alias("record_index", "r"))
@@ -69,7 +80,7 @@ def unnest_response(pages: DataFrame) -> DataFrame:
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Pages answered with status 200 whose body has ``response.data``, with their
     announced total and record count (bodies are not carried along)."""
-    meta = F.from_json("body", META_SCHEMA)
+    meta = _parsed(META_SCHEMA)
     return (pages.filter(F.col("http_status") == 200)
             .select("page_id", "dataset", "run_id", "request_offset", "request_length", "attempt",
                     "fetched_at", meta.alias("m"))

@@ -14,8 +14,10 @@ BATCH = "batch"
 ATTEMPT = "attempt"
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return any(paths.exists(spark, f"{folder}/{name}/_SUCCESS") for name in paths.children(spark, folder))
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """The attempts under a micro-batch's folder that Spark committed."""
+    attempts = [f"{folder}/{name}" for name in paths.children(spark, folder)]
+    return [attempt for attempt in attempts if paths.exists(spark, f"{attempt}/_SUCCESS")]
 
 
 def batch_folder_sink(path: str):
@@ -34,12 +36,14 @@ def batch_folder_sink(path: str):
 
 
 def emitted_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row the sink wrote, with its micro-batch id."""
+    """Every row of the sink's committed attempts, with its micro-batch id."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
                                          T.StructField(ATTEMPT, T.StringType())])
-    if not paths.children(spark, path):
+    done = [attempt for name in paths.children(spark, path) if name.startswith(f"{BATCH}=")
+            for attempt in _committed(spark, f"{path}/{name}")[:1]]
+    if not done:
         return spark.createDataFrame([], full).drop(ATTEMPT)
-    return spark.read.schema(full).parquet(path).drop(ATTEMPT)
+    return spark.read.schema(full).option("basePath", path).parquet(*done).drop(ATTEMPT)
 
 
 def latest_state(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:

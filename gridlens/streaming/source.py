@@ -13,15 +13,13 @@ def page_stream(spark: SparkSession, landing: str, file_pattern: str | None = No
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed response pages as a stream, with the declared page schema.
 
-    ``landing`` is the folder the extractor lands page files in; ``file_pattern``
-    limits the stream to matching file names.
+    ``landing`` is the folder the extractor lands page files in. ``file_pattern``
+    limits the stream to matching files and table folders directly under it.
     """
     reader = spark.readStream.schema(schemas.PAGES_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing}/{file_pattern}" if file_pattern else landing)
 
 
 def answered_records(pages: DataFrame, dataset: str | None = None) -> DataFrame:

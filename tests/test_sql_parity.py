@@ -71,7 +71,7 @@ CASES = {
     "paged_extract": (jobs.paged_extract, pages.PAGED_EXTRACT_SQL),
     "incomplete_runs": (jobs.incomplete_runs, pages.INCOMPLETE_RUNS_SQL),
     "fetch_report": (jobs.fetch_report, quality.FETCH_REPORT_SQL),
-    "extract_unit_landing": (jobs.extract_unit_landing, refresh.EXTRACT_UNIT_LANDING_SQL),
+    "unit_landing_candidates": (jobs.unit_landing_candidates, refresh.EXTRACT_UNIT_LANDING_SQL),
     "build_unit_table": (jobs.build_unit_table, build.BUILD_UNIT_TABLE_SQL),
     "build_plant_table": (jobs.build_plant_table, build.BUILD_PLANT_TABLE_SQL),
     "build_national_table": (jobs.build_national_table, build.BUILD_NATIONAL_TABLE_SQL),
