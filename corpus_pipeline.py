@@ -13,7 +13,7 @@ from gridlens.llm import language, mixing, secrets
 from gridlens.llm.decontaminate import contamination
 from gridlens.llm.jobs import table
 from gridlens.llm.near_text import near_duplicates
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import light, stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +30,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates(docs, words=5, similarity="0.8").where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    copies = stored(near_duplicates(docs, words=5, similarity="0.8").where("not kept").select("doc_id"), "copies")
+    return docs.join(light(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    hit = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    found = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
+    return docs.join(light(stored(found, "contaminated")), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

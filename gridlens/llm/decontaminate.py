@@ -12,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import light, stored
 
 #: What separates words: ASCII other than letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Search terms are broadcast up to this many; a larger set is matched by a shuffle join.
-BROADCAST_TERMS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -41,18 +39,12 @@ def passages(items: DataFrame, length: int = 10) -> DataFrame:
             .groupBy("words").agg(F.collect_set("item_id").alias("item_ids")))
 
 
-def _of_terms(tokens: DataFrame, terms: DataFrame) -> DataFrame:
-    """Tokens whose `term` is among the distinct `terms`."""
-    few = terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    return tokens.join(F.broadcast(terms) if few else terms, "term")
-
-
 def find_passages(documents: DataFrame, runs: DataFrame, at_least: float = 1.0) -> DataFrame:
     """Places in `documents` (`doc_id`, `text`) where a run of `runs` (`words`, `item_ids`) occurs.
 
     Returns `doc_id`, `start` (word number from 1), `n` (words of the run), `n_equal` (words
     in place) and `item_ids`. Exact phrases have n_equal = n. With `at_least` below 1, places
-    where that share of the words agrees, the run's rarest among them, are returned too.
+    where that share of the words agrees, the rarest of the run's words that occur among them, are returned too.
     Words are compared with A-Z read as a-z.
     """
     longest = runs.agg(F.max(F.size("words"))).first()[0] or 1
@@ -62,15 +54,17 @@ def find_passages(documents: DataFrame, runs: DataFrame, at_least: float = 1.0)
     places = runs.select("words", "item_ids", F.posexplode("words").alias("offset", "word")).withColumn(
         "term", F.lower("word"))
     vocabulary = places.select("term").distinct()
-    frequency = _of_terms(tokens.select("term"), vocabulary).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))
+    frequency = tokens.select("term").join(light(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # A term that occurs nowhere rules out its run as a phrase, but not for proximity matches.
+    uses = F.coalesce("n", F.lit(0))
+    rarest = F.min(F.when((uses > 0) | F.lit(at_least >= 1), F.struct(uses.alias("n"), "offset", "term")))
     searches = stored(places.join(frequency, "term", "left")
                       .groupBy("words").agg(rarest.alias("rarest"), F.first("item_ids").alias("item_ids"))
                       .select("words", "item_ids", "rarest.offset", "rarest.term", "rarest.n")
-                      .where("n > 0"), "searches").drop("n")  # a term that never occurs rules its run out
+                      .where("n > 0"), "searches").drop("n")
 
     first = F.greatest(F.col("at") + 2 - longest, F.lit(1))
-    postings = stored(_of_terms(tokens, searches.select("term").distinct())
+    postings = stored(tokens.join(light(searches.select("term").distinct()), "term")
                       .select("term", "doc_id", (F.col("at") + 1).alias("at"), first.alias("first"),
                               _ascii_lower(F.slice("all", first, 2 * longest - 1)).alias("around")), "postings")
     start = F.col("at") - F.col("offset")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.shingles import count_words
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import light, stored
 
 #: Words in a block: how finely targets can be met.
 BLOCK_WORDS = 100
@@ -88,7 +88,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_shar
     quotas = apportion(blocks, ["all"], "place", "target", "seats").select("place", F.col("quota").alias("source_quota"))
 
     shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
-    placed = (sized.join(F.broadcast(wanted) if wanted.count() <= 100_000 else wanted, sized["source"].eqNullSafe(wanted["source"]))
+    placed = (sized.join(light(wanted), sized["source"].eqNullSafe(wanted["source"]))
               .select("doc_id", "size", "place", "source_size", "target",
                       F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards).alias("shard")))
     claims = placed.groupBy("place", "shard").agg(F.sum("size").alias("shard_size")).join(quotas, "place")

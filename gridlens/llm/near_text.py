@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.components import components
 from gridlens.llm.groups import UNIT, in_units, spanning_links, units
 from gridlens.llm.shingles import mix, shingle_set
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import light, stored
 
 HASHES = 128
 #: Minima per band. At a similarity of 0.85, all 25 bands miss a pair once in two million times.
@@ -149,7 +149,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: str = "0.8
                        F.first("signature").alias("signature")), "shingle-sets")
     families = _candidate_families(sets, float(share))
     shingles = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t, words).tobytes()), "binary")
-    members = (documents.select(F.col("doc_id").alias("node"), "text").join(families, "node").dropDuplicates(["node"])
+    members = (documents.select(F.col("doc_id").alias("node"), "text").join(light(families), "node").dropDuplicates(["node"])
                .select(F.col("root").alias("group"), F.col("node").alias("item"),
                        shingles(F.col("text").cast("binary")).alias("shingles")))
 

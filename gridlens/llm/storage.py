@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridlens.sources import paths
 
@@ -17,3 +18,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = paths.scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+#: Narrow rows (ids, short terms) broadcast at most: some tens of MB.
+BROADCAST_ROWS = 500_000
+
+
+def light(frame: DataFrame) -> DataFrame:
+    """A stored frame of narrow rows, marked for broadcast if it has at most `BROADCAST_ROWS`.
+
+    Joined with texts, a light frame spares shuffling them; a larger one is joined by a
+    shuffle, with the same result.
+    """
+    return F.broadcast(frame) if frame.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else frame
