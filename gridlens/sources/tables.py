@@ -166,7 +166,7 @@ def last_period(spark: SparkSession, path: str, table: str | schemas.Grain):
     version = current_version(spark, path)
     if version is not None:
         months = sorted(n.split("=", 1)[1] for n in paths.children(spark, version)
-                        if n.startswith(f"{MONTH_COLUMN}="))
+                        if n.startswith(f"{MONTH_COLUMN}=") and "__HIVE_DEFAULT_PARTITION__" not in n)  # null periods
         if months:
             last = dt.date.fromisoformat(months[-1] + "-01")
             df = read_table(spark, path, grain, start=last)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridlens import jobs, schemas
 from gridlens.functions import mean_exact, sum_exact
 from gridlens.plans import refresh
+from gridlens.sources import tables
 from gridlens.sources.pages import unnest_response
 from gridlens.streaming import monitors
 from gridlens.streaming.source import page_stream
@@ -59,3 +60,10 @@ def test_sums_keep_all_decimals(spark):
         assert got[1] == pytest.approx(float(total / 280), rel=1e-15)
     small = spark.createDataFrame([(0.00004,), (0.00004,)], "v double").agg(mean_exact("v")).first()[0]
     assert small == 0.00004
+
+
+def test_last_period_skips_rows_without_one(spark, sf0001, scratch):
+    units = jobs.unit_table(spark, sf0001)
+    with_null = units.unionByName(units.limit(1).withColumn("period", F.lit(None).cast("date")))
+    tables.write_table(with_null, f"{scratch}/units", "unit_outages")
+    assert tables.last_period(spark, f"{scratch}/units", "unit_outages") == units.agg(F.max("period")).first()[0]
