@@ -250,7 +250,7 @@ def national_rolling_7d(spark, data_dir):
 
 
 def peak_unit_days(spark, data_dir, limit=10):
-    return national.peak_unit_days(national_table(spark, data_dir), unit_table(spark, data_dir), limit)
+    return national.peak_unit_days(national_table(spark, data_dir), unit_table(spark, data_dir), _limit(limit))
 
 
 def spike_streaks(spark, data_dir, threshold=10.0):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schemas
-from gridlens.functions import try_iso_date
+from gridlens.functions import month_key, try_iso_date
 from gridlens.operators.build import (BUILD_NATIONAL_TABLE_SQL, BUILD_PLANT_TABLE_SQL,
                                       BUILD_UNIT_TABLE_SQL, type_records)
 from gridlens.operators.dedup import new_rows
@@ -23,8 +23,8 @@ from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL,
                                          validate_records)
 from gridlens.sources import paths
 from gridlens.sources.pages import paged_extract, paged_records_sql
-from gridlens.sources.tables import (append_rows, current_version, is_distinct, last_period, read_table,
-                                     write_table)
+from gridlens.sources.tables import (append_rows, current_version, is_distinct, last_period, publish_version,
+                                     read_table, write_table)
 
 
 def _grain(name) -> schemas.Grain:
@@ -62,16 +62,19 @@ def build_all_tables(raw: dict[str, DataFrame], targets: dict[str, str]) -> Data
 
     ``raw`` maps dataset ('facility', 'generator', 'us') to landed records and
     ``targets`` maps the same keys to table paths.  Every input is checked before
-    the first write, so a bad period leaves all stored tables as they were.
+    the first write, and new versions are published only once all three are written,
+    so a bad period or a failed write leaves all stored tables as they were.
     Returns one row per written table: rows written, first and last period.
     """
     order = ["facility", "generator", "us"]
     for ds in order:
         check_periods(raw[ds], ds)
+    written = [write_table(type_records(raw[ds], ds), targets[ds], ds, distinct=True, publish=False) for ds in order]
+    for ds, version in zip(order, written):
+        publish_version(raw[ds].sparkSession, version)
     parts = []
     for ds in order:
         grain = _grain(ds)
-        write_table(type_records(raw[ds], grain), targets[ds], grain, distinct=True)
         t = read_table(raw[ds].sparkSession, targets[ds], grain)
         parts.append(t.agg(F.count(F.lit(1)).alias("records"), F.min("period").alias("first_period"),
                            F.max("period").alias("last_period"))
@@ -179,16 +182,16 @@ def append_new_rows(rows: DataFrame, path: str, table) -> DataFrame:
 
     Only distinct rows equal to no stored row (all columns, nulls equal) are
     appended; stored rows are never rewritten, and replaying the same input adds
-    nothing.  The stored side of the comparison is read only within the period
-    range of the incoming rows, so month partitions outside it are not scanned.
+    nothing.  The stored side of the comparison is read only in the months that the
+    incoming rows fall in, so one late row costs one more month, not all between.
     Returns the rows appended.
     """
     grain = _grain(table)
     spark = rows.sparkSession
-    span = rows.agg(F.min("period"), F.max("period")).first()
-    if span[0] is None:
+    months = [r[0] for r in rows.select(month_key("period")).distinct().collect()]  # bounded by the calendar
+    if not months:
         return rows.limit(0)
-    existing = read_table(spark, path, grain, start=span[0], end=span[1])
+    existing = read_table(spark, path, grain, months=months)
     fresh = new_rows(rows.select(*grain.columns), existing)
     ckpt = fresh.checkpoint()  # fixes the rows to append before the table changes
     append_rows(ckpt, path, grain)

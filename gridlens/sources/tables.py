@@ -62,12 +62,13 @@ def _as_date(value) -> dt.date:
 
 
 def read_table(spark: SparkSession, path: str, table: str | schemas.Grain,
-               start=None, end=None) -> DataFrame:
+               start=None, end=None, months: list[str | None] | None = None) -> DataFrame:
     """Read a stored table with its declared schema, optionally within inclusive dates.
 
     Date bounds become a filter on ``period`` (pushed into the Parquet scan) and,
     for tables written here, on the month partition, so only the months needed
-    are listed and read.
+    are listed and read.  ``months`` keeps the rows of the listed months (``YYYY-MM``;
+    None for rows without a period).
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     version = current_version(spark, path)
@@ -83,6 +84,9 @@ def read_table(spark: SparkSession, path: str, table: str | schemas.Grain,
         if not paths.exists(spark, path):
             raise FileNotFoundError(f"no table at {path}")
         df = spark.read.schema(grain.schema).parquet(path)
+    if months is not None:
+        month = month_key("period") if version is None else F.col(MONTH_COLUMN)
+        df = df.filter(F.coalesce(month, F.lit("")).isin([m or "" for m in months]))
     df = filter_period(df, start, end)
     return df.select(*grain.columns)
 
@@ -113,25 +117,33 @@ def _laid_out(df: DataFrame, grain: schemas.Grain, distinct: bool = False) -> Da
             .sortWithinPartitions(MONTH_COLUMN, *grain.key))
 
 
-def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct: bool = False) -> str:
+def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct: bool = False,
+                publish: bool = True) -> str:
     """Replace the stored table at ``path`` with the rows of ``df``; returns the new version.
 
     Rows go to a new version folder, laid out by month; the previous version stays
     current until Spark commits the new one; a failed write leaves an uncommitted
     folder that readers ignore.  With ``distinct`` whole-row duplicates are removed
-    first (nulls equal).
+    first (nulls equal).  Without ``publish`` readers keep ignoring the new version
+    until :func:`publish_version` is called on it.
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     spark = df.sparkSession
     numbers = [int(v[1:]) for v in _versions(spark, path)]
     folder = f"{path}/v{(max(numbers) + 1 if numbers else 1):06d}"
     (_laid_out(df, grain, distinct).write.mode("errorifexists")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower())
      .partitionBy(MONTH_COLUMN).parquet(folder))
     if distinct:
         paths.touch(spark, f"{folder}/{_DISTINCT}")
     return folder
 
 
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Make a version written with ``publish=False`` the current one."""
+    paths.touch(spark, f"{version}/{_SUCCESS}")
+
+
 def is_distinct(spark: SparkSession, path: str) -> bool:
     """True when the current version was written without whole-row duplicates."""
     version = current_version(spark, path)

@@ -80,13 +80,15 @@ def test_unit_forecast_beats_the_base_rate(units_df):
 def test_national_forecast_on_held_out_days(spark, sf001):
     nat = jobs.national_table(spark, sf001)
     last = nat.agg(F.max("period")).first()[0]
-    cut = last - dt.timedelta(days=14)
-    fc = models.national_outage_forecast(nat.filter(F.col("period") <= F.lit(cut)), horizon=14).collect()
-    assert [r.horizon for r in fc] == list(range(1, 15))
-    actual = dict(nat.filter(F.col("period") > F.lit(cut)).groupBy("period").agg(F.min("outage")).collect())
-    history_mean = nat.filter(F.col("period") <= F.lit(cut)).agg(F.avg("outage")).first()[0]
-    pairs = [(r.forecast_mw, actual[r.period]) for r in fc if r.period in actual and actual[r.period] is not None]
-    assert pairs and all(math.isfinite(f) and f >= 0 for f, _ in pairs)
-    mae = sum(abs(f - a) for f, a in pairs) / len(pairs)
-    mae_mean = sum(abs(history_mean - a) for _, a in pairs) / len(pairs)
-    assert mae < 1.5 * mae_mean
+    actual = dict(nat.where("outage IS NOT NULL").groupBy("period").agg(F.min("outage")).collect())
+    errors, errors_of_mean = [], []
+    for days in (14, 75, 135, 195, 255):
+        known = nat.filter(F.col("period") <= F.lit(last - dt.timedelta(days=days)))
+        fc = models.national_outage_forecast(known, horizon=14).collect()
+        assert [r.horizon for r in fc] == list(range(1, 15))
+        assert all(math.isfinite(r.forecast_mw) and r.forecast_mw >= 0 for r in fc)
+        history_mean = known.agg(F.avg("outage")).first()[0]
+        scored = [r for r in fc if r.period in actual]
+        errors += [abs(r.forecast_mw - actual[r.period]) for r in scored]
+        errors_of_mean += [abs(history_mean - actual[r.period]) for r in scored]
+    assert sum(errors) < sum(errors_of_mean)

@@ -160,3 +160,13 @@ def test_date_bounds_prune_month_partitions(spark, scratch):
     assert [r.period for r in df.collect()] == [dt.date(2026, 2, 5)]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "ym" in plan
+
+
+def test_months_between_those_asked_for_are_not_read(spark, scratch):
+    rows = [dict(R1, period=p) for p in ["2026-01-05", "2026-02-05", "2026-03-05"]]
+    path = f"{scratch}/plants"
+    tables.write_table(build_rows(records(spark, rows), "facility"), path, "plant_outages")
+    df = tables.read_table(spark, path, "plant_outages", months=["2026-01", "2026-03"])
+    assert {r.period.month for r in df.collect()} == {1, 3}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ym" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]

@@ -1,6 +1,7 @@
 """Batch refresh jobs: reruns add nothing, replay matches a step-by-step replay."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,17 @@ def test_build_all_checks_before_writing(spark, sf0001):
     assert all(tables.current_version(spark, p) is None for p in targets.values())
 
 
+def test_failed_write_publishes_no_table(spark, sf0001, scratch):
+    raw = jobs.raw_all(spark, sf0001)
+    targets = {ds: f"{scratch}/{ds}" for ds in ("facility", "generator", "us")}
+    refresh.build_all_tables(raw, targets)
+    current = {ds: tables.current_version(spark, targets[ds]) for ds in ("facility", "generator")}
+    Path(scratch, "taken").write_text("a file where the last table's folder should go")
+    with pytest.raises(Exception):
+        refresh.build_all_tables(raw, targets | {"us": f"{scratch}/taken/us"})
+    assert {ds: tables.current_version(spark, targets[ds]) for ds in current} == current
+
+
 def test_extracted_records_are_new_and_replay_adds_nothing(spark, sf0001, scratch):
     pages = jobs.landed_pages(spark, sf0001)
     landing = jobs.raw_records(spark, sf0001, "generator")
