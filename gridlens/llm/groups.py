@@ -19,21 +19,24 @@ BLOCK = 512
 UNIT = ["group", "low", "high"]
 
 
+def sized(members: DataFrame) -> DataFrame:
+    """Add `n`, the size of each row's `group`; meant for narrow rows, before texts or vectors join them."""
+    return members.join(members.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
+
+
 def in_units(members: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
-    """Rows of `members` (column `group` and others) once per unit they take part in.
+    """Rows of `members` (`group`, its size `n`, and others) once per unit they take part in.
 
-    Adds `low`, `high` and `block`; the result is dealt by unit and sorted by it.
-    Groups of one member are left out.
+    Adds `low`, `high` and `block`; the result is dealt by unit and sorted by it, and wide
+    rows are shuffled only for that. Groups of one member are left out.
     """
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / block)
-    return (members.join(sizes, "group")
-            .withColumn("_blocks", blocks)
+    return (members.where("n > 1")
+            .withColumn("_blocks", F.ceil(F.col("n") / block))
             .withColumn("block", F.pmod(F.xxhash64(item), "_blocks"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
             .withColumn("low", F.least("block", "_other"))
             .withColumn("high", F.greatest("block", "_other"))
-            .drop("_n", "_blocks", "_other")
+            .drop("n", "_blocks", "_other")
             .repartition(*UNIT).sortWithinPartitions(*UNIT))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import components
-from gridlens.llm.groups import UNIT, in_units, spanning_links, units
+from gridlens.llm.groups import UNIT, in_units, sized, spanning_links, units
 from gridlens.llm.shingles import mix, shingle_set
 from gridlens.llm.storage import light, stored
 
@@ -114,7 +114,7 @@ def _candidate_families(sets: DataFrame, similarity: float) -> DataFrame:
                    F.bit_xor(F.xxhash64("item")).alias("members"))
               .where("n > 1")
               # bands that bring together the same sets count once
-              .groupBy("n", "first", "members").agg(F.min("group").alias("group")).select("group"))
+              .groupBy("n", "first", "members").agg(F.min("group").alias("group")).select("group", "n"))
     members = (bands.join(shared, "group")
                .join(sets.select("item", "signature"), "item"))
 
@@ -147,19 +147,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: str = "0.8
     sets = stored(prints.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min("doc_id").alias("item"), F.first("bands").alias("bands"),
                        F.first("signature").alias("signature")), "shingle-sets")
-    families = _candidate_families(sets, float(share))
+    families = stored(sized(_candidate_families(sets, float(share)).select(
+        F.col("root").alias("group"), F.col("node").alias("doc_id"))), "families")
     shingles = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t, words).tobytes()), "binary")
-    members = (documents.select(F.col("doc_id").alias("node"), "text").join(light(families), "node").dropDuplicates(["node"])
-               .select(F.col("root").alias("group"), F.col("node").alias("item"),
-                       shingles(F.col("text").cast("binary")).alias("shingles")))
+    members = documents.select("doc_id", "text").join(light(families), "doc_id").select(
+        "group", "n", F.col("doc_id").alias("item"), shingles(text).alias("shingles"))
 
     def confirm(frames):
         for unit in units(frames):
+            unit = unit.drop_duplicates(["item", "shingles"])  # repeated rows
             found = linked_sets([np.frombuffer(s, dtype=np.uint64) for s in unit["shingles"]], share)
             yield spanning_links(unit["item"].to_numpy(), found)
 
-    links = in_units(stored(members, "family-sets"), "item").select(*UNIT, "item", "shingles").mapInPandas(
-        confirm, "a long, b long")
+    links = in_units(members, "item").select(*UNIT, "item", "shingles").mapInPandas(confirm, "a long, b long")
     roots = components(links)
     classes = (sets.select("set_key", "item").join(roots, F.col("item") == F.col("node"), "left")
                .select("set_key", F.coalesce("root", "item").alias("root")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import components
-from gridlens.llm.groups import UNIT, in_units, spanning_links, units
+from gridlens.llm.groups import UNIT, in_units, sized, spanning_links, units
 from gridlens.llm.storage import stored
 
 #: Hyperplanes per pass; their signs, most significant first, are the sort code.
@@ -93,9 +93,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
         for near in units(frames, ["run"]):
             yield spanning_links(near["item"].to_numpy(), _cosines(near["embedding"]) >= cosine)
 
-    roots = stored(components(neighbours.select("run", "item", "embedding").mapInPandas(compare, "a long, b long")),
-                   "vector-components")
-    members = distinct.join(roots, F.col("item") == F.col("node")).withColumnRenamed("root", "group")
+    linked_items = components(neighbours.select("run", "item", "embedding").mapInPandas(compare, "a long, b long"))
+    roots = stored(sized(linked_items.withColumnRenamed("root", "group")), "vector-components")
+    members = distinct.join(roots, F.col("item") == F.col("node"))
 
     def count(frames):
         for unit in units(frames):
@@ -110,7 +110,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
               .mapInPandas(count, "item long, others long").groupBy("item").agg(F.sum("others").alias("others")))
     classes = (distinct.join(others, "item", "left").join(roots, F.col("item") == F.col("node"), "left")
                .select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                       F.coalesce("root", "item").alias("root")))
+                       F.coalesce("group", "item").alias("root")))
     component = F.coalesce("root", "vec_id")
     return (vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
             .join(classes, "embedding", "left")
