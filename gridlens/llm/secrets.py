@@ -83,7 +83,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
 def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the secret itself), by start and kind; offsets count code points.
 
-    Assigned literals are added where no known shape overlaps them.
+    Assigned literals are added unless known shapes cover all of them; they may overlap these.
     """
     if not text:
         return []
@@ -95,7 +95,11 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
         spans += [(kind, *m.span(), m.start()) for m in shape.finditer(text)]
     known = sorted((s[1], s[2]) for s in spans)
     for start, end in sorted(set(assigned_literals(text))):
-        if not any(a < end and start < b for a, b in known):
+        open_from = start
+        for a, b in known:
+            if a <= open_from < b:
+                open_from = b
+        if open_from < end:
             spans.append(("literal", start, end, start))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
