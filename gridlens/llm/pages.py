@@ -2,8 +2,9 @@
 
 Markup is stripped to lines, one per block element, and text lengths are summed over a
 window sliding along the lines. Main text begins where the sums surge and ends where they
-dive. Lines of menus, forms, adverts and the like weigh nothing, and where a page marks its
-article, only lines inside it weigh anything.
+dive; a page may have several such stretches. Lines of menus, forms, adverts and the like
+weigh nothing, lines of a marked article weigh more than others, and windows do not reach
+across an article's border. If no sum surges, all text outside links is main text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Lines in the sliding window.
 WINDOW = 3
-#: A window of a page without a marked article belongs to main text from this many characters on.
+#: A window belongs to main text from this many characters on; a line of a marked article weighs so much more.
 SURGE = 80
 
 _MARKUP = re.compile(
@@ -38,31 +40,31 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 @dataclass
 class Line:
-    """A block's text, the length of its text outside links, and whether it may be main text."""
+    """A block's text, the length of its text outside links, its article's number (0 outside), and whether it is side matter."""
 
     text: str
     plain: int
-    marked: bool
+    article: int
     beside: bool
 
 
 def lines(page: str) -> list[Line]:
     """The blocks of a page that hold text, in page order."""
     out, parts = [], []
-    plain = article = links = depth = done = 0
+    plain = article = number = links = depth = done = 0
     beside = ""  # the element that is being passed over, and how many of its name are open
 
     def flush():
         nonlocal parts, plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Line(text, plain, article > 0, bool(beside)))
+            out.append(Line(text, plain, number if article else 0, bool(beside)))
         parts, plain = [], 0
 
     def add(text):
         nonlocal plain
         parts.append(text)
-        plain += 0 if links else len(text)
+        plain += 0 if links else len(text.strip())
 
     for tag in _MARKUP.finditer(page):
         add(page[done : tag.start()])
@@ -78,6 +80,7 @@ def lines(page: str) -> list[Line]:
         if name not in _INLINE or beside == name or not beside:
             flush()
         if name in _MAIN:
+            number += not end and not article
             article = max(0, article + (-1 if end else 1))
             beside, depth, links = "", 0, 0  # an element left open before the article ends here
         elif beside:
@@ -92,26 +95,39 @@ def lines(page: str) -> list[Line]:
     return out
 
 
+def _surging(weights: list[int], least: int) -> list[bool]:
+    """Whether each line lies in a window whose weights add up to `least`."""
+    sums = [sum(weights[k : k + WINDOW]) for k in range(len(weights))]
+    return [max(sums[max(0, k - WINDOW + 1) : k + 1]) >= least for k in range(len(weights))]
+
+
+def _mostly_text(part: list[Line]) -> bool:
+    """Whether text outside links outweighs link text."""
+    return 2 * sum(x.plain for x in part) > sum(len(x.text) for x in part)
+
+
+def _main_lines(part: list[Line], weights: list[int], least: int) -> list[str]:
+    """The lines of all surging stretches and of the gaps between them that are mostly text, without bare links."""
+    runs = [(main, [k for k, _ in run]) for main, run in groupby(enumerate(_surging(weights, least)), key=lambda x: x[1])]
+    kept = [places for n, (main, places) in enumerate(runs)
+            if main or 0 < n < len(runs) - 1 and _mostly_text([part[k] for k in places])]
+    return [part[k].text for places in kept for k in places if weights[k]]
+
+
 def main_text(page: str | None) -> str:
-    """The article's blocks, joined by line ends; empty if the page has none."""
+    """The main text's blocks, joined by line ends; empty if the page has no text outside links and side matter."""
     found = [line for line in lines(page or "") if not line.beside]
-    marked = any(line.marked for line in found)
-    weights = [len(x.text) * x.marked if marked else x.plain for x in found]
-    least = 1 if marked else SURGE
-    sums = [sum(weights[k : k + WINDOW]) for k in range(len(weights))]
-    kept, best, start = [], 0, None
-    for k, total in enumerate([*sums, 0]):
-        if total >= least and start is None:
-            start = k  # surge
-        elif total < least and start is not None:  # dive
-            stretch = [x.text for x, w in zip(found[start : k + WINDOW - 1], weights[start : k + WINDOW - 1]) if w]
-            size = sum(map(len, stretch))
-            if marked:
-                kept += stretch
-            elif size > best:
-                kept, best = stretch, size
-            start = None
-    return "\n".join(kept)
+    if any(x.article for x in found):
+        found = [x for x in found if x.article]
+    parts = [list(part) for _, part in groupby(found, key=lambda x: x.article)]
+    story_outside = any(any(_surging([x.plain for x in part], SURGE)) for part in parts if not part[0].article)
+    weighed = []
+    for part in parts:
+        # beside a story of its own, an article that is mostly links is a teaser
+        marked = part[0].article and (not story_outside or _mostly_text(part))
+        weighed.append((part, [len(x.text) + SURGE if marked else x.plain for x in part]))
+    least = SURGE if any(any(_surging(weights, SURGE)) for _, weights in weighed) else 1
+    return "\n".join(text for part, weights in weighed for text in _main_lines(part, weights, least))
 
 
 def extract(pages: DataFrame) -> DataFrame:
