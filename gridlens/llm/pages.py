@@ -117,8 +117,6 @@ def _main_lines(part: list[Line], weights: list[int], least: int) -> list[str]:
 def main_text(page: str | None) -> str:
     """The main text's blocks, joined by line ends; empty if the page has no text outside links and side matter."""
     found = [line for line in lines(page or "") if not line.beside]
-    if any(x.article for x in found):
-        found = [x for x in found if x.article]
     parts = [list(part) for _, part in groupby(found, key=lambda x: x.article)]
     story_outside = any(any(_surging([x.plain for x in part], SURGE)) for part in parts if not part[0].article)
     weighed = []
