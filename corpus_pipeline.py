@@ -20,12 +20,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents without a language: null texts and texts without a letter.
 
     A missing `lang` is filled in with the predicted one. The model learns from the documents
-    that carry a label.
+    that carry a label; if none does, `lang` stays null.
     """
     model = language.train(docs)
     return (docs.withColumn("_language", language.language(model))
-            .where(F.col("_language.lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(docs.columns))
+            .where("_language.has_letter")
+            .withColumn("lang", F.coalesce("lang", F.nullif("_language.lang_pred", F.lit(language.UNDETERMINED))))
+            .select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ def _cells(text: str):
         yield (grams[grams != spaces] * _FACTORS) >> np.uint32(32 - CELL_BITS)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class LanguageModel:
     """Two tables of cells; each cell is a bit mask of languages, eight to a byte."""
@@ -56,8 +60,8 @@ class LanguageModel:
         return bits.mean(axis=1).prod(axis=0)
 
     def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
-        """The language and its part of the corrected counts; `und` for texts without a letter."""
-        if not self.languages or not text or not any(map(str.isalpha, text)):
+        """The language and its part of the corrected counts; `und` for texts without a letter, or if none was learned."""
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         counts, total = np.zeros(self.masks.shape[2] * 8), 0
         for first, second in _cells(text):
@@ -107,11 +111,15 @@ def train(documents: DataFrame) -> LanguageModel:
 
 
 def language(model: LanguageModel, text: str = "text") -> Column:
-    """A struct of `lang_pred` and `score` (0 to 1) for a text column; `und` and 0 for a text without a letter."""
+    """A struct of `lang_pred`, `score` (0 to 1) and `has_letter` for a text column.
+
+    `und` and 0 stand for a text without a letter, and for every text if no language was learned.
+    """
     chance = model.false_positives if model.languages else np.zeros(0)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, has_letter boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t, chance) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([(*model.predict(t, chance), has_letter(t)) for t in texts],
+                            columns=["lang_pred", "score", "has_letter"])
 
     return predict(text)

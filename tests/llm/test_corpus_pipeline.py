@@ -30,3 +30,10 @@ def test_each_stage_takes_effect(spark, scratch):
 
     mixed = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(mixed) == {1, 7, 8, 9} and sum(r.taken for r in mixed.values()) > 0
+
+
+def test_unlabelled_documents_keep_their_texts(spark, scratch):
+    rows = [(1, prose(1), None), (2, "123 456", None), (3, None, None), (4, prose(2), None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, documents, scratch)
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (4, None)}
