@@ -1,7 +1,9 @@
 """Licences named or quoted in text, recognised sentence by sentence.
 
 Normalised sentences are looked up among known licence sentences; the identifiers found,
-in text order, are matched against rules, each an ordered list of identifiers.
+in text order, are matched against rules, each an ordered list of identifiers. Known
+sentences are split like the texts, so one that holds a colon or "v. 2" is found by its
+parts, one right after the other.
 """
 
 from __future__ import annotations
@@ -79,29 +81,65 @@ RULES = [
 TRIGGERS = ("under", "license", "permission", "redistribution", "endorse", "public")
 
 
+#: Where texts are split: by line, and by sentence across line ends.
+BREAKS = {"by_line": r"[.!?:]*\s*\n\s*|[.!?:]+\s+", "by_sentence": r"[.!?:]+\s+|\n\s*\n"}
+#: The BSD sentence names the holder, whose name may itself end a sentence ("Inc. nor the names").
+_HOLDER = "^(neither the name of .+ )?nor the names of its contributors "
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors "
+
+
 def normalised(sentence: str) -> str:
     """Lower-case words and numbers, with one space between them."""
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def known_sentences() -> dict[str, str]:
-    """Normalised sentence to identifier."""
-    known = {normalised(text): name for name, text in SENTENCES.items()}
+def known_sentences() -> dict[tuple[str, ...], str]:
+    """The normalised parts of each sentence to its identifier."""
+    def parts(text: str) -> tuple[str, ...]:
+        return tuple(filter(None, map(normalised, re.split(BREAKS["by_sentence"], text))))
+
+    known = {parts(text): name for name, text in SENTENCES.items()}
     for name, aliases in NAMES.items():
         for alias in aliases:
             for opening in OPENINGS:
                 for article in ("", "the "):
-                    known[normalised(f"{opening} {article}{alias}")] = f"named-{name}"
+                    known[parts(f"{opening} {article}{alias}")] = f"named-{name}"
+        for suffix in ("", "-only", "-or-later") if "GPL" in name else ("",):
+            known[parts(f"SPDX-License-Identifier: {name}{suffix}")] = f"named-{name}"
+    return known
+
+
+def _part_names(sentences: dict[tuple[str, ...], str]) -> dict[str, str]:
+    """Identifiers of all whole sentences, and of the parts of split ones."""
+    known = {parts[0]: name for parts, name in sentences.items() if len(parts) == 1}
+    for part in sorted({part for parts in sentences if len(parts) > 1 for part in parts}):
+        known.setdefault(part, f"part-{len(known)}")
     return known
 
 
-def _identifiers(text: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences of a text, in order, each between bars."""
-    known = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
+def _identifiers(text: Column, breaks: str, known: dict[str, str]) -> Column:
+    """Identifiers of the known sentences and parts of a text, in order, between bars; others leave only their bars."""
+    found = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    single = [part for part in known if " " not in part]
     plain = F.transform(F.split(F.lower(text), breaks), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    telling = F.filter(plain, lambda s: F.contains(s, F.lit(" ")))
-    return F.concat(F.lit("|"), F.array_join(F.filter(F.transform(telling, lambda s: F.try_element_at(known, s)),
-                                                      lambda i: i.isNotNull()), "|"), F.lit("|"))
+    plain = F.transform(plain, lambda s: F.when(F.endswith(s, F.lit("permission")), F.regexp_replace(s, _HOLDER, _ANY_HOLDER))
+                        .otherwise(s))
+    ids = F.transform(F.filter(plain, lambda s: s != ""), lambda s: F.coalesce(
+        F.when(F.contains(s, F.lit(" ")) | s.isin(single), F.try_element_at(found, s)), F.lit("")))
+    return F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
+
+
+def _whole(ids: Column, sentences: dict[tuple[str, ...], str], known: dict[str, str]) -> Column:
+    """Neighbouring parts as the sentence they make up; single parts and unknown sentences go."""
+    ways: dict[str, list[str]] = {}
+    for parts, name in sentences.items():
+        if len(parts) > 1:
+            ways.setdefault(name, []).append(r"\|".join(known[part] for part in parts))
+    joined = ids
+    for name, each in ways.items():
+        joined = F.regexp_replace(joined, rf"\|(?:{'|'.join(each)})(?=\|)", f"|{name}")
+    joined = F.regexp_replace(joined, r"\|part-\d+(?=\|)", "")
+    return F.regexp_replace(F.when(F.contains(ids, F.lit("|part-")), joined).otherwise(ids), r"\|{2,}", "|")
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -115,10 +153,11 @@ def find_licences(documents: DataFrame) -> DataFrame:
     telling = F.lit(False)
     for trigger in TRIGGERS:
         telling = telling | F.contains(lower, F.lit(trigger))
-    # by line, and by sentence across line ends
+    sentences = known_sentences()
+    known = _part_names(sentences)
     found = documents.select("doc_id", *(
-        F.when(telling, _identifiers(F.col("text"), breaks)).otherwise("||").alias(name)
-        for name, breaks in (("by_line", r"[.!?:]*\s*\n\s*|[.!?:]+\s+"), ("by_sentence", r"[.!?:]+\s+|\n\s*\n"))))
+        F.when(telling, _identifiers(F.col("text"), breaks, known)).otherwise("|").alias(name) for name, breaks in BREAKS.items()))
+    found = found.select("doc_id", *(_whole(F.col(name), sentences, known).alias(name) for name in BREAKS))
 
     def holds(ids: str, sentences: list[str], without: str | None) -> Column:
         order = r"\|(.*\|)?".join(map(re.escape, sentences))
@@ -127,7 +166,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
 
     rules = [F.when(holds("by_line", s, w) | holds("by_sentence", s, w), F.lit(name)) for name, s, w in RULES]
     longest = F.when(F.length("by_sentence") > F.length("by_line"), F.col("by_sentence")).otherwise(F.col("by_line"))
-    any_found = (F.length("by_line") > 2) | (F.length("by_sentence") > 2)
+    any_found = (F.length("by_line") > 1) | (F.length("by_sentence") > 1)
     return (found.withColumn("licences", F.when(any_found, F.sort_array(F.array_distinct(F.array_compact(F.array(*rules)))))
                              .otherwise(F.array().cast("array<string>")))
             .select("doc_id", "licences", F.size("licences").alias("n_licences"),
