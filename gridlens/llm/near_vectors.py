@@ -2,18 +2,21 @@
 
 Each pass hashes every vector with random hyperplanes, orders all vectors by the
 concatenated hashes and compares each with a bounded window of neighbours in that order.
-Pairs that reach the cosine are joined across passes into components.
+Pairs that reach the cosine are joined across passes into components. The number of passes
+grows with the table, so that the share of pairs found does not fall.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import components
-from gridlens.llm.groups import UNIT, in_units, sized, spanning_links, units
+from gridlens.llm.groups import BLOCK, UNIT, in_units, sized, spanning_links, units
 from gridlens.llm.storage import stored
 
 #: Hyperplanes per pass; their signs, most significant first, are the sort code.
@@ -28,24 +31,62 @@ def _cosines(vectors: pd.Series) -> np.ndarray:
     out = np.full((len(vectors), len(vectors)), -1.0)
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = np.stack(vectors.to_numpy()[rows]).astype(np.float64)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # squares of extreme values stay finite
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        matrix = _unit_rows(vectors.to_numpy()[rows])
         out[np.ix_(rows, rows)] = matrix @ matrix.T
     return out
 
 
-def _sort_codes(passes: int, seed: int):
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of one length as rows of norm 1, in double precision."""
+    matrix = np.stack(vectors).astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # squares of extreme values stay finite
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _centres(vectors: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """Per vector length, the number of vectors and the mean of their directions."""
+    def add(frames):
+        sums: dict[int, list] = {}
+        for frame in frames:
+            lengths = frame["embedding"].map(len).to_numpy()
+            for length in np.unique(lengths):
+                rows = _unit_rows(frame["embedding"].to_numpy()[lengths == length])
+                into = sums.setdefault(int(length), [0, np.zeros(length)])
+                into[0] += len(rows)
+                into[1] += rows.sum(axis=0)
+        yield pd.DataFrame([(k, n, total.tolist()) for k, (n, total) in sums.items()], columns=["length", "n", "total"])
+
+    sums = (vectors.select("embedding").mapInPandas(add, "length int, n long, total array<double>")
+            .select("length", "n", F.posexplode("total").alias("place", "x"))
+            .groupBy("length", "place").agg(F.sum("n").alias("n"), F.sum("x").alias("x")).toPandas())
+    return {int(k): (int(rows["n"].iloc[0]), (rows["x"] / rows["n"]).to_numpy())
+            for k, rows in sums.sort_values("place").groupby("length")}
+
+
+def passes_needed(n: int, cosine: float, recall: float, window: int, common: float = 0.0) -> int:
+    """Passes that find a pair at `cosine` among `n` evenly spread vectors with a chance of `recall`.
+
+    `common` is the squared norm of the vectors' mean direction. Hashing leaves that part out,
+    which lowers the cosine of the rest.
+    """
+    left = min(1.0, max(0.0, (cosine - common) / max(1 - common, 1e-9)))
+    same_sign = 1 - math.acos(left) / math.pi
+    near = same_sign ** max(0.0, math.log2(max(n, 1) / (2 * window)))  # equal signs that bring two vectors into reach
+    return 1 if near >= recall else math.ceil(math.log(1 - recall) / math.log(1 - near))
+
+
+def _sort_codes(passes: int, seed: int, centres: dict[int, np.ndarray]):
     @F.pandas_udf("array<long>")
     def codes(vectors: pd.Series) -> pd.Series:
         out = np.empty((len(vectors), passes), dtype=np.int64)
         lengths = vectors.map(len).to_numpy()
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng([seed, int(length)]).standard_normal((length, passes * PLANES))
-            matrix = np.stack(vectors.to_numpy()[rows]).astype(np.float64)
-            above = ((matrix / np.abs(matrix).max(axis=1, keepdims=True)) @ planes > 0).reshape(-1, passes, PLANES)
-            out[rows] = above @ (np.int64(1) << np.arange(PLANES - 1, -1, -1, dtype=np.int64))
+            matrix = _unit_rows(vectors.to_numpy()[rows]) - centres[int(length)]
+            random = np.random.default_rng([seed, int(length)])
+            for turn in range(passes):
+                above = matrix @ random.standard_normal((length, PLANES)) > 0
+                out[rows, turn] = above @ (np.int64(1) << np.arange(PLANES - 1, -1, -1, dtype=np.int64))
         return pd.Series(list(out))
 
     return codes
@@ -63,7 +104,7 @@ def _ranked(codes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int = 12, window: int = 256,
-                           seed: int = 7) -> DataFrame:
+                           seed: int = 7, recall: float = 0.99) -> DataFrame:
     """Links and component of every row of `vectors` (columns `vec_id`, `embedding`).
 
     Returns `vec_id`, `n_links` (other rows whose vector reaches `cosine`), `component_id`
@@ -71,8 +112,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
     own). Vectors that are null, empty, zero, or hold a null, NaN or infinite component link
     with nothing. Repeated vectors are compared once and count as linked with each other.
 
-    Each pass compares a vector with at least the next `window` ones in its order; more
-    passes find more of the pairs just above `cosine` in a larger table. Links inside a
+    Each pass compares a vector with at least the next `window` ones in its order. There are
+    at least `passes`, and as many as find a pair just at `cosine` with a chance of `recall`
+    among evenly spread vectors; where comparing all pairs takes no more, that is done. Links inside a
     component are then counted between all its members, so a dense component has no limit
     on links.
     """
@@ -81,19 +123,29 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
     distinct = stored(vectors.where(usable).groupBy("embedding")
                       .agg(F.min("vec_id").alias("item"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
 
-    codes = distinct.select("item", F.posexplode(_sort_codes(passes, seed)("embedding")).alias("turn", "code"))
+    found = _centres(distinct)
+    n = sum(count for count, _ in found.values())
+    needed = max((passes_needed(n, cosine, recall, window, float(mean @ mean)) for _, mean in found.values()), default=1)
+    all_pairs = needed > passes and needed * (1 + window / RUN) >= n / BLOCK
+    centres = {length: mean for length, (_, mean) in found.items()}
+    codes = distinct.select("item", F.posexplode(_sort_codes(max(passes, needed), seed, centres)("embedding")).alias("turn", "code"))
     run = F.floor(F.col("rank") / RUN)
     # the first `window` of a run are also compared with the run before it
     runs = F.when((F.col("rank") % RUN < window) & (run > 0), F.array(run, run - 1)).otherwise(F.array(run))
-    neighbours = (_ranked(codes).select("item", F.explode(runs).alias("run"))
-                  .join(distinct.select("item", "embedding"), "item")
-                  .repartition("run").sortWithinPartitions("run"))
+    if all_pairs:
+        keys = UNIT
+        neighbours = in_units(distinct.select(F.lit(0).alias("group"), F.lit(n).alias("n"), "item", "embedding"), "item")
+    else:
+        keys = ["run"]
+        neighbours = (_ranked(codes).select("item", F.explode(runs).alias("run"))
+                      .join(distinct.select("item", "embedding"), "item")
+                      .repartition("run").sortWithinPartitions("run"))
 
     def compare(frames):
-        for near in units(frames, ["run"]):
+        for near in units(frames, keys):
             yield spanning_links(near["item"].to_numpy(), _cosines(near["embedding"]) >= cosine)
 
-    linked_items = components(neighbours.select("run", "item", "embedding").mapInPandas(compare, "a long, b long"))
+    linked_items = components(neighbours.select(*keys, "item", "embedding").mapInPandas(compare, "a long, b long"))
     roots = stored(sized(linked_items.withColumnRenamed("root", "group")), "vector-components")
     members = distinct.join(roots, F.col("item") == F.col("node"))
 
