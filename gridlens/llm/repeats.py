@@ -12,6 +12,8 @@ occurs once are unique and never leave their document.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ GRAM = 64
 PIECE = 1 << 19
 #: A bucket of more strings is cut by the place of the anchor in the string and refined before it is dealt out.
 BUCKET = 8000
+#: Strings around a gram that occurs more often travel as identifiers, without their bytes.
+FREQUENT = 10 * BUCKET
 
 _POSITION = np.uint64((1 << 20) - 1)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -81,7 +85,7 @@ def anchored(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, dtype=np.int64),) * 4
 
 
-def _stretches(row, length: int) -> list[tuple]:
+def _stretches(row, length: int, frequent: int = FREQUENT) -> list[tuple]:
     """Bytes around each anchor that hold all its strings: bucket, text, first start, number of starts, bytes.
 
     An anchor's bucket is its gram. Where that occurs very often, strings are cut into classes
@@ -91,6 +95,8 @@ def _stretches(row, length: int) -> list[tuple]:
     places = length - GRAM + 1
     out = []
     for gram, first, starts, anchor, members in zip(row.gram, row.first, row.starts, row.anchor, row.members):
+        if members > frequent:
+            continue  # see `_named_strings`
         if members <= BUCKET:
             out.append((gram, row.text_key, first, starts, row.text[first : first + starts - 1 + length]))
             continue
@@ -130,13 +136,64 @@ def _repeated_starts(frame: pd.DataFrame, length: int) -> pd.DataFrame:
                          "end": start + (at[ends] - at[new]) + length})
 
 
+def _runs(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Rows of single starts (`text_key`, `first`) as runs of consecutive ones."""
+    rows = rows.sort_values(["text_key", "first"])
+    key, first = rows["text_key"].to_numpy(), rows["first"].to_numpy().astype(np.int64)
+    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (np.diff(first) != 1))[: len(rows)])
+    return pd.DataFrame({"text_key": key[new], "start": first[new], "end": first[np.append(new, len(rows))[1:] - 1] + length})
+
+
+def _named_strings(rows, length: int, frequent: int) -> pd.DataFrame:
+    """Strings around frequent grams by identifier: `bucket`, `text_key`, `first`, `starts`.
+
+    Strings that repeat among these rows are settled here: their runs have a negative number of
+    starts and any bucket, and one row without a text tells the other tasks of the string.
+    """
+    found = []
+    for row in rows:
+        for first, starts, members in zip(row.first, row.starts, row.members):
+            if members > frequent:
+                data = np.frombuffer(row.text[first : first + starts - 1 + length], dtype=np.uint8)
+                found.append(pd.DataFrame({"bucket": _refined(_gram_ids(data), length).view(np.int64), "text_key": row.text_key,
+                                           "first": np.arange(first, first + starts)}))
+    if not found:
+        return pd.DataFrame(columns=["bucket", "text_key", "first", "starts"])
+    every = pd.concat(found, ignore_index=True)
+    again = every["bucket"].duplicated(keep=False)
+    runs = _runs(every[again], length)
+    settled = pd.DataFrame({"bucket": pd.util.hash_array(runs["text_key"].to_numpy()).view(np.int64), "text_key": runs["text_key"],
+                            "first": runs["start"], "starts": runs["start"] + length - 1 - runs["end"]})
+    told = every.loc[again, ["bucket"]].drop_duplicates().assign(text_key=None, first=0, starts=1)
+    return pd.concat([x for x in (every[~again].assign(starts=1), told, settled) if len(x)], ignore_index=True)
+
+
+def _repeated_names(frames, length: int):
+    """Runs of starts among named strings sorted by bucket; holds one row from frame to frame."""
+    held, before = None, None  # the last row, whose successor is unknown, and the bucket before it
+    for frame in frames:
+        settled = frame[frame["starts"] < 0]
+        yield pd.DataFrame({"text_key": settled["text_key"], "start": settled["first"],
+                            "end": settled["first"] - settled["starts"] + length - 1})
+        frame = frame[frame["starts"] > 0]
+        if not len(frame):
+            continue
+        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        bucket = frame["bucket"].to_numpy()
+        same = np.append(before is not None and before == bucket[0], bucket[1:] == bucket[:-1])
+        repeated = same | np.append(same[1:], False)
+        done = frame[repeated & frame["text_key"].notna().to_numpy()]
+        held, before = frame.iloc[-1:], bucket[-2] if len(bucket) > 1 else before
+        yield _runs(done, length)  # the held row may be given twice, which changes nothing
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     """`doc_id`, the text's bytes and `text_key`, equal for equal texts."""
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
             .withColumn("text_key", F.coalesce(F.unhex(F.md5("text")), F.lit(b""))))
 
 
-def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = 400, frequent: int = FREQUENT) -> DataFrame:
     """What repeats in each distinct text: `text_key`, `copies` and `starts`, `ends` of repeated stretches."""
     keyed = _keyed(documents)
 
@@ -162,11 +219,25 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         for frame in frames:
             for lo in range(0, len(frame), 200):  # stretches hold some times the text
                 rows = frame.iloc[lo : lo + 200].itertuples(index=False)
-                yield pd.DataFrame([x for row in rows for x in _stretches(row, length)], columns=columns)
+                yield pd.DataFrame([x for row in rows for x in _stretches(row, length, frequent)], columns=columns)
+                named = _named_strings(frame.iloc[lo : lo + 200].itertuples(index=False), length, frequent)
+                if len(named):
+                    yield named.assign(bytes=None)[columns]
 
     def repeats(frames):
-        for frame in whole_groups(frames, "bucket"):
+        named = []
+
+        def with_bytes():
+            for frame in frames:  # rows with bytes come first
+                n = int(frame["bytes"].notna().sum())
+                yield frame.iloc[:n]
+                if n < len(frame):
+                    named.append(frame.iloc[n:])
+                    return
+
+        for frame in whole_groups(with_bytes(), "bucket"):
             yield _repeated_starts(frame, length)
+        yield from _repeated_names(chain(named, frames), length)
 
     # `<=` lets only the first copy through and, unlike `=`, leaves the texts dealt by text_key alone;
     # the last join of `remove_repeats` reads the same shuffle
@@ -174,7 +245,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     first_copies = keyed.join(wanted, (keyed["text_key"] == wanted["text_key"]) & first_copy)
     found = (first_copies.select(keyed["text_key"], "text", "gram", "first", "starts", "anchor", "members")
              .mapInPandas(stretches, "bucket long, text_key binary, first int, starts int, bytes binary")
-             .repartition("bucket").sortWithinPartitions("bucket")
+             .repartition("bucket").sortWithinPartitions(F.col("bytes").isNull(), "bucket")
              .mapInPandas(repeats, "text_key binary, start long, end long")
              .groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return texts.select("text_key", "copies").join(found, "text_key", "left")
@@ -192,7 +263,7 @@ def without_spans(text: bytes, starts, ends) -> tuple[int, int, bytes]:
     return int(gone.sum()), runs, np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, frequent: int = FREQUENT) -> DataFrame:
     """Every document (`doc_id`, `text`) without the bytes of strings that also start elsewhere.
 
     A byte goes if any string of `length` bytes over it, of the UTF-8 text, also starts at
@@ -210,7 +281,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             rows.append((len(t), 1, b"") if whole else without_spans(t, s, e))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    return (_keyed(documents).join(repeated_spans(documents, length), "text_key", "left")
+    return (_keyed(documents).join(repeated_spans(documents, length, frequent), "text_key", "left")
             .select("doc_id", F.length("text").cast("long").alias("n_bytes"),
                     cut("text", F.coalesce("copies", F.lit(1)), "starts", "ends").alias("c"))
             .select("doc_id", "n_bytes", "c.*"))
