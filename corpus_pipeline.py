@@ -30,9 +30,20 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates."""
+    """Keep one document, that of the smallest id, of each group of near-duplicates.
+
+    Of rows that repeat a `doc_id` one is kept, the least by its columns; rows without an id all stay.
+    """
     copies = stored(near_duplicates(docs, words=5, similarity="0.8").where("not kept").select("doc_id"), "copies")
-    return docs.join(light(copies), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(light(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeated = light(repeated)
+    once = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

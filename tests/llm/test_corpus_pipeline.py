@@ -37,3 +37,10 @@ def test_unlabelled_documents_keep_their_texts(spark, scratch):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_identified_languages(spark, documents, scratch)
     assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (4, None)}
+
+
+def test_repeated_rows_leave_the_near_duplicate_stage_once(spark, scratch):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (3, prose(2)), (None, prose(3)), (4, None), (4, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, scratch)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4]
