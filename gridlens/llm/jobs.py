@@ -6,16 +6,21 @@ Each function takes a session and the folder holding `documents`, `embeddings`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import language, mixing, quality, secrets
+from gridlens.llm.alignment import align
 from gridlens.llm.decontaminate import contamination
+from gridlens.llm.fingerprints import fingerprint_report
 from gridlens.llm.licences import find_licences
 from gridlens.llm.near_text import near_duplicates
 from gridlens.llm.near_vectors import near_duplicate_vectors
 from gridlens.llm.pages import extract
 from gridlens.llm.repeats import remove_repeats
+from gridlens.llm.resampling import resample
 from gridlens.llm.storage import stored
 
 
@@ -86,3 +91,22 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract(table(spark, data_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Alignment of the tokens that a byte-level and a sentencepiece tokenizer make of every document.
+
+    `tokenizers` is the folder of their files on every executor (default: `TOKENIZER_DIR`).
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 or more words, drawn by how much their words are like the benchmark's."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=10, least_words=20)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it finds an edited copy and the next document."""
+    return fingerprint_report(table(spark, data_dir, "documents"))
