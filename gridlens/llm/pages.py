@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,73 +27,124 @@ SURGE = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+    # a quote opens a value only after an equals sign; a stray one is part of an attribute's name
+    r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|=|[^>=]+)*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _MAIN = {"article", "main"}
 _BESIDE = {"nav", "footer", "aside", "form", "select", "button", "menu", "dialog"}
+_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_COMMENTS = re.compile(r"(?<![a-z])(?:comments?|replies|respond)(?![a-z])", re.IGNORECASE)
 _BESIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|"
+    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|"
     r"breadcrumbs?|sidebar|cookies?|consent|notice|notification|alert|popup|modal|comments?|replies|respond|footer|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|complementary|contentinfo|search)(?![a-z])", re.IGNORECASE)
+#: A class such as `has-sidebar` says what is beside an element, not what it is.
+_LAYOUT = re.compile(r"(?:has|no|with|without|hide|show)[-_]", re.IGNORECASE)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Blocks that stand side by side in the element that holds a text.
+_LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "ul", "ol", "dl", "dt", "dd"}
 
 
 @dataclass
 class Line:
-    """A block's text, the length of its text outside links, its article's number (0 outside), and whether it is side matter."""
+    """A block's text, the length of its text outside links, its article's number (0 outside), whether it is side
+    matter, and the number of the element that holds it."""
 
     text: str
     plain: int
     article: int
     beside: bool
+    holder: int
+
+
+def _extents(tags: list[re.Match]) -> tuple[list[int], list[bool], list[int]]:
+    """For the tag that opens an element: the tag that ends it, whether that is its own, and the element that holds
+    its text; an element without an end tag ends with the one around it."""
+    end, own, holder = [len(tags)] * len(tags), [False] * len(tags), [-1] * len(tags)
+    stack: list[int] = []
+    named: dict[str, list[int]] = defaultdict(list)
+    for k, tag in enumerate(tags):
+        name = (tag["name"] or "").lower()
+        around = holder[stack[-1]] if stack else -1
+        holder[k] = around
+        if not name or name in _VOID:
+            continue
+        if not tag["end"]:
+            holder[k] = around if name in _LEAVES or name in _INLINE else k
+            stack.append(k)
+            named[name].append(k)
+        elif named[name]:
+            first = named[name][-1]
+            own[first] = True
+            while stack and stack[-1] >= first:
+                closed = stack.pop()
+                named[tags[closed]["name"].lower()].pop()
+                end[closed] = k
+            holder[k] = holder[stack[-1]] if stack else -1
+    return end, own, holder
+
+
+def _side_matter(name: str, attributes: str, in_article: bool, share: float) -> bool:
+    """Whether an element that holds `share` of the page's text is side matter.
+
+    One that holds most of it is the page itself, whatever its name, unless it is a list of comments.
+    """
+    if name in ("html", "body") or name in _VOID:
+        return False
+    names = [n for found in _NAMED.findall(attributes) for n in "".join(found).split() if not _LAYOUT.match(n)]
+    if name in ("nav", "aside", "footer") or any(map(_COMMENTS.search, names)):
+        return True
+    return share <= 0.5 and (name in _BESIDE or name == "header" and not in_article or any(map(_BESIDE_NAMES.search, names)))
 
 
 def lines(page: str) -> list[Line]:
     """The blocks of a page that hold text, in page order."""
-    out, parts = [], []
-    plain = article = number = links = depth = done = 0
-    beside = ""  # the element that is being passed over, and how many of its name are open
+    tags = list(_MARKUP.finditer(page))
+    end, own, holder = _extents(tags)
+    bounds = [0, *(tag.end() for tag in tags)]
+    texts = [page[lo : tag.start()] for lo, tag in zip(bounds, tags)] + [page[bounds[-1] :]]
+    before = [0, *accumulate(len(t.strip()) for t in texts)]
+    mains = [k for k, tag in enumerate(tags) if (tag["name"] or "").lower() in _MAIN and not tag["end"]]
+    out: list[Line] = []
+    parts: list[str] = []
+    plain = number = holds = 0
+    beside_to = article_to = link_to = -1  # the tags that end what this place is in
 
     def flush():
         nonlocal parts, plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Line(text, plain, number if article else 0, bool(beside)))
+            out.append(Line(text, plain, number if article else 0, beside, holds))
         parts, plain = [], 0
 
-    def add(text):
-        nonlocal plain
+    for k, text in enumerate(texts):
+        article, beside = k <= article_to, k <= beside_to
         parts.append(text)
-        plain += 0 if links else len(text.strip())
-
-    for tag in _MARKUP.finditer(page):
-        add(page[done : tag.start()])
-        done = tag.end()
-        name, end = (tag["name"] or "").lower(), bool(tag["end"])
-        if name in _INLINE and not (beside or _BESIDE_NAMES.search(tag["attributes"])):
-            links = max(0, links + (-1 if end else 1)) if name == "a" else links
-            if name == "br":
-                add(" ")
-            continue
-        if not name:
+        plain += 0 if k <= link_to else len(text.strip())
+        if k == len(tags):
+            flush()
+            break
+        name, opens = (tags[k]["name"] or "").lower(), not tags[k]["end"]
+        if name == "br":
+            parts.append(" ")
+        if not name or name == "br":
             continue
-        if name not in _INLINE or beside == name or not beside:
+        attributes = tags[k]["attributes"] if opens else ""
+        side = opens and not beside and (name not in _INLINE or bool(attributes.strip())) and _side_matter(
+            name, attributes, article, (before[end[k] + 1] - before[k + 1]) / max(before[-1], 1))
+        if name not in _INLINE or side or k == beside_to:
             flush()
-        if name in _MAIN:
-            number += not end and not article
-            article = max(0, article + (-1 if end else 1))
-            beside, depth, links = "", 0, 0  # an element left open before the article ends here
-        elif beside:
-            if name == beside:
-                depth += -1 if end else 1
-                beside = beside if depth else ""
-        elif not end and name not in _VOID and (name in _BESIDE or name == "header" and not article
-                                                or _BESIDE_NAMES.search(tag["attributes"])) and name not in ("html", "body"):
-            beside, depth = name, 1
-    add(page[done:])
-    flush()
+            holds = holder[k]
+        if side:
+            # an element left open doesn't reach into the next article
+            following = bisect_right(mains, k)
+            beside_to = end[k] if own[k] or following == len(mains) else min(end[k], mains[following])
+        if opens and name in _MAIN and not article:
+            number, article_to = number + 1, end[k]
+        if opens and name == "a" and own[k]:
+            link_to = end[k]
     return out
 
 
@@ -107,11 +160,17 @@ def _mostly_text(part: list[Line]) -> bool:
 
 
 def _main_lines(part: list[Line], weights: list[int], least: int) -> list[str]:
-    """The lines of all surging stretches and of the gaps between them that are mostly text, without bare links."""
+    """The lines of all surging stretches, of the gaps between them that are mostly text, and of the edges that stand
+    in the same element as a surging line; without bare links."""
     runs = [(main, [k for k, _ in run]) for main, run in groupby(enumerate(_surging(weights, least)), key=lambda x: x[1])]
-    kept = [places for n, (main, places) in enumerate(runs)
-            if main or 0 < n < len(runs) - 1 and _mostly_text([part[k] for k in places])]
-    return [part[k].text for places in kept for k in places if weights[k]]
+    holders = {part[k].holder for main, places in runs if main for k in places if weights[k]}
+    kept = []
+    for n, (main, places) in enumerate(runs):
+        if not main and n in (0, len(runs) - 1):
+            places = [k for k in places if holders and part[k].holder in holders]
+        if main or places and _mostly_text([part[k] for k in places]):
+            kept += places
+    return [part[k].text for k in kept if weights[k]]
 
 
 def main_text(page: str | None) -> str:
