@@ -8,6 +8,7 @@ for its filters' false-positive rate, is the text's.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,9 +33,9 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B], dtype=np.uint32)[:, None]
 _LETTERS = bytes(b | 0x20 if chr(b).isalpha() and b < 128 else b if b >= 128 else 0x20 for b in range(256))
 
 
-def _cells(text: str):
-    """Cells of all n-grams of a text in both tables, piece by piece."""
-    data = np.frombuffer(b" " + text.encode("utf-8", "replace").translate(_LETTERS) + b"   ", dtype=np.uint8)
+def _cells(text: bytes):
+    """Cells of all n-grams of a UTF-8 text in both tables, piece by piece."""
+    data = np.frombuffer(b" " + text.translate(_LETTERS) + b"   ", dtype=np.uint8)
     for lo in range(0, len(data) - GRAM + 1, PIECE):
         part = data[lo : lo + PIECE + GRAM - 1].astype(np.uint32)
         grams = part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
@@ -42,8 +43,22 @@ def _cells(text: str):
         yield (grams[grams != spaces] * _FACTORS) >> np.uint32(32 - CELL_BITS)
 
 
-def has_letter(text: str | None) -> bool:
-    return any(map(str.isalpha, text or ""))
+def _together(texts: Iterable[bytes]) -> Iterator[bytes]:
+    """The texts joined by spaces into ones of about a piece each, so that many short texts cost few steps."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text)
+        if size >= PIECE:
+            yield b" ".join(waiting)
+            waiting, size = [], 0
+    yield b" ".join(waiting)
+
+
+def has_letter(text: bytes | None) -> bool:
+    """Whether a UTF-8 text has a letter; looks no further than the first."""
+    text = text or b""
+    return any(any(map(str.isalpha, text[lo : lo + PIECE].decode("utf-8", "ignore"))) for lo in range(0, len(text), PIECE))
 
 
 @dataclass
@@ -59,7 +74,7 @@ class LanguageModel:
         bits = np.unpackbits(self.masks, axis=2, bitorder="little", count=len(self.languages))
         return bits.mean(axis=1).prod(axis=0)
 
-    def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
+    def predict(self, text: bytes | None, chance: np.ndarray) -> tuple[str, float]:
         """The language and its part of the corrected counts; `und` for texts without a letter, or if none was learned."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
@@ -86,7 +101,7 @@ def train(documents: DataFrame) -> LanguageModel:
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
                 into = totals.setdefault(lang, np.zeros((2, 1 << CELL_BITS), dtype=np.int64))
-                for cells in _cells(" ".join(texts)):
+                for cells in (c for joined in _together(texts) for c in _cells(joined)):
                     for table, used in zip(into, cells):
                         table += np.bincount(used, minlength=1 << CELL_BITS)
         for lang, counts in totals.items():
@@ -98,7 +113,7 @@ def train(documents: DataFrame) -> LanguageModel:
         return rows.iloc[:1].assign(counts=[total.tobytes()])
 
     schema = "lang string, part int, counts binary"
-    sums = (documents.select("text", "lang").dropna().mapInPandas(count, schema)
+    sums = (documents.select(F.col("text").cast("binary").alias("text"), "lang").dropna().mapInPandas(count, schema)
             .groupBy("lang", "part").applyInPandas(add, schema).toPandas().sort_values(["lang", "part"]))
     languages = sorted(sums["lang"].unique())
     if not languages:
@@ -122,4 +137,4 @@ def language(model: LanguageModel, text: str = "text") -> Column:
         return pd.DataFrame([(*model.predict(t, chance), has_letter(t)) for t in texts],
                             columns=["lang_pred", "score", "has_letter"])
 
-    return predict(text)
+    return predict(F.col(text).cast("binary"))
