@@ -20,7 +20,7 @@ from gridlens.operators import browse, validate
 from gridlens.operators.build import build_rows
 from gridlens.operators.dedup import new_rows
 from gridlens.operators.names import plant_names as _plant_names
-from gridlens.plans import approx, models, national, plants, quality, refresh, shares, units
+from gridlens.plans import approx, audit, corrections, models, national, plants, quality, refresh, shares, units
 from gridlens.sources import pages as _pages
 from gridlens.sources import paths, tables
 from gridlens.streaming import monitors
@@ -407,14 +407,23 @@ def refresh_with_lookback(spark, data_dir):
     targets = {t: paths.scratch_path(spark, t) for t in names}
     seeds = {t: _path(data_dir, t) for t in names}
     refresh.refresh_all(spark, landed_pages(spark, data_dir), targets, seeds, lookback_days=1)
-    columns = ["table_name", "facility", "facilityName", "generator", "period", "capacity", "outage", "percentOutage"]
-    added = []
-    for t in names:
-        rows = new_rows(tables.read_table(spark, targets[t], t), tables.read_table(spark, seeds[t], t))
-        kinds = {f.name: f.dataType for f in schemas.UNIT_SCHEMA} | {"facilityName": "string", "table_name": "string"}
-        rows = rows.withColumn("table_name", F.lit(t))
-        added.append(rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c) for c in columns)))
-    return added[0].unionByName(added[1]).unionByName(added[2])
+    return tables.stacked({t: new_rows(tables.read_table(spark, targets[t], t), tables.read_table(spark, seeds[t], t))
+                           for t in names})
+
+
+def audit_stored_history(spark, data_dir):
+    return audit.audit_stored_history(spark, landed_pages(spark, data_dir), tables.stored_paths(data_dir))
+
+
+def merge_corrections(spark, data_dir):
+    """Copies of the stored tables in which the record landed last for a key has replaced its rows."""
+    grains = [schemas.grain(d) for d in corrections.MERGE_ORDER]
+    targets = {g.dataset: paths.scratch_path(spark, g.table) for g in grains}
+    return corrections.merge_corrections(raw_all(spark, data_dir), targets, {g.dataset: _path(data_dir, g.table) for g in grains})
+
+
+def unit_revision_history(spark, data_dir):
+    return corrections.revision_history(raw_records(spark, data_dir, "generator"), landed_pages(spark, data_dir))
 
 
 def batch_replay_refresh(spark, data_dir):

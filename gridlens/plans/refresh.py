@@ -22,7 +22,7 @@ from gridlens.operators.dedup import new_rows
 from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL, WHOLE_SQL,
                                          validate_records)
 from gridlens.sources import paths
-from gridlens.sources.pages import paged_extract, paged_records_sql
+from gridlens.sources.pages import complete_pages, page_records, paged_extract, paged_records_sql
 from gridlens.sources.tables import (append_rows, current_version, is_distinct, last_period, publish_version,
                                      read_table, write_table)
 
@@ -98,18 +98,41 @@ def _current(spark: SparkSession, path: str, seed: str | None, grain: schemas.Gr
     return spark.createDataFrame([], grain.schema)
 
 
+def after_mark(records: DataFrame, mark, lookback_days: int = 0) -> DataFrame:
+    """Records whose period is after the mark; with no mark, all.
+
+    ``lookback_days`` re-reads that many days at and before the mark.  Records whose
+    period is no date have no place after a mark and are left out.
+    """
+    if mark is None:
+        return records
+    return records.filter(try_iso_date("period") > F.lit(mark - dt.timedelta(days=lookback_days)))
+
+
 def newer_records(pages: DataFrame, dataset, mark, lookback_days: int = 0) -> DataFrame:
-    """Records of complete fetch runs of one dataset whose period is after the mark.
+    """Records of complete fetch runs of one dataset whose period is after the mark (see :func:`after_mark`)."""
+    return after_mark(paged_extract(pages, _grain(dataset).dataset), mark, lookback_days)
+
+
+TAKEN_SCHEMA = "run_id long, lookback_days int"
+
+
+def _taken_log(path: str) -> str:
+    return f"{path}/taken_runs"
 
-    ``lookback_days`` re-reads that many days at and before the mark (0: strictly
-    after it).  With no mark every record is taken.
+
+def untaken_pages(spark: SparkSession, pages: DataFrame, dataset, path: str, lookback_days: int = 0) -> DataFrame:
+    """Pages of one dataset without those of fetch runs that earlier refreshes of the table took whole.
+
+    A taken run holds nothing after the table's mark, so leaving it out changes no result;
+    a refresh that looks further back than the one that took a run reads it again.
     """
-    grain = _grain(dataset)
-    recs = paged_extract(pages, grain.dataset)
-    if mark is not None:
-        since = mark - dt.timedelta(days=lookback_days)
-        recs = recs.filter(try_iso_date("period") > F.lit(since))
-    return recs
+    mine = pages.filter(F.col("dataset") == _grain(dataset).dataset)
+    if not paths.exists(spark, _taken_log(path)):
+        return mine
+    taken = (spark.read.schema(TAKEN_SCHEMA).parquet(_taken_log(path))
+             .filter(F.col("lookback_days") >= lookback_days).select("run_id").distinct())
+    return mine.join(taken, "run_id", "left_anti").select(pages.columns)
 
 
 def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
@@ -124,21 +147,32 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
     When the current version is already distinct, that union is the stored table
     plus the new rows it lacks, so only those are appended (reading just the
     months they touch); otherwise the union is written once as a new, distinct
-    version.  Typing fails on an unparseable period, and a failed write never
-    becomes visible, so the table stays as it was.
+    version.  An unparseable period fails a first, full load before anything is visible.
+
+    The runs taken are logged beside the table once its rows are written, and later
+    refreshes parse none of their bodies.  Runs that are still open stay out of the log,
+    so their late pages count when they come.
     """
     grain = _grain(dataset)
+    fresh = untaken_pages(spark, pages, grain, path, lookback_days)
+    chosen = complete_pages(fresh).checkpoint()  # one narrow row per page
+    records = page_records(fresh, chosen)
     if is_distinct(spark, path):
         before_n = read_table(spark, path, grain).count()
         mark_before = last_period(spark, path, grain)
-        recs = newer_records(pages, grain, mark_before, lookback_days)
-        append_new_rows(type_records(recs, grain), path, grain)
+        typed = type_records(after_mark(records, mark_before, lookback_days), grain).persist()
+        try:
+            append_new_rows(typed, path, grain)
+        finally:
+            typed.unpersist()
     else:
         stored = _current(spark, path, seed, grain)
         before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
         before_n, mark_before = int(before["n"]), before["m"]
-        recs = newer_records(pages, grain, mark_before, lookback_days)
-        write_table(stored.unionByName(type_records(recs, grain)), path, grain, distinct=True)
+        typed = type_records(after_mark(records, mark_before, lookback_days), grain)
+        write_table(stored.unionByName(typed), path, grain, distinct=True)
+    (chosen.select("run_id", F.lit(lookback_days).alias("lookback_days")).distinct().coalesce(1)
+     .write.mode("append").parquet(_taken_log(path)))
     after = read_table(spark, path, grain)
     r = after.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": r["m"],

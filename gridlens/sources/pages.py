@@ -51,10 +51,13 @@ def spread(pages: DataFrame) -> DataFrame:
 _NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def _parsed(schema: T.StructType):
-    """The body as ``schema``, numbers as written; null unless it is exactly one value."""
-    quoted = F.regexp_replace("body", _NUMBER_TOKEN, '$1"$2"')
-    whole = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema))
+def _parsed(schema: T.StructType, as_written: bool = True):
+    """The body as ``schema``; null unless it is exactly one value.
+
+    Keeping numbers as written costs a pass over the body, which metadata can do without.
+    """
+    body = F.regexp_replace("body", _NUMBER_TOKEN, '$1"$2"') if as_written else F.col("body")
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
     return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
@@ -80,7 +83,7 @@ def unnest_response(pages: DataFrame) -> DataFrame:
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Pages answered with status 200 whose body has ``response.data``, with their
     announced total and record count (bodies are not carried along)."""
-    meta = _parsed(META_SCHEMA)
+    meta = _parsed(META_SCHEMA, as_written=False)
     return (pages.filter(F.col("http_status") == 200)
             .select("page_id", "dataset", "run_id", "request_offset", "request_length", "attempt",
                     "fetched_at", meta.alias("m"))
@@ -155,18 +158,22 @@ def incomplete_runs(pages: DataFrame) -> DataFrame:
     return run_status(pages).filter(~F.col("complete"))
 
 
-def paged_extract(pages: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Records of complete fetch runs, each page read once; incomplete runs give nothing.
+def complete_pages(pages: DataFrame) -> DataFrame:
+    """The kept pages of complete fetch runs: ``page_id, run_id``, decided on page metadata alone."""
+    return _completeness(kept_pages(pages)).filter("complete").select("page_id", "run_id")
 
-    Completeness is decided on page metadata alone (one small row per page); the
-    bodies of the chosen pages are then parsed and flattened once.
-    """
+
+def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Records of the chosen pages (``page_id``); only their bodies are parsed and flattened."""
+    bodies = spread(pages).join(chosen.select("page_id"), "page_id", "left_semi")
+    return _records(bodies, ["run_id", "dataset", "request_offset"])
+
+
+def paged_extract(pages: DataFrame, dataset: str | None = None) -> DataFrame:
+    """Records of complete fetch runs, each page read once; incomplete runs give nothing."""
     if dataset is not None:
         pages = pages.filter(F.col("dataset") == dataset)
-    pages = spread(pages)
-    chosen = _completeness(kept_pages(pages)).filter("complete").select("page_id")
-    bodies = pages.join(chosen, "page_id", "left_semi")
-    return _records(bodies, ["run_id", "dataset", "request_offset"])
+    return page_records(pages, complete_pages(pages))
 
 
 # Equivalent SQL (DuckDB) over a view ``outage_pages``.  Records of a set of pages:

@@ -52,3 +52,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (names starting with '_' are not read as data)."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

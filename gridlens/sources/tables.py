@@ -7,6 +7,11 @@ committed it (its ``_SUCCESS`` marker exists), so readers never see a half-writt
 table, and a failed write leaves the previous version current.  Old versions are
 kept; removing them is left to the table's owner.
 
+A version may be a layer over an older one: it holds new data for some months, and the
+file ``_LAYER`` says which version the rest comes from and which of its months are
+replaced.  Correcting a few months thus rewrites those alone, and readers still see all
+of the change or none.
+
 Any other Parquet path (a single file or a plain folder) is read as it is, so tables
 produced elsewhere can be queried and used as the starting point of a refresh.
 """
@@ -14,6 +19,8 @@ produced elsewhere can be queried and used as the starting point of a refresh.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +35,8 @@ _SUCCESS = "_SUCCESS"
 # Marks a version whose rows are distinct (nulls equal); appends of new distinct
 # rows through ``append_new_rows`` keep that true.
 _DISTINCT = "_DISTINCT"
+_LAYER = "_LAYER"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # rows without a period
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -44,6 +53,28 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def _layers(spark: SparkSession, version: str) -> dict[str, list[str]]:
+    """The month folders that make up a version: its own, and those it keeps of the versions it lies over."""
+    layers, replaced = {}, set()
+    while version:
+        layers[version] = [n for n in paths.children(spark, version)
+                           if n.startswith(f"{MONTH_COLUMN}=") and n not in replaced]
+        if not paths.exists(spark, f"{version}/{_LAYER}"):
+            break
+        layer = json.loads(paths.read_text(spark, f"{version}/{_LAYER}"))
+        replaced |= {f"{MONTH_COLUMN}={m or _NO_MONTH}" for m in layer["replaced"]}
+        version = f"{version.rsplit('/', 1)[0]}/{layer['over']}"
+    return {folder: names for folder, names in layers.items() if names}
+
+
+def _read_version(spark: SparkSession, version: str, schema: T.StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if not paths.exists(spark, f"{version}/{_LAYER}"):
+        return reader.parquet(version)
+    return reduce(DataFrame.unionByName, (reader.option("basePath", folder).parquet(*(f"{folder}/{n}" for n in names))
+                                          for folder, names in _layers(spark, version).items()))
+
+
 def _months(start, end):
     lo = None if start is None else F.lit(_as_date(start).strftime("%Y-%m"))
     hi = None if end is None else F.lit(_as_date(end).strftime("%Y-%m"))
@@ -74,7 +105,7 @@ def read_table(spark: SparkSession, path: str, table: str | schemas.Grain,
     version = current_version(spark, path)
     if version is not None:
         schema = T.StructType(grain.schema.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
-        df = spark.read.schema(schema).parquet(version)
+        df = _read_version(spark, version, schema)
         lo, hi = _months(start, end)
         if lo is not None:
             df = df.filter(F.col(MONTH_COLUMN) >= lo)
@@ -139,6 +170,26 @@ def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct:
     return folder
 
 
+def replace_months(df: DataFrame, path: str, table: str | schemas.Grain, months: list[str | None],
+                   publish: bool = True) -> str:
+    """Put the rows of ``df`` in place of all stored rows of the given months (``YYYY-MM``; None: no period).
+
+    Writes a new version that holds only those months and keeps the others of the current
+    one, which stays current if the write fails.  ``df`` must hold no row of another month.
+    """
+    grain = schemas.grain(table) if isinstance(table, str) else table
+    spark = df.sparkSession
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no table written at {path}; create it with write_table")
+    distinct = is_distinct(spark, path)
+    version = write_table(df, path, grain, distinct=distinct, publish=False)
+    paths.write_text(spark, f"{version}/{_LAYER}", json.dumps({"over": current.rsplit("/", 1)[1], "replaced": months}))
+    if publish:
+        publish_version(spark, version)
+    return version
+
+
 def publish_version(spark: SparkSession, version: str) -> None:
     """Make a version written with ``publish=False`` the current one."""
     paths.touch(spark, f"{version}/{_SUCCESS}")
@@ -154,6 +205,7 @@ def append_rows(df: DataFrame, path: str, table: str | schemas.Grain) -> None:
     """Add the rows of ``df`` to the current version without touching stored rows.
 
     New files are committed next to the existing ones; nothing stored is rewritten.
+    Readers may see part of them while they are committed, and after a failure there.
     The table must exist (write it first with :func:`write_table`).  A version
     marked distinct stays correct only if the rows are distinct and absent from
     the table, which ``plans.refresh.append_new_rows`` guarantees.
@@ -177,8 +229,8 @@ def last_period(spark: SparkSession, path: str, table: str | schemas.Grain):
         return None
     version = current_version(spark, path)
     if version is not None:
-        months = sorted(n.split("=", 1)[1] for n in paths.children(spark, version)
-                        if n.startswith(f"{MONTH_COLUMN}=") and "__HIVE_DEFAULT_PARTITION__" not in n)  # null periods
+        months = sorted(n.split("=", 1)[1] for names in _layers(spark, version).values() for n in names
+                        if not n.endswith(_NO_MONTH))
         if months:
             last = dt.date.fromisoformat(months[-1] + "-01")
             df = read_table(spark, path, grain, start=last)
@@ -231,6 +283,18 @@ def table_status(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+ALL_COLUMNS = ["table_name", "facility", "facilityName", "generator", "period", "capacity", "outage", "percentOutage"]
+
+
+def stacked(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows of several stored tables under one another: ``table_name`` and every table's columns, null where it lacks one."""
+    kinds = {f.name: f.dataType for g in (schemas.PLANT, schemas.UNIT) for f in g.schema}
+    parts = [df.select(F.lit(name).alias("table_name"), *(
+        F.col(c) if c in df.columns else F.lit(None).cast(kinds[c]).alias(c) for c in ALL_COLUMNS[1:]))
+        for name, df in frames.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stored_paths(data_dir: str) -> dict[str, str]:
     """Paths of the three stored tables inside one folder of tables."""
     return {g.table: f"{data_dir}/{g.table}.parquet" for g in (schemas.UNIT, schemas.PLANT, schemas.NATIONAL)}
