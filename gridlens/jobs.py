@@ -20,7 +20,7 @@ from gridlens.operators import browse, validate
 from gridlens.operators.build import build_rows
 from gridlens.operators.dedup import new_rows
 from gridlens.operators.names import plant_names as _plant_names
-from gridlens.plans import approx, audit, corrections, models, national, plants, quality, refresh, shares, units
+from gridlens.plans import approx, audit, corrections, models, national, plants, publish, quality, refresh, shares, units
 from gridlens.sources import pages as _pages
 from gridlens.sources import paths, tables
 from gridlens.streaming import monitors
@@ -411,6 +411,51 @@ def refresh_with_lookback(spark, data_dir):
                            for t in names})
 
 
+def _answers(spark, stored: dict[str, str]):
+    """Every dashboard analysis over the given tables, each as a function that answers it."""
+    def read(name, *days):
+        return tables.read_table(spark, stored[name], name, *days)
+
+    unit, plant, nation = read("unit_outages"), read("plant_outages"), read("national_outages")
+    last = tables.last_period(spark, stored["national_outages"], "national_outages") or "1970-01-01"  # a day without rows
+    return {
+        "plant_summary": lambda: plants.plant_summary(plant, 10),
+        "monthly_avg": lambda: plants.monthly_avg(plant),
+        "generator_failures": lambda: units.generator_failures(unit, plant, 10),
+        "longest_streak": lambda: units.longest_streak(unit, plant, 10),
+        "generator_contribution": lambda: shares.generator_contribution(unit, plant, 10),
+        "single_generator_outage": lambda: shares.single_generator_outage(unit, plant, 10),
+        "generator_capacity": lambda: units.generator_capacity(unit, plant, 10),
+        "national_by_month": lambda: national.national_by_month(nation),
+        "national_by_year": lambda: national.national_by_year(nation),
+        "avg_contribution": lambda: shares.avg_contribution(plant, nation, 10),
+        "peak_national_days": lambda: national.peak_national_days(nation, plant, 10),
+        "spike_contributors": lambda: shares.spike_contributors(plant, nation, 10.0, 10),
+        "contribution_by_date": lambda: shares.contribution_by_date(
+            read("plant_outages", last, last), read("national_outages", last, last), last),
+    }
+
+
+def publish_dashboard(spark, data_dir, path=None):
+    """Refresh copies of the stored tables, answer every dashboard analysis over them and publish the answers at ``path``.
+
+    Returns all answers as one long table of measures. A failed analysis leaves the answers published before.
+    """
+    path = path or paths.scratch_path(spark, "dashboard")
+    names = ("plant_outages", "unit_outages", "national_outages")
+    targets = {t: paths.scratch_path(spark, t) for t in names}
+    refresh.refresh_all(spark, landed_pages(spark, data_dir), targets, {t: _path(data_dir, t) for t in names})
+    answers = _answers(spark, targets)
+    publish.publish(spark, path, answers)
+    return publish.measures({name: publish.published(spark, path, name) for name in answers})
+
+
+def publish_browse_pages(spark, data_dir, path=None):
+    """Publish the unit table as numbered pages of 100 rows at ``path``; returns their index."""
+    order = ["facility", "generator", "period", "capacity", "outage", "percentOutage"]
+    return publish.publish_browse_pages(unit_table(spark, data_dir), order, path or paths.scratch_path(spark, "browse-pages"))
+
+
 def audit_stored_history(spark, data_dir):
     return audit.audit_stored_history(spark, landed_pages(spark, data_dir), tables.stored_paths(data_dir))
 

@@ -14,6 +14,23 @@ _PART = "_part"
 _ROW_BITS = 33
 
 
+def with_total_before(df: DataFrame, order: list[Column], amount: str, total: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows before each row in ``order``, which must tell rows apart.
+
+    Rows are range-partitioned by ``order`` and written once in the shared folder. Each
+    partition is summed up on its own and starts from the sums of those before it.
+    """
+    path = paths.scratch_path(df.sparkSession, "ordered")
+    df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField(_PART, T.IntegerType())])).parquet(path)
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(_PART).agg(F.sum(amount).alias("_n"))
+              .select(_PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn(total, F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(F.broadcast(starts), _PART)
+            .select(*df.columns, (F.col("_start") + F.col(total)).alias(total)))
+
+
 def with_positions(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Add each row's place, from 1, in ``order``.
 

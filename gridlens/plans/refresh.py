@@ -211,25 +211,27 @@ def refresh_all(spark: SparkSession, pages: DataFrame, tables: dict[str, str],
                                  REFRESH_SCHEMA)
 
 
-def append_new_rows(rows: DataFrame, path: str, table) -> DataFrame:
-    """Append rows to a stored table without adding any row it already holds.
+def rows_to_append(rows: DataFrame, path: str, table) -> DataFrame:
+    """Distinct rows that equal no stored row (all columns, nulls equal).
 
-    Only distinct rows equal to no stored row (all columns, nulls equal) are
-    appended; stored rows are never rewritten, and replaying the same input adds
-    nothing.  The stored side of the comparison is read only in the months that the
-    incoming rows fall in, so one late row costs one more month, not all between.
-    Returns the rows appended.
+    The stored side of the comparison is read only in the months that the incoming rows
+    fall in, so one late row costs one more month, not all between.
     """
     grain = _grain(table)
-    spark = rows.sparkSession
     months = [r[0] for r in rows.select(month_key("period")).distinct().collect()]  # bounded by the calendar
     if not months:
-        return rows.limit(0)
-    existing = read_table(spark, path, grain, months=months)
-    fresh = new_rows(rows.select(*grain.columns), existing)
-    ckpt = fresh.checkpoint()  # fixes the rows to append before the table changes
-    append_rows(ckpt, path, grain)
-    return ckpt
+        return rows.select(*grain.columns).limit(0)
+    return new_rows(rows.select(*grain.columns), read_table(rows.sparkSession, path, grain, months=months))
+
+
+def append_new_rows(rows: DataFrame, path: str, table) -> DataFrame:
+    """Append rows to a stored table without adding any row it already holds; returns the rows appended.
+
+    Stored rows are never rewritten, and replaying the same input adds nothing.
+    """
+    fresh = rows_to_append(rows, path, table).checkpoint()  # fixes the rows to append before the table changes
+    append_rows(fresh, path, table)
+    return fresh
 
 
 def replay_batches(raw_units: DataFrame, path: str) -> DataFrame:

@@ -53,6 +53,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version; readers ignore it until it is committed or published."""
+    numbers = [int(v[1:]) for v in _versions(spark, path)]
+    return f"{path}/v{(max(numbers) + 1 if numbers else 1):06d}"
+
+
 def _layers(spark: SparkSession, version: str) -> dict[str, list[str]]:
     """The month folders that make up a version: its own, and those it keeps of the versions it lies over."""
     layers, replaced = {}, set()
@@ -160,8 +166,7 @@ def write_table(df: DataFrame, path: str, table: str | schemas.Grain, distinct:
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     spark = df.sparkSession
-    numbers = [int(v[1:]) for v in _versions(spark, path)]
-    folder = f"{path}/v{(max(numbers) + 1 if numbers else 1):06d}"
+    folder = new_version(spark, path)
     (_laid_out(df, grain, distinct).write.mode("errorifexists")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower())
      .partitionBy(MONTH_COLUMN).parquet(folder))

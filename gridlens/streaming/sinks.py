@@ -14,7 +14,7 @@ BATCH = "batch"
 ATTEMPT = "attempt"
 
 
-def _committed(spark: SparkSession, folder: str) -> list[str]:
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """The attempts under a micro-batch's folder that Spark committed."""
     attempts = [f"{folder}/{name}" for name in paths.children(spark, folder)]
     return [attempt for attempt in attempts if paths.exists(spark, f"{attempt}/_SUCCESS")]
@@ -29,7 +29,7 @@ def batch_folder_sink(path: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/{BATCH}={batch_id}"
-        if _committed(batch.sparkSession, folder):
+        if committed_attempts(batch.sparkSession, folder):
             return
         batch.write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
     return write
@@ -40,7 +40,7 @@ def emitted_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
                                          T.StructField(ATTEMPT, T.StringType())])
     done = [attempt for name in paths.children(spark, path) if name.startswith(f"{BATCH}=")
-            for attempt in _committed(spark, f"{path}/{name}")[:1]]
+            for attempt in committed_attempts(spark, f"{path}/{name}")[:1]]
     if not done:
         return spark.createDataFrame([], full).drop(ATTEMPT)
     return spark.read.schema(full).option("basePath", path).parquet(*done).drop(ATTEMPT)
