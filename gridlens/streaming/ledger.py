@@ -9,6 +9,7 @@ twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,9 @@ def ledger_sink(tables: dict[str, str], progress: str, step: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pages = {r["dataset"]: r["count"] for r in batch.groupBy("dataset").count().collect()}  # three datasets
-        rows = [(step, g.table, pages.get(g.dataset, 0), _added_rows(batch, batch_id, g, tables[g.table], progress).count())
-                for g in FED]
+        with ThreadPoolExecutor(len(FED)) as pool:  # the tables' many small jobs run side by side
+            added = pool.map(lambda g: _added_rows(batch, batch_id, g, tables[g.table], progress).count(), FED)
+            rows = [(step, g.table, pages.get(g.dataset, 0), n) for g, n in zip(FED, added)]
         entries(spark.createDataFrame(rows, ENTRY), batch_id)
     return write
 

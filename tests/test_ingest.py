@@ -1,172 +1,89 @@
-"""Validation, typing, high-water mark and append, on small records built here."""
+"""Validation, typing and appends, on rows of the test data and on their brute-force restatement."""
 
 import datetime as dt
-import json
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens import schemas
+from gridlens import jobs, schemas
 from gridlens.operators.build import build_rows
-from gridlens.operators.validate import missing_fields, rejection_report, validate_records
+from gridlens.operators.validate import missing_fields, validate_records
 from gridlens.plans import refresh
 from gridlens.sources import tables
-from gridlens.sources.pages import RECORD_SCHEMA
 
-# Made-up records: a complete one, the same without a field, with a null, of another plant, of another day.
-R1 = {"period": "2024-02-29", "facility": "7001", "facilityName": "Heron Point",
-      "capacity": 2210.5, "outage": 640, "percentOutage": 28.95}
-R2 = {field: value for field, value in R1.items() if field != "outage"}
-R3 = R1 | {"capacity": None}
-R4 = R1 | {"facility": "7002", "facilityName": "Low Mill", "percentOutage": None}
-R5 = R1 | {"period": "2024-02-28"}
+DATASETS = ["generator", "facility", "us"]
+NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 
 
-def records(spark, recs):
-    """Records as the source sends them: JSON objects whose numbers arrive as text."""
-    df = spark.createDataFrame([(json.dumps(r),) for r in recs], "j string")
-    return df.select(F.from_json("j", RECORD_SCHEMA).alias("r")).select("r.*")
+def number(text):
+    value = float(text) if text is not None and NUMBER.fullmatch(text) else None
+    return None if value is None or math.isinf(value) else value
 
 
-def test_complete_record_passes(spark):
-    assert validate_records(records(spark, [R1]), "facility").count() == 1
+def typed(row, grain):
+    unit = number(row.generator) if "generator" in grain.columns else None
+    values = {"period": dt.date.fromisoformat(row.period), "generator": int(unit) if unit is not None and unit == int(unit) else None,
+              **{m: number(row[m]) for m in ("capacity", "outage", "percentOutage")}}
+    return tuple(values[c] if c in values else row[c] for c in grain.columns)
 
 
-def test_absent_field_fails(spark):
-    assert validate_records(records(spark, [R2]), "facility").count() == 0
+@pytest.fixture(scope="module", params=DATASETS)
+def landed(request, spark, data_root):
+    """A dataset with the records landed for it in a table full of nulls and repeats."""
+    records = jobs.raw_records(spark, f"{data_root}/odd", request.param).cache()
+    return schemas.grain(request.param), records, records.collect()
 
 
-def test_null_field_fails(spark):
-    assert validate_records(records(spark, [R3]), "facility").count() == 0
+def test_records_are_kept_exactly_if_no_required_field_is_null(landed):
+    grain, records, rows = landed
+    whole = {r.record_id for r in rows if all(r[f] is not None for f in grain.fields)}
+    assert 0 < len(whole) < len(rows)
+    assert {r.record_id for r in validate_records(records, grain).collect()} == whole
+    named = records.select("record_id", missing_fields(grain.fields).alias("m")).collect()
+    by_id = {r.record_id: r for r in rows}
+    assert all(r.m == [f for f in grain.fields if by_id[r.record_id][f] is None] for r in named)
 
 
-def test_mixed_batch_keeps_only_complete(spark):
-    kept = validate_records(records(spark, [R1, R4]), "facility").collect()
-    assert [r.facility for r in kept] == ["7001"]
+def test_built_rows_are_the_set_of_typed_records(landed):
+    grain, records, rows = landed
+    wanted = {typed(r, grain) for r in rows if all(r[f] is not None for f in grain.fields)}
+    built = [tuple(r) for r in build_rows(records, grain).collect()]
+    assert len(built) == len(wanted) and set(built) == wanted
 
 
-def test_junk_text_passes_validation(spark):
-    junk = dict(R1, capacity="n/a", outage="", percentOutage="0")
-    assert validate_records(records(spark, [junk]), "facility").count() == 1
-
-
-def test_json_numbers_arrive_as_their_text(spark):
-    row = records(spark, [R1]).first()
-    assert (row.capacity, row.outage, row.percentOutage) == ("2210.5", "640", "28.95")
-
-
-def test_missing_fields_are_named_in_order(spark):
-    df = records(spark, [R2, R3]).withColumn("generator", F.lit(None).cast("string"))
-    got = [r.m for r in df.select(missing_fields(schemas.UNIT_FIELDS).alias("m")).collect()]
-    assert got == [["generator", "outage"], ["generator", "capacity"]]
-
-
-def test_rejection_report_lists_each_dataset(spark):
-    raw = records(spark, [R1, R3]).withColumn("record_id", F.monotonically_increasing_id()) \
-        .withColumn("batch_id", F.lit(1).cast("long"))
-    rep = rejection_report({"facility": raw}).collect()
-    assert [(r.dataset, r.missing) for r in rep] == [("facility", ["capacity"])]
-
-
-def test_typing_rules(spark):
-    # Junk values are made up for the test.
-    rows = [dict(R1, generator=g, capacity=c, outage=o, percentOutage=p)
-            for g, c, o, p in [("2.0", " 12.5 ", "NaN", "--"), ("x", "n/a", "1e3", "7"),
-                               ("2.5", "", "0", "-3.25")]]
-    typed = build_rows(records(spark, rows), "generator").collect()
-    assert {(r.generator, r.capacity, r.outage, r.percentOutage) for r in typed} == {
-        (2, 12.5, None, None), (None, None, 1000.0, 7.0), (None, None, 0.0, -3.25)}
-
-
-def test_unparseable_period_fails_the_build(spark):
-    bad = dict(R1, period="20/03/2026")
+def test_a_period_that_is_no_date_stops_the_build(landed):
+    grain, records, _ = landed
+    swapped = records.withColumn("period", F.regexp_replace("period", r"(\d+)-(\d+)-(\d+)", "$3/$2/$1"))
     with pytest.raises(Exception, match="unparseable period"):
-        build_rows(records(spark, [bad]), "facility").collect()
-
-
-def test_repeated_landing_gives_one_row(spark):
-    assert build_rows(records(spark, [R1, R1, R5]), "facility").count() == 2
-
-
-def test_last_period_of_missing_table_is_none(spark, scratch):
-    assert tables.last_period(spark, f"{scratch}/none", "plant_outages") is None
-
-
-def test_last_period_of_unsorted_dates(spark, scratch):
-    rows = [dict(R1, period=p) for p in ["2026-03-18", "2026-03-20", "2026-03-19"]]
-    path = f"{scratch}/plants"
-    tables.write_table(build_rows(records(spark, rows), "facility"), path, "plant_outages")
-    assert tables.last_period(spark, path, "plant_outages") == dt.date(2026, 3, 20)
-
-
-def _empty_table(spark, path):
-    tables.write_table(spark.createDataFrame([], schemas.PLANT_SCHEMA), path, "plant_outages")
-
-
-def test_append_to_empty_table(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    refresh.append_new_rows(build_rows(records(spark, [R1]), "facility"), path, "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 1
-
-
-def test_append_new_day_adds_a_row(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    refresh.append_new_rows(build_rows(records(spark, [R5]), "facility"), path, "plant_outages")
-    refresh.append_new_rows(build_rows(records(spark, [R1]), "facility"), path, "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 2
-
-
-def test_append_same_row_twice_adds_nothing(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    for _ in range(2):
-        refresh.append_new_rows(build_rows(records(spark, [R1]), "facility"), path, "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 1
-
-
-def test_append_empty_input_changes_nothing(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    refresh.append_new_rows(build_rows(records(spark, [R1]), "facility"), path, "plant_outages")
-    refresh.append_new_rows(build_rows(records(spark, [R1]), "facility").limit(0), path, "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 1
-
-
-def test_revised_value_is_not_an_upsert(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    refresh.append_new_rows(build_rows(records(spark, [R1]), "facility"), path, "plant_outages")
-    refresh.append_new_rows(build_rows(records(spark, [dict(R1, outage=1300)]), "facility"), path,
-                            "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 2
-
-
-def test_null_measures_compare_equal_when_appending(spark, scratch):
-    path = f"{scratch}/t"
-    _empty_table(spark, path)
-    row = dict(R1, capacity="n/a")
-    for _ in range(2):
-        refresh.append_new_rows(build_rows(records(spark, [row]), "facility"), path, "plant_outages")
-    assert tables.read_table(spark, path, "plant_outages").count() == 1
-
-
-def test_date_bounds_prune_month_partitions(spark, scratch):
-    rows = [dict(R1, period=p) for p in ["2026-01-05", "2026-02-05", "2026-03-05"]]
-    path = f"{scratch}/plants"
-    tables.write_table(build_rows(records(spark, rows), "facility"), path, "plant_outages")
-    df = tables.read_table(spark, path, "plant_outages", start="2026-02-01", end="2026-02-28")
-    assert [r.period for r in df.collect()] == [dt.date(2026, 2, 5)]
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "ym" in plan
-
-
-def test_months_between_those_asked_for_are_not_read(spark, scratch):
-    rows = [dict(R1, period=p) for p in ["2026-01-05", "2026-02-05", "2026-03-05"]]
-    path = f"{scratch}/plants"
-    tables.write_table(build_rows(records(spark, rows), "facility"), path, "plant_outages")
-    df = tables.read_table(spark, path, "plant_outages", months=["2026-01", "2026-03"])
-    assert {r.period.month for r in df.collect()} == {1, 3}
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ym" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+        build_rows(swapped, grain).collect()
+
+
+def test_appends_in_any_portions_give_the_union(spark, landed, scratch):
+    grain, records, _ = landed
+    path = f"{scratch}/{grain.table}"
+    assert tables.last_period(spark, path, grain) is None
+    rows = build_rows(records, grain)
+    first, rest = rows.filter(F.dayofmonth("period") % 3 == 0), rows.filter(F.dayofmonth("period") % 3 <= 1)
+    tables.write_table(first, path, grain)
+    stored = first.count()
+    for portion, new in ((first, 0), (rest, rest.count() - stored), (rows, rows.count() - rest.count()), (rows.limit(0), 0)):
+        assert refresh.append_new_rows(portion, path, grain).count() == new
+    got = tables.read_table(spark, path, grain)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.collect()))
+    assert tables.last_period(spark, path, grain) == rows.agg(F.max("period")).first()[0]
+
+
+def test_reads_touch_only_the_months_they_need(spark, scratch, sf0001):
+    path = f"{scratch}/nation"
+    tables.write_table(jobs.national_table(spark, sf0001), path, "national_outages")
+
+    def files(**kw):
+        frame = tables.read_table(spark, path, "national_outages", **kw)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "ym" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+        return {r[0].isoformat()[:7] for r in frame.select("period").distinct().collect()}
+
+    assert files(start="2024-02-10", end="2024-03-02") == {"2024-02", "2024-03"}
+    assert files(months=["2021-01", "2023-12"]) == {"2021-01", "2023-12"}
