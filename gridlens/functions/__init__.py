@@ -38,14 +38,14 @@ _TENTHS = 1e4
 def exact_sums(x) -> tuple[Column, Column]:
     """Two aggregates that together hold the exact sum of ``x``, whatever the summation order.
 
-    Values with at most 4 decimals are added as whole ten-thousandths, which a double adds
-    exactly and fast; all others as decimals.  ``exact_total`` joins the two; both can be
+    Values below a billion with at most 4 decimals are added as whole ten-thousandths, in
+    integers that hold totals up to 9e14; all others as decimals.  ``exact_total`` joins the two; both can be
     summed again first.
     """
     x = col(x)
     tenths = F.rint(x * F.lit(_TENTHS))
-    short = tenths / F.lit(_TENTHS) == x
-    return F.sum(F.when(short, tenths)), F.sum(F.when(~short, x.try_cast("decimal(38,16)")))
+    short = (tenths / F.lit(_TENTHS) == x) & (F.abs(x) < 1e9)
+    return F.sum(F.when(short, tenths.cast("long"))), F.sum(F.when(~short, x.try_cast("decimal(38,16)")))
 
 
 def exact_total(short: Column, long: Column, count=1) -> Column:

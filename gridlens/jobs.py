@@ -20,7 +20,7 @@ from gridlens.operators import browse, validate
 from gridlens.operators.build import build_rows
 from gridlens.operators.dedup import new_rows
 from gridlens.operators.names import plant_names as _plant_names
-from gridlens.plans import approx, audit, corrections, models, national, plants, publish, quality, refresh, shares, units
+from gridlens.plans import approx, audit, corrections, models, national, plants, publish, quality, refresh, shares, summaries, units
 from gridlens.sources import pages as _pages
 from gridlens.sources import paths, tables
 from gridlens.streaming import monitors
@@ -450,6 +450,13 @@ def publish_dashboard(spark, data_dir, path=None):
     return publish.measures({name: publish.published(spark, path, name) for name in answers})
 
 
+def maintain_monthly_summaries(spark, data_dir):
+    """Refresh copies of the stored tables together with their monthly summaries; returns the summaries."""
+    targets = {t: paths.scratch_path(spark, t) for t in summaries.TABLES}
+    return summaries.maintain_monthly_summaries(spark, landed_pages(spark, data_dir), targets,
+                                                {t: _path(data_dir, t) for t in summaries.TABLES})
+
+
 def publish_browse_pages(spark, data_dir, path=None):
     """Publish the unit table as numbered pages of 100 rows at ``path``; returns their index."""
     order = ["facility", "generator", "period", "capacity", "outage", "percentOutage"]

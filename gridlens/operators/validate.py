@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import schemas
-from gridlens.functions import parse_number, parse_whole, try_iso_date
+from gridlens.functions import NUMBER_PATTERN, parse_number, parse_whole, try_iso_date
 
 
 def _all_present(fields) -> F.Column:
@@ -80,8 +80,9 @@ def raw_junk_values(raw: dict[str, DataFrame]) -> DataFrame:
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields
         ])).alias("kv")).select("kv.field", "kv.value")
-        bad = F.when(F.col("field") == "generator", parse_whole("value").isNull()) \
-               .otherwise(parse_number("value").isNull())
+        # A number too large for a double is a number all the same.
+        broken = (F.col("field") == "generator") & parse_number("value").isNotNull() & parse_whole("value").isNull()
+        bad = ~F.col("value").rlike(NUMBER_PATTERN) | broken
         parts.append(
             long.filter(F.col("value").isNotNull() & bad)
             .groupBy("field", "value").agg(F.count(F.lit(1)).alias("records"))
@@ -190,8 +191,8 @@ WITH v AS (
   FROM raw_national_records, LATERAL (VALUES ('capacity', capacity), ('outage', outage), ('percentOutage', percentOutage)) f(field, value)
 )
 SELECT dataset, field, value, count(*) AS records FROM v
-WHERE value IS NOT NULL AND (CASE WHEN field = 'generator' THEN (""" + WHOLE_SQL.format(x="value") + """) IS NULL
-                                  ELSE (""" + NUMBER_SQL.format(x="value") + """) IS NULL END)
+WHERE value IS NOT NULL AND (NOT regexp_full_match(value, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+  OR field = 'generator' AND (""" + NUMBER_SQL.format(x="value") + """) IS NOT NULL AND (""" + WHOLE_SQL.format(x="value") + """) IS NULL)
 GROUP BY ALL
 """
 

@@ -86,7 +86,7 @@ def build_all_tables(raw: dict[str, DataFrame], targets: dict[str, str]) -> Data
     return out
 
 
-def _current(spark: SparkSession, path: str, seed: str | None, grain: schemas.Grain) -> DataFrame:
+def current_rows(spark: SparkSession, path: str, seed: str | None, grain: schemas.Grain) -> DataFrame:
     """The table at ``path``; the seed table while ``path`` holds no version yet; an
     empty table when there is neither (a first refresh is a full load)."""
     if current_version(spark, path) is not None:
@@ -121,6 +121,12 @@ def _taken_log(path: str) -> str:
     return f"{path}/taken_runs"
 
 
+def log_taken_runs(chosen: DataFrame, path: str, lookback_days: int = 0) -> None:
+    """Remember that the runs of the chosen pages (``run_id``) are in the table; call it once they are."""
+    (chosen.select("run_id", F.lit(lookback_days).alias("lookback_days")).distinct().coalesce(1)
+     .write.mode("append").parquet(_taken_log(path)))
+
+
 def untaken_pages(spark: SparkSession, pages: DataFrame, dataset, path: str, lookback_days: int = 0) -> DataFrame:
     """Pages of one dataset without those of fetch runs that earlier refreshes of the table took whole.
 
@@ -166,13 +172,12 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
         finally:
             typed.unpersist()
     else:
-        stored = _current(spark, path, seed, grain)
+        stored = current_rows(spark, path, seed, grain)
         before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
         before_n, mark_before = int(before["n"]), before["m"]
         typed = type_records(after_mark(records, mark_before, lookback_days), grain)
         write_table(stored.unionByName(typed), path, grain, distinct=True)
-    (chosen.select("run_id", F.lit(lookback_days).alias("lookback_days")).distinct().coalesce(1)
-     .write.mode("append").parquet(_taken_log(path)))
+    log_taken_runs(chosen, path, lookback_days)
     after = read_table(spark, path, grain)
     r = after.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": r["m"],
@@ -234,19 +239,27 @@ def append_new_rows(rows: DataFrame, path: str, table) -> DataFrame:
     return fresh
 
 
-def replay_batches(raw_units: DataFrame, path: str) -> DataFrame:
+def replay_batches(raw_units: DataFrame, path: str, batches_per_commit: int = 200) -> DataFrame:
     """Rebuild the unit table by replaying landed batches in ``batch_id`` order.
 
     Each batch contributes its validated records whose period is after the mark
     the previous batches left, and the table becomes the distinct union.  The mark
     before a batch is therefore the running maximum of the valid periods of all
     earlier batches (starting from the table's own mark), which one small window
-    over per-batch maxima gives: a batch replay is a single distributed pass, not
-    one job per batch.
+    over per-batch maxima gives: ``batches_per_commit`` batches are one distributed pass,
+    not one job each.
 
-    Progress (the last applied batch) is stored beside the table, so a rerun after
-    a stop resumes after the last finished batch and a repeated run adds nothing.
+    Progress (the last applied batch) is stored beside the table after every such pass, so a
+    rerun after a stop resumes there and a repeated run adds nothing.
     """
+    ids = sorted(r[0] for r in raw_units.select("batch_id").distinct().collect())  # one per landing run
+    for last in sorted({*ids[batches_per_commit - 1 :: batches_per_commit], *ids[-1:]}):
+        _replay(raw_units.filter(F.col("batch_id") <= last), path)
+    return _replay(raw_units.limit(0), path) if not ids else read_table(raw_units.sparkSession, path, schemas.UNIT)
+
+
+def _replay(raw_units: DataFrame, path: str) -> DataFrame:
+    """Apply all batches after the last one applied, in one pass."""
     grain = schemas.UNIT
     spark = raw_units.sparkSession
     progress_path = f"{path}/replay_progress"
@@ -278,6 +291,12 @@ def replay_batches(raw_units: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path, grain)
 
 
+def records_from_mark(pages: DataFrame, landing: DataFrame, dataset="generator") -> DataFrame:
+    """Records of complete runs from a raw landing's mark day on; all, if it has no ISO period."""
+    mark = landing.agg(F.max(try_iso_date("period"))).first()[0]
+    return after_mark(paged_extract(pages, _grain(dataset).dataset), mark, lookback_days=1)
+
+
 def extract_candidates(pages: DataFrame, landing: DataFrame, dataset="generator") -> DataFrame:
     """Records the extractor would append to a raw landing table.
 
@@ -286,13 +305,11 @@ def extract_candidates(pages: DataFrame, landing: DataFrame, dataset="generator"
     required field present, kept as text; one row per distinct combination that
     equals no landed record on those fields (nulls equal).
     """
-    grain = _grain(dataset)
-    mark = landing.agg(F.max(try_iso_date("period"))).first()[0]
-    recs = paged_extract(pages, grain.dataset)
-    if mark is not None:
-        recs = recs.filter(try_iso_date("period") >= F.lit(mark))
-    cand = validate_records(recs, grain).select(*grain.fields)
-    return new_rows(cand, landing.select(*grain.fields))
+    return _unlanded(records_from_mark(pages, landing, dataset), landing, _grain(dataset))
+
+
+def _unlanded(records: DataFrame, landing: DataFrame, grain: schemas.Grain) -> DataFrame:
+    return new_rows(validate_records(records, grain).select(*grain.fields), landing.select(*grain.fields))
 
 
 def land_records(candidates: DataFrame, landing_path: str, batch_id: int) -> None:
@@ -311,21 +328,29 @@ def land_records(candidates: DataFrame, landing_path: str, batch_id: int) -> Non
      .write.mode("append").parquet(landing_path))
 
 
-def extend_landings(pages: DataFrame, landings: dict[str, str]) -> DataFrame:
+def extend_landings(pages: DataFrame, landings: dict[str, str], report: str | None = None) -> DataFrame:
     """Append what the pages hold beyond each raw landing to it; returns the appended records.
 
     ``landings`` maps datasets to landing folders, taken in turn.  Records are validated
     before the append, get new landing columns, and come back as ``dataset`` and the text
     fields of all datasets (null where a dataset lacks one).  A second run over the same
-    pages appends nothing.
+    pages appends nothing.  ``report`` names a folder that gets a row per dataset and run:
+    ``dataset, batch_id``, the records taken from the mark on (``records``), those dropped by
+    validation (``dropped``) and those ``appended``.
     """
     spark = pages.sparkSession
     parts = []
     for dataset, path in landings.items():
         landing = spark.read.schema(_grain(dataset).raw_schema).parquet(path)
-        fresh = extract_candidates(pages, landing, dataset).checkpoint()  # fixed before the landing grows
+        records = records_from_mark(pages, landing, dataset).persist()
+        fresh = _unlanded(records, landing, _grain(dataset)).checkpoint()  # fixed before the landing grows
         last = landing.agg(F.max("batch_id")).first()[0] or 0
         land_records(fresh, path, last + 1)
+        if report is not None:
+            n, valid = records.count(), validate_records(records, dataset).count()
+            spark.createDataFrame([(dataset, last + 1, n, n - valid, fresh.count())],
+                                  "dataset string, batch_id long, records long, dropped long, appended long").write.mode("append").parquet(report)
+        records.unpersist()
         parts.append(fresh.select(F.lit(dataset).alias("dataset"), *(
             F.col(f) if f in fresh.columns else F.lit(None).cast("string").alias(f) for f in schemas.UNIT_FIELDS)))
     return reduce(DataFrame.unionByName, parts)

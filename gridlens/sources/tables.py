@@ -73,6 +73,17 @@ def _layers(spark: SparkSession, version: str) -> dict[str, list[str]]:
     return {folder: names for folder, names in layers.items() if names}
 
 
+def layer_count(spark: SparkSession, version: str) -> int:
+    """How many versions hold data of this one."""
+    return len(_layers(spark, version))
+
+
+def read_version(spark: SparkSession, version: str, grain: schemas.Grain) -> DataFrame:
+    """The rows of one version, published or not."""
+    return _read_version(spark, version, T.StructType([*grain.schema.fields, T.StructField(MONTH_COLUMN, T.StringType())])).select(
+        *grain.columns)
+
+
 def _read_version(spark: SparkSession, version: str, schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema)
     if not paths.exists(spark, f"{version}/{_LAYER}"):

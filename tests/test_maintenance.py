@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import jobs, schemas
-from gridlens.plans import corrections, publish, refresh
+from gridlens.plans import corrections, publish, refresh, summaries
 from gridlens.sources import paths, tables
 from gridlens.streaming import ledger
 
@@ -16,7 +16,7 @@ def contents(frame):
 
 
 def versions(spark, path):
-    return [n for n in paths.children(spark, path) if n.startswith("v")]
+    return sorted(n for n in paths.children(spark, path) if n.startswith("v"))
 
 
 def test_corrections_rewrite_only_the_months_they_change(spark, sf0001, scratch):
@@ -115,3 +115,20 @@ def test_a_step_stopped_between_tables_loses_and_repeats_nothing(spark, sf0001,
         return contents(found), [contents(tables.read_table(spark, targets[t], t)) for t in NAMES]
 
     assert run("stopped", True) == run("whole", False)
+
+
+def test_summaries_grow_by_the_new_rows_alone(spark, sf0001, scratch):
+    pages = jobs.landed_pages(spark, sf0001)
+    early = pages.filter("fetched_at < '2026-03-10'")
+    targets = {t: f"{scratch}/{t}" for t in NAMES}
+    seeds = {t: f"{sf0001}/{t}.parquet" for t in NAMES}
+    summaries.maintain_monthly_summaries(spark, early, targets, seeds)
+    later = contents(summaries.maintain_monthly_summaries(spark, pages, targets))
+    assert contents(summaries.maintain_monthly_summaries(spark, pages, targets)) == later
+    assert versions(spark, targets["national_outages"]) == ["v000001", "v000002"]
+    anew = {t: tables.read_table(spark, targets[t], t) for t in NAMES}
+    assert sum(r.rows for t in NAMES for r in summaries.summarize(anew[t]).collect()) == sum(df.count() for df in anew.values())
+    again = {t: f"{scratch}/again-{t}" for t in NAMES}
+    for t in NAMES:
+        tables.write_table(anew[t], again[t], t)
+    assert contents(summaries.maintain_monthly_summaries(spark, pages, again)) == later

@@ -6,7 +6,7 @@ import pytest
 
 from gridlens import jobs
 from gridlens.operators import browse, build, names, validate
-from gridlens.plans import audit, corrections, national, plants, quality, refresh, shares, units
+from gridlens.plans import audit, corrections, national, plants, publish, quality, refresh, shares, summaries, units
 from gridlens.sources import pages, paths, tables
 from gridlens.streaming import ingest, monitors
 from gridlens.streaming.source import page_stream
@@ -83,6 +83,8 @@ CASES = {
     "audit_stored_history": (jobs.audit_stored_history, audit.AUDIT_STORED_HISTORY_SQL),
     "merge_corrections": (jobs.merge_corrections, corrections.MERGE_CORRECTIONS_SQL),
     "unit_revision_history": (jobs.unit_revision_history, corrections.UNIT_REVISION_HISTORY_SQL),
+    "maintain_monthly_summaries": (jobs.maintain_monthly_summaries, summaries.MONTHLY_SUMMARIES_SQL),
+    "publish_browse_pages": (jobs.publish_browse_pages, publish.PUBLISH_BROWSE_PAGES_SQL),
     "batch_replay_refresh": (jobs.batch_replay_refresh, refresh.BATCH_REPLAY_REFRESH_SQL),
     "stream_spike_alerts": (jobs.stream_spike_alerts, monitors.STREAM_SPIKE_ALERTS_SQL),
     "stream_offline_counts": (jobs.stream_offline_counts, monitors.STREAM_OFFLINE_COUNTS_SQL),
