@@ -28,9 +28,10 @@ def components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it can reach: columns `node`, `root`.
 
     `links` has columns `a`, `b` in any order; repeats and self-links are fine. Two
-    steps alternate until nothing changes. Neither gathers a node's neighbours in one
-    place, so a node with very many links is no hot spot, and the number of rounds
-    grows with the logarithm of the longest path. Nodes without a link to another node
+    steps alternate until nothing changes. A node's neighbours are summed up before they
+    are shuffled and then joined with their least by the node, a join that adaptive execution
+    splits if one node has very many. The number of rounds grows with the logarithm of the
+    longest path. Nodes without a link to another node
     have no row.
     """
     pairs = stored(links.where("a <> b")
