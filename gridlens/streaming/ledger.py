@@ -27,7 +27,7 @@ ENTRY = "step string, table_name string, pages long, rows_added long"
 CLOSING = "step string, table_name string, rows_after long, closed_at timestamp"
 
 
-def _added_rows(batch: DataFrame, batch_id: int, grain: schemas.Grain, table: str, progress: str) -> DataFrame:
+def added_rows(batch: DataFrame, batch_id: int, grain: schemas.Grain, table: str, progress: str) -> DataFrame:
     """Append a micro-batch's new rows to a table; returns them, also when the batch is replayed."""
     spark, folder = batch.sparkSession, f"{progress}/added/{grain.table}/batch={batch_id}"
     replayed = committed_attempts(spark, folder)
@@ -51,7 +51,7 @@ def ledger_sink(tables: dict[str, str], progress: str, step: str):
         spark = batch.sparkSession
         pages = {r["dataset"]: r["count"] for r in batch.groupBy("dataset").count().collect()}  # three datasets
         with ThreadPoolExecutor(len(FED)) as pool:  # the tables' many small jobs run side by side
-            added = pool.map(lambda g: _added_rows(batch, batch_id, g, tables[g.table], progress).count(), FED)
+            added = pool.map(lambda g: added_rows(batch, batch_id, g, tables[g.table], progress).count(), FED)
             rows = [(step, g.table, pages.get(g.dataset, 0), n) for g, n in zip(FED, added)]
         entries(spark.createDataFrame(rows, ENTRY), batch_id)
     return write

@@ -57,7 +57,7 @@ def rejection_counts(pages: DataFrame) -> DataFrame:
 
 def run_monitor(stream: DataFrame, out: str, checkpoint: str, key: list[str]) -> DataFrame:
     """Run a monitor over everything landed, then return its current state per key."""
-    run_available(stream, batch_folder_sink(out), checkpoint, "update")
+    run_available(stream, batch_folder_sink(out, key), checkpoint, "update")
     return latest_state(stream.sparkSession, out, stream.schema, key)
 
 
@@ -68,7 +68,7 @@ def alert_sink(out: str, schema, key: list[str]):
     was never alerted before, so each key is alerted once, when first seen, also
     across restarts (a replayed batch is skipped by both sinks).
     """
-    state, alerts = batch_folder_sink(f"{out}/state"), batch_folder_sink(f"{out}/alerts")
+    state, alerts = batch_folder_sink(f"{out}/state", key), batch_folder_sink(f"{out}/alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         state(batch, batch_id)

@@ -1,13 +1,15 @@
 """Streaming jobs stopped and restarted over a landing folder that fills in steps."""
 
+import datetime
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.sources import paths, tables
-from gridlens.streaming import ingest, monitors
-from gridlens.streaming.sinks import first_emitted
+from gridlens.streaming import ingest, monitors, streaks
+from gridlens.streaming.sinks import batch_folder_sink, emitted_rows, latest_state
 from gridlens.streaming.source import page_stream
 
 from .sqlcheck import assert_same
@@ -47,8 +49,6 @@ def test_monitor_survives_restart(spark, sf001, scratch, name, fn, sql, key):
         schema = monitors.spike_aggregates(page_stream(spark, landing)).schema
         alerts = monitors.alert_log(spark, out, schema)
         assert alerts.count() == alerts.select("period").distinct().count() == final.count()
-        first = first_emitted(spark, f"{out}/state", schema, key)
-        assert sorted(r.period for r in first.collect()) == sorted(r.period for r in alerts.collect())
 
 
 @pytest.mark.parametrize("table,sql", [("plant_outages", ingest.STREAM_REFRESH_PLANTS_SQL),
@@ -64,3 +64,39 @@ def test_stream_ingest_restart_adds_no_duplicates(spark, sf001, scratch, table,
     ingest.stream_into_table(page_stream(spark, landing), target, table, ckpt)
     ingest.stream_into_table(page_stream(spark, landing), target, table, f"{scratch}/fresh-ckpt")
     assert_same(tables.read_table(spark, target, table), _con(landing, sf001), sql)
+
+
+def test_packed_batches_read_like_single_ones(spark, scratch):
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4), ("c", 4)], [("b", 5)]]
+    frames = [spark.createDataFrame(rows, "k string, v long") for rows in batches]
+    plain, packed, state = (f"{scratch}/{n}" for n in ("plain", "packed", "state"))
+    for i, frame in enumerate(frames):
+        for sink in (batch_folder_sink(plain), batch_folder_sink(packed, pack_every=2), batch_folder_sink(state, ["k"], pack_every=2)):
+            sink(frame, i)
+            sink(frame, i)  # delivered again
+    log = sorted(map(tuple, emitted_rows(spark, plain, frames[0].schema).collect()), key=repr)
+    assert log == sorted(((k, v, i) for i, rows in enumerate(batches) for k, v in rows), key=repr)
+    assert log == sorted(map(tuple, emitted_rows(spark, packed, frames[0].schema).collect()), key=repr)
+    for path in (plain, packed, state):
+        assert {tuple(r) for r in latest_state(spark, path, frames[0].schema, ["k"]).collect()} == {
+            ("a", 3), ("b", 5), (None, 4), ("c", 4)}
+
+
+def test_offline_streaks_follow_late_pages_and_stops(spark, sf001, scratch):
+    landing, progress = f"{scratch}/landing", f"{scratch}/progress"
+    target = paths.scratch_path(spark, "unit_outages")
+    tables.write_table(tables.read_table(spark, f"{sf001}/unit_outages.parquet", "unit_outages"), target, "unit_outages")
+    for part in (2, 0, 0, 1):  # pages out of order, a third of them delivered twice
+        _land(spark, sf001, landing, part)
+        runs = streaks.stream_offline_streaks(spark, page_stream(spark, landing), target, progress)
+        assert_same(runs, _con(landing, sf001), streaks.STREAM_OFFLINE_STREAKS_SQL)
+
+
+def test_runs_join_up_over_months(spark):
+    days = ["2025-01-30", "2025-01-31", "2025-02-01", "2025-02-01", "2025-03-05", "2025-03-06", "2025-04-01"]
+    outages = {1: [0, 5, 5, 5, 5, 0, 7], 2: [5] * 7, 3: [0] * 7, 4: [1, None, 2, 2, -1, 0, 0]}  # MW, made up for the test
+    rows = [("F", unit, datetime.date.fromisoformat(d), 9.0, None if mw is None else float(mw), 1.0)
+            for unit, each in outages.items() for d, mw in zip(days, each)]
+    found = streaks.unit_runs(streaks.month_runs(spark.createDataFrame(rows, schemas.UNIT.schema)))
+    assert {r.generator: (r.longest_days, r.current_days, str(r.current_since)) for r in found.collect()} == {
+        1: (4, 1, "2025-04-01"), 2: (7, 7, "2025-01-30"), 4: (2, 0, "None")}
