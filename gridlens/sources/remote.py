@@ -21,10 +21,16 @@ Usage::
           .option("fetcher", "gridlens.sources.remote:fetch_http")
           .option("url", "https://...").option("api_key", "...")
           .load())
+
+``spark.readStream`` with the same format and options follows the dataset day by day: each
+micro-batch takes the days that the service has reached since the last one, and the last day taken is
+the offset that Spark saves. Days are taken once, so a record that comes later for a day
+already taken is not seen; ``settle_days`` leaves that many of the newest days for later.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
 import json
 import time
@@ -33,7 +39,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from gridlens.schemas import RECORD_FIELDS
@@ -173,6 +179,54 @@ class OutagePagesReader(DataSourceReader):
             yield (partition.offset, i, *values)
 
 
+@dataclass
+class DaysPartition(InputPartition):
+    """One page of the records of some days."""
+
+    days: dict
+    page: PagePartition
+
+
+def _day_after(day: str, days: int = 1) -> str:
+    return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
+
+
+class OutagePagesStreamReader(DataSourceStreamReader):
+    """Offsets are ``{"taken_to": day}``: every day up to it has been read ("" before the first)."""
+
+    def __init__(self, options: dict):
+        self.options = dict(options)
+
+    def initialOffset(self):
+        start = self.options.get("start")
+        return {"taken_to": _day_after(start, -1) if start else ""}
+
+    def latestOffset(self):
+        total = int(fetch_page(self.options, 0, 1)["response"]["total"])
+        first = self.initialOffset()
+        if total == 0:
+            return first
+        newest = fetch_page(self.options, total - 1, 1)["response"]["data"][0]["period"]  # pages are in order of period
+        return max(first, {"taken_to": _day_after(newest, -int(self.options.get("settle_days", 0)))}, key=lambda o: o["taken_to"])
+
+    def partitions(self, start: dict, end: dict):
+        if start["taken_to"] >= end["taken_to"]:
+            return []
+        days = {"end": end["taken_to"]}
+        if start["taken_to"]:
+            days["start"] = _day_after(start["taken_to"])
+        return [DaysPartition(days, page) for page in OutagePagesReader({**self.options, **days}).partitions()]
+
+    def read(self, partition: DaysPartition):
+        return OutagePagesReader({**self.options, **partition.days}).read(partition.page)
+
+
+def _checked(options: dict) -> dict:
+    if options.get("dataset") not in ("facility", "generator", "us"):
+        raise ValueError("option 'dataset' must be 'facility', 'generator' or 'us'")
+    return options
+
+
 class OutagePagesSource(DataSource):
     """Records of one dataset of the remote paged service, one partition per page."""
 
@@ -184,6 +238,7 @@ class OutagePagesSource(DataSource):
         return RECORDS_SCHEMA
 
     def reader(self, schema):
-        if self.options.get("dataset") not in ("facility", "generator", "us"):
-            raise ValueError("option 'dataset' must be 'facility', 'generator' or 'us'")
-        return OutagePagesReader(self.options)
+        return OutagePagesReader(_checked(self.options))
+
+    def streamReader(self, schema):
+        return OutagePagesStreamReader(_checked(self.options))

@@ -34,9 +34,12 @@ def ingest_batch_sink(table_path: str, table):
 
 def stream_into_table(pages: DataFrame, table_path: str, table, checkpoint: str) -> None:
     """Ingest every answered page of the table's dataset, whatever its run or period."""
-    grain = schemas.grain(table)
-    records = answered_records(pages, grain.dataset)
-    run_available(records, ingest_batch_sink(table_path, grain), checkpoint, "append")
+    stream_records_into_table(answered_records(pages, schemas.grain(table).dataset), table_path, table, checkpoint)
+
+
+def stream_records_into_table(records: DataFrame, table_path: str, table, checkpoint: str) -> None:
+    """Ingest a stream of text records of the table's dataset, from landed pages or straight from the service."""
+    run_available(records, ingest_batch_sink(table_path, table), checkpoint, "append")
 
 
 def stream_refresh_sql(table: str) -> str:

@@ -5,8 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens import jobs
+from gridlens import jobs, schemas
+from gridlens.sources import paths, tables
 from gridlens.sources.remote import OutagePagesSource
+from gridlens.streaming.ingest import stream_records_into_table
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +54,25 @@ def test_failing_fetcher_fails_the_read(spark, capture):
     folder, _ = capture
     with pytest.raises(Exception, match="failed after 2 attempts"):
         _read(spark, folder + "/missing", attempts=2).collect()
+
+
+def test_stream_goes_on_after_the_last_day_taken(spark, tmp_path):
+    spark.dataSource.register(OutagePagesSource)
+    target = paths.scratch_path(spark, "national_outages")
+    tables.write_table(spark.createDataFrame([], schemas.NATIONAL.schema), target, "national_outages")
+
+    def land(days, outage):  # national records made up for the test
+        records = [{"period": f"2025-03-{d:02d}", "capacity": "100", "outage": outage, "percentOutage": "1"} for d in days]
+        (tmp_path / "us.json").write_text(json.dumps(records), encoding="utf-8")
+        stream = spark.readStream.format("outage_pages_api").options(
+            dataset="us", fetcher="gridlens.sources.remote:fetch_from_folder", folder=str(tmp_path), page_length="3",
+            retry_seconds="0", start="2025-03-02", settle_days="1").load()
+        stream_records_into_table(stream, target, "national_outages", str(tmp_path / "checkpoint"))
+        rows = tables.read_table(spark, target, "national_outages").collect()
+        return sorted((r.period.day, r.outage) for r in rows)
+
+    first = [(d, 5.0) for d in range(2, 10)]
+    assert land([], "5") == []
+    assert land(range(1, 11), "5") == first  # the newest day is left to settle
+    assert land(range(1, 11), "6") == first
+    assert land(range(1, 15), "7") == first + [(d, 7.0) for d in range(10, 14)]

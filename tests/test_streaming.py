@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.sources import paths, tables
-from gridlens.streaming import ingest, monitors, streaks
+from gridlens.streaming import ingest, monitors, runs, streaks
 from gridlens.streaming.sinks import batch_folder_sink, emitted_rows, latest_state
 from gridlens.streaming.source import page_stream
 
@@ -100,3 +100,24 @@ def test_runs_join_up_over_months(spark):
     found = streaks.unit_runs(streaks.month_runs(spark.createDataFrame(rows, schemas.UNIT.schema)))
     assert {r.generator: (r.longest_days, r.current_days, str(r.current_since)) for r in found.collect()} == {
         1: (4, 1, "2025-04-01"), 2: (7, 7, "2025-01-30"), 4: (2, 0, "None")}
+
+
+def test_runs_enter_once_when_their_last_page_comes(spark, sf001, scratch):
+    landing, progress = f"{scratch}/landing", f"{scratch}/progress"
+    names = ("unit_outages", "plant_outages", "national_outages")
+    targets = {t: paths.scratch_path(spark, t) for t in names}
+    for t in names:
+        tables.write_table(tables.read_table(spark, f"{sf001}/{t}.parquet", t), targets[t], t)
+    before = {t: tables.read_table(spark, targets[t], t).count() for t in names}
+    pages = spark.read.schema(schemas.PAGES_SCHEMA).parquet(f"{sf001}/outage_pages.parquet")
+    times = pages.selectExpr("percentile_approx(fetched_at, array(0.3, 0.6, 1.0))").first()[0]
+    start = None
+    for end in times:  # cuts through open runs; each step delivers the one before again
+        step = pages.where(F.col("fetched_at") <= end)
+        (step if start is None else step.where(F.col("fetched_at") > start)).coalesce(1).write.mode("append").parquet(landing)
+        log = runs.stream_ingest_runs(spark, page_stream(spark, landing), targets, progress)
+        assert_same(log, _con(landing, sf001), runs.STREAM_INGEST_RUNS_SQL)
+        start = times[times.index(end) - 1] if times.index(end) else None
+    added = {r[0]: r[1] for r in log.groupBy("dataset").agg(F.sum("rows_added")).collect()}
+    for t in names:
+        assert tables.read_table(spark, targets[t], t).count() == before[t] + added[schemas.grain(t).dataset]
