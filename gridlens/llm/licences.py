@@ -13,28 +13,56 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Names by which a licence is referred to.
+#: Names by which a licence is referred to, besides its identifier.
 NAMES = {
-    "MIT": ["MIT License", "MIT Licence"],
+    "MIT": ["MIT License", "Expat License"],
     "ISC": ["ISC License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD-3-Clause"],
+    "0BSD": ["Zero-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0", "Apache 2 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPL-2.0"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPL-3.0"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0"],
-    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPL v3", "GPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "ODbL-1.0": ["Open Database License 1.0", "Open Database License"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["The Unlicense"],
+    "WTFPL": ["Do What The F*ck You Want To Public License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
 } | {
-    f"CC-{terms}-{version}": [f"CC {terms} {version}", f"CC-{terms}-{version}"]
-    for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "3.0", "4.0")
+    f"CC-{terms}-{version}": [f"CC {terms} {version}", *(
+        f"Creative Commons {words} {version}{scope} License" for words in names for scope in ("", " International", " Unported", " Generic"))]
+    for terms, names in {
+        "BY": ["Attribution"],
+        "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+        "BY-NC": ["Attribution-NonCommercial"],
+        "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+        "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike"],
+        "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+    }.items() for version in ("2.0", "2.5", "3.0", "4.0")
 }
 #: What stands before the name in a sentence that puts a work under a licence.
-OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under", "SPDX-License-Identifier:",
-            *(f"This {work} is {put} under" for work in ("work", "project", "software", "document", "article")
-              for put in ("licensed", "released", "distributed"))]
+OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under", "Published under", "Dual-licensed under",
+            "SPDX-License-Identifier:", "License:"]
+#: Normalised sentences that put a work under a licence differ in how they open and what follows the name.
+_OPENING = (r"^(?:(?:this|the|our|all) (?:[a-z0-9]+ ){0,4}?(?:is|are) )?(?:made )?(?:dual )?"
+            r"(?:licensed|released|distributed|available|published|provided) under (?:the terms (?:and conditions )?of )?(?:the |an? )?")
+_CLOSING = r"(?: (?:see|refer to|as found in) .*| only| or later| licen[sc]e)+$"
+#: Fields name a licence too ("License: ..."); one that holds an expression, such as "MIT OR Apache-2.0", names each in it.
+_FIELD = r"""\blicen[sc]e(?:-identifier)?["']?[ \t]*[:=][ \t]*["']?"""
+_EXPRESSION = (rf"(?:{_FIELD}\(*|(?!^)\G[ \t]+(?:or|and)[ \t]+\(*)([a-z0-9][a-z0-9.+-]*[a-z0-9+])(?:[ \t]+with[ \t]+[a-z0-9.-]+)?\)*"
+               r"""(?=[ \t]*(?:["',;*\n]|-->|$|(?:or|and)[ \t]))""")
 #: Sentences of the licences' own texts and notices.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -93,19 +121,21 @@ def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def canonical(sentence: str) -> str:
+    """A normalised sentence; one that puts a work under a licence as "under" and the licence's name."""
+    opened = re.sub(_OPENING, "under ", sentence)
+    return re.sub(_CLOSING, "", opened) if opened.startswith("under ") else opened
+
+
 def known_sentences() -> dict[tuple[str, ...], str]:
     """The normalised parts of each sentence to its identifier."""
     def parts(text: str) -> tuple[str, ...]:
-        return tuple(filter(None, map(normalised, re.split(BREAKS["by_sentence"], text))))
+        return tuple(canonical(part) for part in filter(None, map(normalised, re.split(BREAKS["by_sentence"], text))))
 
     known = {parts(text): name for name, text in SENTENCES.items()}
     for name, aliases in NAMES.items():
-        for alias in aliases:
-            for opening in OPENINGS:
-                for article in ("", "the "):
-                    known[parts(f"{opening} {article}{alias}")] = f"named-{name}"
-        for suffix in ("", "-only", "-or-later") if "GPL" in name else ("",):
-            known[parts(f"SPDX-License-Identifier: {name}{suffix}")] = f"named-{name}"
+        for alias in (name, *aliases):
+            known[parts(f"Licensed under {alias}")] = f"named-{name}"
     return known
 
 
@@ -121,9 +151,14 @@ def _identifiers(text: Column, breaks: str, known: dict[str, str]) -> Column:
     """Identifiers of the known sentences and parts of a text, in order, between bars; others leave only their bars."""
     found = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     single = [part for part in known if " " not in part]
-    plain = F.transform(F.split(F.lower(text), breaks), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
+    lower = F.lower(text)
+    each = F.regexp_replace(lower, _EXPRESSION, "\n\nlicensed under $1\n\n")
+    fields = F.when(F.contains(lower, F.lit("licen")), F.regexp_replace(each, _FIELD, "\n\nlicensed under ")).otherwise(lower)
+    plain = F.transform(F.split(fields, breaks), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
     plain = F.transform(plain, lambda s: F.when(F.endswith(s, F.lit("permission")), F.regexp_replace(s, _HOLDER, _ANY_HOLDER))
                         .otherwise(s))
+    opened = F.transform(plain, lambda s: F.when(F.contains(s, F.lit(" under ")), F.regexp_replace(s, _OPENING, "under ")).otherwise(s))
+    plain = F.transform(opened, lambda s: F.when(F.startswith(s, F.lit("under ")), F.regexp_replace(s, _CLOSING, "")).otherwise(s))
     ids = F.transform(F.filter(plain, lambda s: s != ""), lambda s: F.coalesce(
         F.when(F.contains(s, F.lit(" ")) | s.isin(single), F.try_element_at(found, s)), F.lit("")))
     return F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
@@ -146,7 +181,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     """The licences that every document (`doc_id`, `text`) is put under.
 
     Returns `doc_id`, `licences` (sorted identifiers, each once), `n_licences` and `sentences`
-    (the known sentences, in text order). Sentences may stand on a line of their own or be
+    (the known sentences, in text order). Licence fields, such as SPDX lines, count as one sentence an identifier. Sentences may stand on a line of their own or be
     wrapped over several. Null and empty texts have none; repeated rows are each answered.
     """
     lower = F.lower(F.coalesce("text", F.lit("")))
