@@ -23,8 +23,8 @@ from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL,
                                          validate_records)
 from gridlens.sources import paths
 from gridlens.sources.pages import complete_pages, page_records, paged_extract, paged_records_sql
-from gridlens.sources.tables import (append_rows, current_version, is_distinct, last_period, publish_version,
-                                     read_table, write_table)
+from gridlens.sources.tables import (append_rows, current_version, is_distinct, publish_version, read_table,
+                                     table_extent, write_table)
 
 
 def _grain(name) -> schemas.Grain:
@@ -164,8 +164,7 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
     chosen = complete_pages(fresh).checkpoint()  # one narrow row per page
     records = page_records(fresh, chosen)
     if is_distinct(spark, path):
-        before_n = read_table(spark, path, grain).count()
-        mark_before = last_period(spark, path, grain)
+        before_n, _, mark_before = table_extent(spark, path, grain)
         typed = type_records(after_mark(records, mark_before, lookback_days), grain).persist()
         try:
             append_new_rows(typed, path, grain)
@@ -178,10 +177,9 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
         typed = type_records(after_mark(records, mark_before, lookback_days), grain)
         write_table(stored.unionByName(typed), path, grain, distinct=True)
     log_taken_runs(chosen, path, lookback_days)
-    after = read_table(spark, path, grain)
-    r = after.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
-    return {"table_name": grain.table, "mark_before": mark_before, "mark_after": r["m"],
-            "rows_before": before_n, "rows_after": int(r["n"])}
+    after = table_extent(spark, path, grain, keep=True)  # reads the files just written
+    return {"table_name": grain.table, "mark_before": mark_before, "mark_after": after.last_period,
+            "rows_before": before_n, "rows_after": after.records}
 
 
 REFRESH_SCHEMA = T.StructType([

@@ -12,6 +12,10 @@ file ``_LAYER`` says which version the rest comes from and which of its months a
 replaced.  Correcting a few months thus rewrites those alone, and readers still see all
 of the change or none.
 
+Counts and period ranges can be kept beside the versions, one entry per data file. Data files
+never change once written, so an entry stays true for as long as its file is part of the table,
+and only files without one need reading.
+
 Any other Parquet path (a single file or a plain folder) is read as it is, so tables
 produced elsewhere can be queried and used as the starting point of a refresh.
 """
@@ -20,7 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +43,7 @@ _SUCCESS = "_SUCCESS"
 # rows through ``append_new_rows`` keep that true.
 _DISTINCT = "_DISTINCT"
 _LAYER = "_LAYER"
+_STATISTICS = "statistics"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # rows without a period
 
 
@@ -233,10 +241,53 @@ def append_rows(df: DataFrame, path: str, table: str | schemas.Grain) -> None:
     _laid_out(df, grain).write.mode("append").partitionBy(MONTH_COLUMN).parquet(version)
 
 
+class Extent(NamedTuple):
+    """How many rows a table has, and its first and last day (None without any)."""
+
+    records: int
+    first_period: dt.date | None
+    last_period: dt.date | None
+
+
+def _kept_entries(spark: SparkSession, path: str) -> list[str]:
+    return sorted(paths.children(spark, f"{path}/{_STATISTICS}"))
+
+
+def table_extent(spark: SparkSession, path: str, table: str | schemas.Grain, keep: bool = False) -> Extent:
+    """The extent of a table, from the entries kept for its files; files without one are read, ``period`` alone.
+
+    With ``keep`` the entries are stored for next time. They pass through the Spark driver,
+    which holds the list of a table's files anyway. Tables not written here are read.
+    """
+    rows = read_table(spark, path, table)
+    measures = F.count(F.lit(1)), F.min("period"), F.max("period")
+    if current_version(spark, path) is None:
+        return Extent(*rows.agg(*measures).first())
+
+    def in_table(file: str) -> str:
+        return "/".join(file.split("/")[-3:])  # version, month and name
+
+    files = {in_table(f): unquote(f) for f in rows.inputFiles()}
+    kept = _kept_entries(spark, path)
+    entries = json.loads(paths.read_text(spark, f"{path}/{_STATISTICS}/{kept[-1]}")) if kept else {}
+    entries = {file: entry for file, entry in entries.items() if file in files}
+    missing = {file: full for file, full in files.items() if file not in entries}
+    if missing:
+        found = (spark.read.schema("period date").parquet(*missing.values())
+                 .groupBy(F.col("_metadata.file_path").alias("file")).agg(*measures).collect())
+        entries |= dict.fromkeys(missing, (0, None, None))  # files without rows
+        entries |= {in_table(file): (n, *(day and day.isoformat() for day in ends)) for file, n, *ends in found}
+        if keep:
+            name = f"{len(kept):08d}-{uuid.uuid4().hex[:12]}.json"
+            paths.write_text(spark, f"{path}/{_STATISTICS}/{name}", json.dumps(entries))
+    days = [dt.date.fromisoformat(day) for _, *ends in entries.values() for day in ends if day]
+    return Extent(sum(n for n, *_ in entries.values()), min(days, default=None), max(days, default=None))
+
+
 def last_period(spark: SparkSession, path: str, table: str | schemas.Grain):
     """High-water mark of a table: its latest ``period``, or None when it is missing or empty.
 
-    For tables written here only the newest month partition is scanned.
+    For tables written here the entries kept for their files tell it, or else a scan of the newest month alone.
     """
     grain = schemas.grain(table) if isinstance(table, str) else table
     try:
@@ -245,6 +296,8 @@ def last_period(spark: SparkSession, path: str, table: str | schemas.Grain):
         return None
     version = current_version(spark, path)
     if version is not None:
+        if _kept_entries(spark, path):
+            return table_extent(spark, path, grain).last_period
         months = sorted(n.split("=", 1)[1] for names in _layers(spark, version).values() for n in names
                         if not n.endswith(_NO_MONTH))
         if months:
@@ -288,12 +341,8 @@ def table_status(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     rows = []
     for name, path in tables.items():
         try:
-            df = read_table(spark, path, name)
-            r = df.agg(F.count(F.lit(1)).alias("n"), F.min("period").alias("lo"),
-                       F.max("period").alias("hi")).first()
-            rows.append((name, True, int(r["n"]),
-                         None if r["lo"] is None else r["lo"].isoformat(),
-                         None if r["hi"] is None else r["hi"].isoformat(), None))
+            records, *ends = table_extent(spark, path, name)
+            rows.append((name, True, records, *(day and day.isoformat() for day in ends), None))
         except Exception as err:  # reported per table, by design
             rows.append((name, False, None, None, None, f"{type(err).__name__}: {err}"[:500]))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
@@ -317,7 +366,7 @@ def stored_paths(data_dir: str) -> dict[str, str]:
 
 
 __all__ = [
-    "MONTH_KEY", "read_table", "filter_period", "write_table", "append_rows", "last_period",
+    "MONTH_KEY", "read_table", "filter_period", "write_table", "append_rows", "last_period", "table_extent",
     "mark_frame", "table_status", "stored_paths", "current_version", "is_distinct",
 ]
 

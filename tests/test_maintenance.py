@@ -132,3 +132,31 @@ def test_summaries_grow_by_the_new_rows_alone(spark, sf0001, scratch):
     for t in NAMES:
         tables.write_table(anew[t], again[t], t)
     assert contents(summaries.maintain_monthly_summaries(spark, pages, again)) == later
+
+
+def test_kept_figures_follow_appends_and_replaced_months(spark, sf0001, scratch):
+    path = f"{scratch}/plants"
+    rows = tables.read_table(spark, f"{sf0001}/plant_outages.parquet", "plant_outages").filter("period is not null")
+    undated = rows.limit(2).withColumn("period", F.lit(None).cast("date"))
+    last = rows.agg(F.max("period")).first()[0]
+
+    def check(keep=False):
+        seen = tables.read_table(spark, path, "plant_outages").agg(F.count(F.lit(1)), F.min("period"), F.max("period")).first()
+        assert tables.table_extent(spark, path, "plant_outages", keep) == tuple(seen)
+        assert tables.last_period(spark, path, "plant_outages") == seen[2]
+
+    tables.write_table(rows.filter(F.col("period") < last), path, "plant_outages")
+    check()
+    check(keep=True)
+    tables.append_rows(rows.filter(F.col("period") == last).unionByName(undated), path, "plant_outages")
+    check()  # the appended files have no entry yet
+    check(keep=True)
+    tables.replace_months(rows.filter(F.col("period") == last), path, "plant_outages", [last.strftime("%Y-%m")])
+    check(keep=True)
+    for file in tables.read_table(spark, path, "plant_outages").inputFiles():  # figures alone answer, without the data
+        with open(file.removeprefix("file://"), "wb") as data:
+            data.write(b"no longer readable")
+    status = tables.table_status(spark, {"plant_outages": path}).first()
+    assert status.error is None and status.last_period == last.isoformat() and status.records > 0
+    tables.write_table(rows.limit(0), path, "plant_outages")
+    check(keep=True)
