@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import components
-from gridlens.llm.groups import BLOCK, UNIT, in_units, sized, spanning_links, units
+from gridlens.llm.groups import UNIT, in_units, sized, spanning_links, units
 from gridlens.llm.storage import stored
 
 #: Hyperplanes per pass; their signs, most significant first, are the sort code.
@@ -104,7 +104,7 @@ def _ranked(codes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int = 12, window: int = 256,
-                           seed: int = 7, recall: float = 0.99) -> DataFrame:
+                           seed: int = 7, recall: float = 0.99, exact: bool = False) -> DataFrame:
     """Links and component of every row of `vectors` (columns `vec_id`, `embedding`).
 
     Returns `vec_id`, `n_links` (other rows whose vector reaches `cosine`), `component_id`
@@ -114,8 +114,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
 
     Each pass compares a vector with at least the next `window` ones in its order. There are
     at least `passes`, and as many as find a pair just at `cosine` with a chance of `recall`
-    among evenly spread vectors; where comparing all pairs takes no more, that is done. Links inside a
-    component are then counted between all its members, so a dense component has no limit
+    among evenly spread vectors. With `exact`, all pairs are compared instead, in blocks: nothing is
+    missed, and the work grows with the square of the table. Either way, links inside a
+    component are counted between all its members, so a dense component has no limit
     on links.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -126,13 +127,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int
     found = _centres(distinct)
     n = sum(count for count, _ in found.values())
     needed = max((passes_needed(n, cosine, recall, window, float(mean @ mean)) for _, mean in found.values()), default=1)
-    all_pairs = needed > passes and needed * (1 + window / RUN) >= n / BLOCK
     centres = {length: mean for length, (_, mean) in found.items()}
     codes = distinct.select("item", F.posexplode(_sort_codes(max(passes, needed), seed, centres)("embedding")).alias("turn", "code"))
     run = F.floor(F.col("rank") / RUN)
     # the first `window` of a run are also compared with the run before it
     runs = F.when((F.col("rank") % RUN < window) & (run > 0), F.array(run, run - 1)).otherwise(F.array(run))
-    if all_pairs:
+    if exact:
         keys = UNIT
         neighbours = in_units(distinct.select(F.lit(0).alias("group"), F.lit(n).alias("n"), "item", "embedding"), "item")
     else:
