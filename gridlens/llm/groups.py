@@ -15,13 +15,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 512
+#: A group whose members weigh more than this on average, in bytes, is dealt into more blocks.
+MEMBER_BYTES = 1 << 17
+#: Keys of which `spread_join` cuts the rows into pieces: fewer than this many.
+HOT_KEYS = 1000
+#: Rows of a key that always stay in one piece.
+PIECE_ROWS = 1000
 #: Columns that name a unit of work: the group and its two blocks.
 UNIT = ["group", "low", "high"]
 
 
-def sized(members: DataFrame) -> DataFrame:
-    """Add `n`, the size of each row's `group`; meant for narrow rows, before texts or vectors join them."""
-    return members.join(members.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
+def spread_join(many: DataFrame, one: DataFrame, key: str, rows: int) -> DataFrame:
+    """Inner join by `key` in which no task has to take all rows of a frequent one.
+
+    `one` tells in `n` how many rows of `many` hold the key; over its distinct keys these add
+    up to `rows` at most. Keys with more than a `HOT_KEYS`th of them are cut into pieces, and
+    the rows of `one` go to every piece. `n` is not returned.
+    """
+    piece = max(rows // HOT_KEYS, PIECE_ROWS)
+    pieces = F.ceil(F.col("n") / piece)
+    hot = one.where(F.col("n") > piece).select(key, pieces.alias("_pieces")).distinct()
+    salt = F.pmod(F.xxhash64(*many.columns), F.coalesce("_pieces", F.lit(1).cast("long")))
+    dealt = many.join(F.broadcast(hot), key, "left").withColumn("_piece", salt).drop("_pieces")
+    copies = one.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(pieces, F.lit(1)) - 1)))
+    return dealt.join(copies.drop("n"), [key, "_piece"]).drop("_piece")
+
+
+def sized(members: DataFrame, size: str | None = None) -> DataFrame:
+    """Add `n`, the size of each row's `group`; meant for narrow rows, before texts or vectors join them.
+
+    With `size`, a column of bytes, heavy groups count as more members, so that the blocks
+    they are dealt into stay within `BLOCK` times `MEMBER_BYTES` or so.
+    """
+    n = F.count(F.lit(1))
+    if size:
+        n = F.when(n > 1, F.greatest(n, F.ceil(F.sum(size) / MEMBER_BYTES))).otherwise(n)
+    return members.join(members.groupBy("group").agg(n.alias("n")), "group")
 
 
 def in_units(members: DataFrame, item: str, block: int = BLOCK) -> DataFrame:

@@ -137,8 +137,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: str = "0.8
     Repeated rows are classed alike and all returned; other columns are ignored.
 
     Equal sets are represented by one row from the start, so exact copies cost nothing
-    further. Memory per task depends on neither the number of copies nor that of near
-    copies; the comparisons inside one family grow with the square of its distinct texts.
+    further. Memory per task depends on neither the number of copies, nor that of near
+    copies, nor their length, as long as one text's set fits; the comparisons inside one family grow with the square of its distinct texts.
     """
     share = Fraction(similarity)
     text = F.col("text").cast("binary")
@@ -147,8 +147,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: str = "0.8
     sets = stored(prints.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min("doc_id").alias("item"), F.first("bands").alias("bands"),
                        F.first("signature").alias("signature")), "shingle-sets")
-    families = stored(sized(_candidate_families(sets, float(share)).select(
-        F.col("root").alias("group"), F.col("node").alias("doc_id"))), "families")
+    # families are sized by the bytes of their sets, as long texts have large ones
+    families = stored(_candidate_families(sets, float(share)).join(prints, F.col("node") == F.col("doc_id"))
+                      .groupBy(F.col("root").alias("group"), "doc_id").agg(F.sum(8 * F.col("n_shingles")).alias("size")),
+                      "family-members")
+    families = stored(sized(families, "size").drop("size"), "families")
     shingles = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t, words).tobytes()), "binary")
     members = documents.select("doc_id", "text").join(light(families), "doc_id").select(
         "group", "n", F.col("doc_id").alias("item"), shingles(text).alias("shingles"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.groups import whole_groups
+from gridlens.llm.groups import spread_join, whole_groups
 from gridlens.llm.shingles import _powers, mix
 from gridlens.llm.storage import stored
 
@@ -207,9 +207,10 @@ def repeated_spans(documents: DataFrame, length: int = 400, frequent: int = FREQ
                           F.inline(F.arrays_zip("gram", "first", "starts", "anchor")))
     # a gram counts if it stands at two places, copies of one text taken together
     place = F.struct("key", "anchor")
-    often = (each.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min(place).alias("a"), F.max(place).alias("b"))
-             .where("a <> b").select("gram", "members"))
-    wanted = (each.join(often, "gram").groupBy("doc_id", "key")
+    often = stored(each.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), F.min(place).alias("a"), F.max(place).alias("b"))
+                   .where("a <> b").select("gram", "members"), "repeated-grams")
+    rows = often.agg(F.sum("members")).first()[0] or 0
+    wanted = (spread_join(each, often.withColumn("n", F.col("members")), "gram", rows).groupBy("doc_id", "key")
               .agg(*(F.collect_list(c).alias(c) for c in ("gram", "first", "starts", "anchor", "members")))
               .join(texts.select("text_key", F.col("first_id").alias("doc_id"), F.xxhash64("text_key").alias("key")),
                     ["doc_id", "key"]).withColumnRenamed("doc_id", "first_id"))
