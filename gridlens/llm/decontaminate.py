@@ -1,10 +1,10 @@
 """Test passages in training text, found through a positional inverted index.
 
-The index holds, for every term that a search starts from, its postings: document,
-position and the words around it. A search starts from the rarest term of a passage in
-the training text; the lists of its other terms, each shifted by the term's place in the
-passage, are intersected with that one through the stored neighbours. A start at which
-all terms meet is an exact phrase, one at which most do a proximity match.
+The index holds postings, document and position, of the terms that searches use. A search
+takes the lists of a passage's rarest terms in the training text, shifts each by the term's
+place in the passage and intersects them: where they meet, the passage may start. The words
+there are then compared with all of the passage. If all are equal it is an exact phrase, if
+most are a proximity match.
 """
 
 from __future__ import annotations
@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.llm.groups import spread_join
 from gridlens.llm.storage import light, stored
 
+#: Lists that must meet where a passage may start.
+LISTS = 3
+
 #: What separates words: ASCII other than letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,42 +43,52 @@ def passages(items: DataFrame, length: int = 10) -> DataFrame:
             .groupBy("words").agg(F.collect_set("item_id").alias("item_ids")))
 
 
+def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place (`doc_id`, `at`, from 0) of the given terms in the documents."""
+    # full lower case is coarser than A-Z alone and cheaper; the words are compared exactly later
+    tokens = documents.select("doc_id", F.posexplode(_words(F.col("text"))).alias("at", "word"))
+    return tokens.select(F.lower("word").alias("term"), "doc_id", "at").join(light(terms), "term")
+
+
 def find_passages(documents: DataFrame, runs: DataFrame, at_least: float = 1.0) -> DataFrame:
     """Places in `documents` (`doc_id`, `text`) where a run of `runs` (`words`, `item_ids`) occurs.
 
     Returns `doc_id`, `start` (word number from 1), `n` (words of the run), `n_equal` (words
-    in place) and `item_ids`. Exact phrases have n_equal = n. With `at_least` below 1, places
-    where that share of the words agrees, the rarest of the run's words that occur among them, are returned too.
-    Words are compared with A-Z read as a-z.
+    in place) and `item_ids`. Exact phrases have n_equal = n. With `at_least` below 1, all places
+    where that share of the words agrees are returned too.
+    Words are compared with A-Z read as a-z. Rows without a doc_id have no places.
     """
+    # as many words of a run may differ; that many more lists are searched, any of which may then be missing
+    spare = F.size("words") - F.ceil(F.size("words") * F.lit(at_least) - 1e-9)
+    runs = runs.withColumn("run", F.md5(F.concat_ws(" ", "words"))).withColumn("spare", spare)
+    places = runs.select("run", "spare", F.posexplode("words").alias("offset", "word")).withColumn("term", F.lower("word"))
+    frequency = stored(_postings(documents, places.select("term").distinct()).groupBy("term")
+                       .agg(F.count(F.lit(1)).alias("n")), "term-counts")
+    by_rarity = Window.partitionBy("run").orderBy("n", "offset")
+    lists = stored(places.join(frequency, "term", "left").fillna(0, "n")
+                   .withColumn("turn", F.row_number().over(by_rarity)).where(F.col("turn") <= F.col("spare") + LISTS)
+                   .withColumn("needed", F.max("turn").over(Window.partitionBy("run")) - F.col("spare"))
+                   .where("n > 0").select("run", "offset", "term", "needed", "n"), "lists")
+
+    used = lists.groupBy("term").agg(F.first("n").alias("n"))
+    postings = stored(_postings(documents.where("doc_id is not null"), used.select("term")), "postings")
+    total = used.agg(F.sum("n")).first()[0] or 0
+    start = F.col("at") - F.col("offset") + 1
+    met = stored(spread_join(postings, lists, "term", total).select("run", "needed", "doc_id", start.alias("start"))
+                 .where("start >= 1").groupBy("run", "needed", "doc_id", "start").agg(F.count(F.lit(1)).alias("lists"))
+                 .where("lists >= needed").select("run", "doc_id", "start"), "meeting-places")
+
+    # the words at those places, read once for all runs that may start there
     longest = runs.agg(F.max(F.size("words"))).first()[0] or 1
-    # full lower case is coarser than A-Z alone and cheaper; the comparison below is exact
-    tokens = documents.select("doc_id", _words(F.col("text")).alias("all")).select(
-        "doc_id", "all", F.posexplode("all").alias("at", "word")).withColumn("term", F.lower("word"))
-    places = runs.select("words", "item_ids", F.posexplode("words").alias("offset", "word")).withColumn(
-        "term", F.lower("word"))
-    vocabulary = places.select("term").distinct()
-    frequency = tokens.select("term").join(light(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    # A term that occurs nowhere rules out its run as a phrase, but not for proximity matches.
-    uses = F.coalesce("n", F.lit(0))
-    rarest = F.min(F.when((uses > 0) | F.lit(at_least >= 1), F.struct(uses.alias("n"), "offset", "term")))
-    searches = stored(places.join(frequency, "term", "left")
-                      .groupBy("words").agg(rarest.alias("rarest"), F.first("item_ids").alias("item_ids"))
-                      .select("words", "item_ids", "rarest.offset", "rarest.term", "rarest.n")
-                      .where("n > 0"), "searches").drop("n")
-
-    first = F.greatest(F.col("at") + 2 - longest, F.lit(1))
-    postings = stored(tokens.join(light(searches.select("term").distinct()), "term")
-                      .select("term", "doc_id", (F.col("at") + 1).alias("at"), first.alias("first"),
-                              _ascii_lower(F.slice("all", first, 2 * longest - 1)).alias("around")), "postings")
-    start = F.col("at") - F.col("offset")
-    there = F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.size("words"))
-    equal = F.when(there == F.col("words"), F.size("words"))
-    if at_least < 1:
-        agree = F.zip_with(there, "words", lambda a, b: F.when(a == b, 1).otherwise(0))
-        equal = F.aggregate(agree, F.lit(0), lambda total, x: total + x)
-    return (postings.join(searches, "term").where((start >= 1) & (equal >= F.size("words") * F.lit(at_least)))
-            .select("doc_id", start.alias("start"), F.size("words").alias("n"), equal.alias("n_equal"), "item_ids"))
+    starts = met.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    there = (documents.join(light(starts, met), "doc_id").select("doc_id", _words(F.col("text")).alias("all"), "starts")
+             .select("doc_id", "all", F.explode("starts").alias("start"))
+             .select("doc_id", "start", _ascii_lower(F.slice("all", F.col("start"), longest)).alias("there")))
+    agree = F.zip_with(F.slice("there", F.lit(1), F.size("words")), "words", lambda a, b: F.when(a == b, 1).otherwise(0))
+    equal = F.aggregate(agree, F.lit(0), lambda total, x: total + x)
+    return (met.join(there, ["doc_id", "start"]).join(runs, "run")
+            .select("doc_id", "start", F.size("words").alias("n"), equal.alias("n_equal"), "item_ids", "spare")
+            .where("n_equal >= n - spare").drop("spare"))
 
 
 def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:

@@ -24,10 +24,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 BROADCAST_ROWS = 500_000
 
 
-def light(frame: DataFrame) -> DataFrame:
+def light(frame: DataFrame, made_of: DataFrame | None = None) -> DataFrame:
     """A stored frame of narrow rows, marked for broadcast if it has at most `BROADCAST_ROWS`.
 
     Joined with texts, a light frame spares shuffling them; a larger one is joined by a
-    shuffle, with the same result.
+    shuffle, with the same result. Where rows hold lists, `made_of` has a row per element
+    and is counted instead.
     """
-    return F.broadcast(frame) if frame.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else frame
+    rows = frame if made_of is None else made_of
+    return F.broadcast(frame) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else frame
