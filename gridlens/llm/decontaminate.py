@@ -16,7 +16,7 @@ from gridlens.llm.groups import spread_join
 from gridlens.llm.storage import light, stored
 
 #: Lists that must meet where a passage may start.
-LISTS = 3
+LISTS = 2
 
 #: What separates words: ASCII other than letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
