@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.functions import month_key, offline
+from gridlens.operators.dealing import task_count
 from gridlens.plans.units import UNIT_KEY, UNIT_ORDER, identified
 from gridlens.sources.tables import read_table
 from gridlens.streaming.ingest import STREAM_REFRESH_UNITS_SQL
@@ -32,19 +33,22 @@ def month_runs(units: DataFrame) -> DataFrame:
     after the last one and the day they began (``last_since``), whether the month has no online
     row (``unbroken``), and its latest period. Rows are ordered as for the longest streak.
     """
-    in_order = (Window.partitionBy(*MONTH_KEY_COLUMNS).orderBy(*UNIT_ORDER)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    online_so_far = F.sum(F.when(offline(), 0).otherwise(1)).over(in_order)
-    runs = (identified(units).select(*UNIT_KEY, _month(), *UNIT_ORDER).withColumn("run", online_so_far)
-            .groupBy(*MONTH_KEY_COLUMNS, "run")
-            .agg(F.count_if(offline()).alias("days"), F.min(F.when(offline(), F.col("period"))).alias("since"),
-                 F.max("period").alias("last_period")))
-    return (runs.groupBy(*MONTH_KEY_COLUMNS)
-            .agg(F.max("days").alias("longest"), F.max(F.when(F.col("run") == 0, F.col("days")).otherwise(0)).alias("first_days"),
-                 F.max_by(F.struct("days", "since"), "run").alias("end"), (F.max("run") == 0).alias("unbroken"),
-                 F.max("last_period").alias("last_period"))
-            .select(*MONTH_KEY_COLUMNS, "longest", "first_days", F.col("end.days").alias("last_days"),
-                    F.col("end.since").alias("last_since"), "unbroken", "last_period"))
+    # Running figures over one sort; the last row of a month then holds the month's, and nothing is grouped.
+    order = Window.partitionBy(*MONTH_KEY_COLUMNS).orderBy(*UNIT_ORDER)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = identified(units).select(*UNIT_KEY, _month(), *UNIT_ORDER)
+    placed = (rows.repartition(task_count(units), *MONTH_KEY_COLUMNS)
+              .withColumns({"place": F.count(F.lit(1)).over(so_far), "next": F.lead(F.lit(1)).over(order)})
+              .withColumn("online", F.coalesce(F.max(F.when(offline(), None).otherwise(F.col("place"))).over(so_far), F.lit(0)))
+              .withColumn("days", F.col("place") - F.col("online")))
+    return (placed.withColumns({
+                "longest": F.max("days").over(so_far),
+                "first_days": F.max(F.when(F.col("online") == 0, F.col("days")).otherwise(0)).over(so_far),
+                "since": F.max(F.when(F.col("days") == 1, F.col("period"))).over(so_far)})  # a run's first row; periods ascend
+            .where(F.col("next").isNull())
+            .select(*MONTH_KEY_COLUMNS, "longest", "first_days", F.col("days").alias("last_days"),
+                    F.when(F.col("days") > 0, F.col("since")).alias("last_since"), (F.col("online") == 0).alias("unbroken"),
+                    F.col("period").alias("last_period")))
 
 
 def unit_runs(months: DataFrame) -> DataFrame:
