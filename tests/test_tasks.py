@@ -30,3 +30,8 @@ def small_tasks(monkeypatch):
 
 def test_month_runs_get_tasks_by_rows(units, small_tasks):
     assert month_runs(units).rdd.getNumPartitions() == 55
+
+
+def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
+    plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
