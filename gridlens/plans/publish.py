@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.operators.dealing import task_count
 from gridlens.operators.positions import with_positions
 from gridlens.sources.tables import current_version, new_version, publish_version
 
@@ -66,20 +67,25 @@ def publish_browse_pages(df: DataFrame, order: list[str], path: str, page_rows:
     """Publish all rows of a table as numbered pages with an index; returns the index.
 
     Rows are put in ``order`` (ascending, nulls first) and get their ``position`` in it and
-    their ``page``, both from 1. Files hold ranges of positions, so reading one page touches
-    one or two of them. The index has a row per page: its number of rows and the ``labels``
+    their ``page``, both from 1. Files hold ranges of whole pages, so reading one page touches
+    one of them. The index has a row per page: its number of rows and the ``labels``
     of its first and last row; an empty table has one page without rows.
     """
     spark = df.sparkSession
 
     version = new_version(spark, path)
+    total, files = df.count(), task_count(df)
+    pages_a_file = max(1, -(-total // (page_rows * files)))
     placed = with_positions(df, [F.col(c).asc_nulls_first() for c in order])
-    (placed.withColumn("page", F.ceil(F.col("position") / page_rows).cast("long")).sortWithinPartitions("position")
+    (placed.withColumn("page", F.ceil(F.col("position") / page_rows).cast("long"))
+     .repartitionById(files, F.floor((F.col("page") - 1) / pages_a_file).cast("int")).sortWithinPartitions("position")
      .write.parquet(f"{version}/pages"))
     rows = spark.read.parquet(f"{version}/pages")
     label = F.struct("position", *labels)
-    found = rows.groupBy("page").agg(F.count(F.lit(1)).alias("rows"), F.min(label).alias("first"), F.max(label).alias("last"))
-    if rows.isEmpty():
+    ends = rows.filter((F.col("position") % page_rows).isin(0, 1 % page_rows) | (F.col("position") == total))  # of each page
+    found = (ends.groupBy("page").agg(F.min(label).alias("first"), F.max(label).alias("last"))
+             .withColumn("rows", F.col("last.position") - F.col("first.position") + 1))
+    if total == 0:
         found = spark.range(1, 2).select(F.col("id").alias("page"), F.lit(0).cast("long").alias("rows")).join(
             found.drop("rows"), "page", "left")
     (found.select("page", "rows", *(F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in labels))

@@ -32,6 +32,18 @@ def test_month_runs_get_tasks_by_rows(units, small_tasks):
     assert month_runs(units).rdd.getNumPartitions() == 55
 
 
+def test_browse_pages_lie_in_one_file_each(units, small_tasks, tmp_path):
+    publish.publish_browse_pages(units, units.columns, str(tmp_path / "pages"), 7)
+    stored = publish.published(units.sparkSession, str(tmp_path / "pages"), "pages")
+    files = stored.groupBy("page").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert files.agg(F.max("n"), F.count("n")).first()[:] == (1, 158)
+    assert stored.select("_metadata.file_path").distinct().count() > 20
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
 def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
     plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
