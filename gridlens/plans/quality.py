@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import exact_sums, exact_total, first_value_nulls_first
+from gridlens.operators.dealing import task_count
 from gridlens.operators.validate import utc_date
 from gridlens.operators.runs import coverage_gaps as _gaps
 from gridlens.plans.national import one_row_per_day
@@ -180,18 +181,19 @@ def unit_plant_reconciliation(units: DataFrame, plants: DataFrame, tolerance: fl
     Both sides are reduced to one row per plant-day before a full outer join on
     (facility, period).
     """
-    # One shuffle by plant-day; the distinct rows, the per-unit and the per-plant-day
-    # aggregations all run within it.
-    rows = units.repartition("facility", "period").distinct()
-    short, long = exact_sums("outage")
-    per_unit = (rows.groupBy("facility", "period", "generator")
-                .agg(short.alias("s"), long.alias("l")))
-    unit_side = (per_unit.groupBy("facility", "period")
-                 .agg(exact_total(F.sum("s"), F.sum("l")).alias("unit_outage_mw"),
-                      F.count("generator").alias("units")))
+    # One shuffle by plant-day and one sort in it: a row that equals the one before is a
+    # repeat, and a unit's first row counts the unit. Plants are dealt to the same tasks.
+    tasks = task_count(units)
+    unit = Window.partitionBy("facility", "period", "generator").orderBy("capacity", "outage", "percentOutage")
+    measures = F.struct("capacity", "outage", "percentOutage")
+    rows = (units.repartition(tasks, "facility", "period").withColumn("_before", F.lag(measures).over(unit))
+            .filter(~F.col("_before").eqNullSafe(measures)))
+    first = F.when(F.col("_before").isNull(), F.col("generator"))
+    unit_side = (rows.groupBy("facility", "period")
+                 .agg(exact_total(*exact_sums("outage")).alias("unit_outage_mw"), F.count(first).alias("units")))
     # The plant-day's first row in order of outage, capacity, ... carries the
     # smallest outage, or null when any row's outage is null.
-    plant_side = (plants.groupBy("facility", "period")
+    plant_side = (plants.repartition(tasks, "facility", "period").groupBy("facility", "period")
                   .agg(first_value_nulls_first("outage").alias("plant_outage_mw"))
                   .withColumn("has_plant", F.lit(True)))
     unit_side = unit_side.withColumn("has_units", F.lit(True))

@@ -32,6 +32,13 @@ def test_month_runs_get_tasks_by_rows(units, small_tasks):
     assert month_runs(units).rdd.getNumPartitions() == 55
 
 
+def test_reconciliation_gets_tasks_by_rows(units, small_tasks):
+    plants = units.select("facility", F.lit("A").alias("facilityName"), "period", "capacity", F.lit(999.0).alias("outage"), "percentOutage")
+    found = quality.unit_plant_reconciliation(units, plants)
+    assert found.rdd.getNumPartitions() == 55
+    assert {r["units"] for r in found.collect()} == {20}
+
+
 def test_browse_pages_lie_in_one_file_each(units, small_tasks, tmp_path):
     publish.publish_browse_pages(units, units.columns, str(tmp_path / "pages"), 7)
     stored = publish.published(units.sparkSession, str(tmp_path / "pages"), "pages")
