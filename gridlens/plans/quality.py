@@ -51,13 +51,15 @@ FROM n WHERE date_diff('day', period, nxt) > 1
 def duplicate_keys(units: DataFrame) -> DataFrame:
     """Unit-table keys holding more than one row: exact repeats versus revisions.
 
-    Rows are first collapsed to distinct rows with their multiplicity (one partial
-    aggregation), then counted per key; a null unit id is a key value of its own.
+    Rows of keys held once are left out first, in a sort by key, so only the few others
+    are grouped: to distinct rows with their multiplicity, then per key. A null unit id is
+    a key value of its own.
     """
     key = ["facility", "generator", "period"]
-    # One shuffle by key: the distinct-row and per-key aggregations share it.
-    distinct_rows = (units.repartition(*key).groupBy(*units.columns)
-                     .agg(F.count(F.lit(1)).alias("n")))
+    # One shuffle by key: the sort and both aggregations share it.
+    repeated = (units.repartition(task_count(units), *key).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+                .filter("_rows > 1").drop("_rows"))
+    distinct_rows = repeated.groupBy(*units.columns).agg(F.count(F.lit(1)).alias("n"))
     return (distinct_rows.groupBy(*key)
             .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.min("outage").alias("min_outage"), F.max("outage").alias("max_outage"))

@@ -32,6 +32,12 @@ def test_month_runs_get_tasks_by_rows(units, small_tasks):
     assert month_runs(units).rdd.getNumPartitions() == 55
 
 
+def test_duplicate_keys_get_tasks_by_rows(units, small_tasks):
+    found = quality.duplicate_keys(units)
+    assert found.rdd.getNumPartitions() == 55
+    assert found.count() == 100
+
+
 def test_reconciliation_gets_tasks_by_rows(units, small_tasks):
     plants = units.select("facility", F.lit("A").alias("facilityName"), "period", "capacity", F.lit(999.0).alias("outage"), "percentOutage")
     found = quality.unit_plant_reconciliation(units, plants)
