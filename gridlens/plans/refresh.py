@@ -174,8 +174,8 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
         stored = current_rows(spark, path, seed, grain)
         before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
         before_n, mark_before = int(before["n"]), before["m"]
-        typed = type_records(after_mark(records, mark_before, lookback_days), grain)
-        write_table(stored.unionByName(typed), path, grain, distinct=True)
+        typed = type_records(after_mark(records, mark_before, lookback_days), grain).checkpoint()
+        write_table(stored.unionByName(typed), path, grain, distinct=True, cheap=True)
     log_taken_runs(chosen, path, lookback_days)
     after = table_extent(spark, path, grain, keep=True)  # reads the files just written
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": after.last_period,

@@ -57,6 +57,13 @@ def _shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_distinct_table_is_shuffled_once(units, tmp_path):
+    assert _shuffles(tables._distinct_by_range(units, schemas.UNIT)) == 1
+    tables.write_table(units, str(tmp_path / "table"), schemas.UNIT, distinct=True, cheap=True)
+    stored = tables.read_table(units.sparkSession, str(tmp_path / "table"), schemas.UNIT)
+    assert sorted(stored.collect()) == sorted(units.distinct().collect())
+
+
 def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
     plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
