@@ -43,8 +43,12 @@ def merge_table(spark: SparkSession, latest: DataFrame, dataset, path: str, seed
     latest = latest.checkpoint()  # read several times below
     keys = latest.select(*grain.key)
     if not is_distinct(spark, path):
+        first, last = latest.agg(F.min("period"), F.max("period")).first()
         stored = read_table(spark, path if current_version(spark, path) else seed or path, grain)
-        return write_table(stored.join(keys, grain.key, "left_anti").unionByName(latest), path, grain, distinct=True, publish=False)
+        touched = F.coalesce(F.col("period").between(F.lit(first), F.lit(last)), F.lit(False))
+        kept = stored.filter(touched).join(keys, grain.key, "left_anti").checkpoint()  # other days meet no landed key
+        return write_table(stored.filter(~touched).unionByName(kept).unionByName(latest), path, grain, distinct=True,
+                           publish=False, cheap=True)
     landed = [r[0] for r in latest.select(month_key("period")).distinct().collect()]  # bounded by the calendar
     stored = read_table(spark, path, grain, months=landed)
     added = new_rows(latest, stored)

@@ -64,6 +64,16 @@ def test_distinct_table_is_shuffled_once(units, tmp_path):
     assert sorted(stored.collect()) == sorted(units.distinct().collect())
 
 
+def test_corrections_compare_only_months_with_records(units, tmp_path):
+    spark, seed, path = units.sparkSession, str(tmp_path / "units"), str(tmp_path / "merged")
+    revised = [("1", 3, dt.date(2025, 2, 1), 10.0, 7.0, 70.0)]
+    version = corrections.merge_table(spark, spark.createDataFrame(revised, schemas.UNIT.schema), "generator", path, seed)
+    tables.publish_version(spark, version)
+    merged = tables.read_table(spark, path, schemas.UNIT)
+    expected = [r for r in units.distinct().collect() if (r["generator"], r["period"]) != (3, dt.date(2025, 2, 1))]
+    assert sorted(map(tuple, merged.collect())) == sorted([*map(tuple, expected), *revised])
+
+
 def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
     plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
