@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import schemas
-from gridlens.sources.pages import _records
+from gridlens.sources.pages import _records, spread
 
 
 def page_stream(spark: SparkSession, landing: str, file_pattern: str | None = None,
@@ -28,4 +28,4 @@ def answered_records(pages: DataFrame, dataset: str | None = None) -> DataFrame:
     ok = pages.filter(F.col("http_status") == 200)
     if dataset is not None:
         ok = ok.filter(F.col("dataset") == dataset)
-    return _records(ok, ["page_id", "dataset", "fetched_at"])
+    return _records(spread(ok), ["page_id", "dataset", "fetched_at"])

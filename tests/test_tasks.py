@@ -74,6 +74,13 @@ def test_corrections_compare_only_months_with_records(units, tmp_path):
     assert sorted(map(tuple, merged.collect())) == sorted([*map(tuple, expected), *revised])
 
 
+def test_pages_of_one_file_are_parsed_by_all_cores(spark, sf0001):
+    pages = jobs.landed_pages(spark, sf0001)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(pages).rdd.getNumPartitions() >= 4 * cores
+    assert answered_records(pages, "generator").rdd.getNumPartitions() >= 4 * cores
+
+
 def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
     plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
