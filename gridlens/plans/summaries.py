@@ -73,7 +73,7 @@ def refresh_summarized(spark: SparkSession, pages: DataFrame, dataset, path: str
         new = replace_months(added, path, grain, [], publish=False)
         summary = combined([spark.read.parquet(_summary_path(path, version)), summarize(added)])
     else:
-        new = write_table(stored.unionByName(typed), path, grain, distinct=True, publish=False)
+        new = write_table(stored.unionByName(typed.checkpoint()), path, grain, distinct=True, publish=False, cheap=True)
         summary = summarize(read_version(spark, new, grain))
     summary.write.parquet(_summary_path(path, new))
     publish_version(spark, new)
