@@ -21,8 +21,8 @@ from gridlens.operators.dedup import null_safe_match
 from gridlens.operators.validate import missing_fields, validate_records
 from gridlens.plans.refresh import append_new_rows, typed_records_sql
 from gridlens.sources import paths
-from gridlens.sources.pages import _records_sql, kept_pages, page_records, usable_pages
-from gridlens.sources.tables import read_table
+from gridlens.sources.pages import _records_sql, kept_pages, page_records, spread, usable_pages
+from gridlens.sources.tables import append_rows, read_table
 from gridlens.streaming.ledger import FED
 from gridlens.streaming.sinks import batch_folder_sink, committed_attempts, emitted_rows, run_available
 
@@ -44,7 +44,7 @@ def completion_times(pages: DataFrame) -> DataFrame:
               "sum": total, "squares": (total * total).cast("decimal(38,0)")}
     run = Window.partitionBy("run_id")
     best = F.min(F.struct("attempt", "page_id", "n_records", "total"))
-    fetches = (usable_pages(pages)
+    fetches = (usable_pages(spread(pages))
                .withColumns({"run_length": F.max("request_length").over(run), "run_total": F.max("total").over(run)})
                .groupBy("run_id", "request_offset", "fetched_at", "run_length", "run_total").agg(best.alias("page")))
     offset = Window.partitionBy("run_id", "request_offset").orderBy("fetched_at")
@@ -114,10 +114,12 @@ def run_sink(tables: dict[str, str], progress: str):
         records = page_records(in_time, kept_pages(in_time)).join(done, "run_id").persist()
         added = []
         for grain in FED:
-            rows = _stored_once(lambda g=grain: _first_bringers(records, tables[g.table], g), spark,
-                                f"{progress}/rows/{grain.table}/{batch_id}",
+            folder = f"{progress}/rows/{grain.table}/{batch_id}"
+            replayed = committed_attempts(spark, folder)
+            rows = _stored_once(lambda g=grain: _first_bringers(records, tables[g.table], g), spark, folder,
                                 T.StructType([*grain.schema.fields, T.StructField("run_id", T.LongType())]))
-            append_new_rows(rows.drop("run_id"), tables[grain.table], grain)
+            # Only a stopped attempt may have appended some of them already.
+            (append_new_rows if replayed else append_rows)(rows.drop("run_id"), tables[grain.table], grain)
             added.append(rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_added")))
         valid = reduce(lambda a, b: a | b, ((F.col("dataset") == g.dataset) & (F.size(missing_fields(g.fields)) == 0)
                                             for g in FED))
