@@ -11,11 +11,13 @@ UNBUFFERED = 200
 MOST_ROWS = 5_000_000
 
 
-def task_count(df: DataFrame) -> int:
-    """Tasks to repartition ``df`` into before its rows are sorted or grouped. Counts the rows, so they should be cheap to read.
+def task_count(df: DataFrame, rows: int | None = None) -> int:
+    """Tasks to repartition ``df`` into before its rows are sorted or grouped.
+
+    Counts the rows unless their number is given, so they should be cheap to read.
 
     The scan of a well compressed table has few tasks with very many rows, and adaptive
     execution merges shuffle partitions by their compressed size.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     return max(df.sparkSession.sparkContext.defaultParallelism, min(UNBUFFERED, -(-rows // TASK_ROWS)), -(-rows // MOST_ROWS))

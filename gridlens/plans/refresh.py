@@ -18,11 +18,12 @@ from gridlens import schemas
 from gridlens.functions import month_key, try_iso_date
 from gridlens.operators.build import (BUILD_NATIONAL_TABLE_SQL, BUILD_PLANT_TABLE_SQL,
                                       BUILD_UNIT_TABLE_SQL, type_records)
+from gridlens.operators.dealing import TASK_ROWS
 from gridlens.operators.dedup import new_rows
 from gridlens.operators.validate import (NUMBER_SQL, VALIDATE_UNIT_RECORDS_SQL, WHOLE_SQL,
                                          validate_records)
 from gridlens.sources import paths
-from gridlens.sources.pages import complete_pages, page_records, paged_extract, paged_records_sql
+from gridlens.sources.pages import complete_pages, page_records, paged_records_sql
 from gridlens.sources.tables import (append_rows, current_version, is_distinct, publish_version, read_table,
                                      table_extent, write_table)
 
@@ -109,9 +110,20 @@ def after_mark(records: DataFrame, mark, lookback_days: int = 0) -> DataFrame:
     return records.filter(try_iso_date("period") > F.lit(mark - dt.timedelta(days=lookback_days)))
 
 
+def chosen_records(pages: DataFrame, chosen: DataFrame, mark, lookback_days: int = 0) -> DataFrame:
+    """Records of the chosen pages (see ``complete_pages``) whose period is after the mark (see :func:`after_mark`).
+
+    Most landed pages hold only days that the table has; their records are not parsed.
+    """
+    if mark is not None:
+        chosen = chosen.filter(F.col("last_day") > F.lit(mark - dt.timedelta(days=lookback_days)))
+    return after_mark(page_records(pages, chosen), mark, lookback_days)
+
+
 def newer_records(pages: DataFrame, dataset, mark, lookback_days: int = 0) -> DataFrame:
     """Records of complete fetch runs of one dataset whose period is after the mark (see :func:`after_mark`)."""
-    return after_mark(paged_extract(pages, _grain(dataset).dataset), mark, lookback_days)
+    mine = pages.filter(F.col("dataset") == _grain(dataset).dataset)
+    return chosen_records(mine, complete_pages(mine), mark, lookback_days)
 
 
 TAKEN_SCHEMA = "run_id long, lookback_days int"
@@ -162,10 +174,9 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
     grain = _grain(dataset)
     fresh = untaken_pages(spark, pages, grain, path, lookback_days)
     chosen = complete_pages(fresh).checkpoint()  # one narrow row per page
-    records = page_records(fresh, chosen)
     if is_distinct(spark, path):
         before_n, _, mark_before = table_extent(spark, path, grain)
-        typed = type_records(after_mark(records, mark_before, lookback_days), grain).persist()
+        typed = type_records(chosen_records(fresh, chosen, mark_before, lookback_days), grain).persist()
         try:
             append_new_rows(typed, path, grain)
         finally:
@@ -174,8 +185,11 @@ def refresh_table(spark: SparkSession, pages: DataFrame, dataset, path: str,
         stored = current_rows(spark, path, seed, grain)
         before = stored.agg(F.count(F.lit(1)).alias("n"), F.max("period").alias("m")).first()
         before_n, mark_before = int(before["n"]), before["m"]
-        typed = type_records(after_mark(records, mark_before, lookback_days), grain).checkpoint()
-        write_table(stored.unionByName(typed), path, grain, distinct=True, cheap=True)
+        typed = type_records(chosen_records(fresh, chosen, mark_before, lookback_days), grain).checkpoint()
+        new_n = typed.count()
+        # Beside many nearly empty tasks the stored ones would count as skewed, and be sampled twice.
+        few = typed.coalesce(max(1, -(-new_n // TASK_ROWS)))
+        write_table(stored.unionByName(few), path, grain, distinct=True, cheap=True, count=before_n + new_n)
     log_taken_runs(chosen, path, lookback_days)
     after = table_extent(spark, path, grain, keep=True)  # reads the files just written
     return {"table_name": grain.table, "mark_before": mark_before, "mark_after": after.last_period,
@@ -292,7 +306,7 @@ def _replay(raw_units: DataFrame, path: str) -> DataFrame:
 def records_from_mark(pages: DataFrame, landing: DataFrame, dataset="generator") -> DataFrame:
     """Records of complete runs from a raw landing's mark day on; all, if it has no ISO period."""
     mark = landing.agg(F.max(try_iso_date("period"))).first()[0]
-    return after_mark(paged_extract(pages, _grain(dataset).dataset), mark, lookback_days=1)
+    return newer_records(pages, dataset, mark, lookback_days=1)
 
 
 def extract_candidates(pages: DataFrame, landing: DataFrame, dataset="generator") -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from gridlens import schemas
 from gridlens.functions import exact_sums, exact_total, month_key
 from gridlens.operators.build import type_records
-from gridlens.plans.refresh import after_mark, current_rows, log_taken_runs, refresh_sql, rows_to_append, untaken_pages
+from gridlens.plans.refresh import chosen_records, current_rows, log_taken_runs, refresh_sql, rows_to_append, untaken_pages
 from gridlens.sources import paths
-from gridlens.sources.pages import complete_pages, page_records
+from gridlens.sources.pages import complete_pages
 from gridlens.sources.tables import (current_version, last_period, layer_count, publish_version, read_version, replace_months,
                                      write_table)
 
@@ -64,7 +64,7 @@ def refresh_summarized(spark: SparkSession, pages: DataFrame, dataset, path: str
     chosen = complete_pages(fresh).checkpoint()
     stored = None if known else current_rows(spark, path, seed, grain)
     mark = last_period(spark, path, grain) if known else stored.agg(F.max("period")).first()[0]
-    typed = type_records(after_mark(page_records(fresh, chosen), mark), grain)
+    typed = type_records(chosen_records(fresh, chosen, mark), grain)
     if known:
         added = rows_to_append(typed.checkpoint(), path, grain).checkpoint()
         if added.isEmpty():

@@ -1,15 +1,16 @@
 """Large tables get more tasks, not larger ones, and each step moves its rows once."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlens import jobs, schemas
 from gridlens.operators import dealing
-from gridlens.plans import corrections, publish, quality
+from gridlens.plans import corrections, publish, quality, refresh
 from gridlens.sources import tables
-from gridlens.sources.pages import spread
+from gridlens.sources.pages import complete_pages, page_records, paged_extract, spread
 from gridlens.streaming.source import answered_records
 from gridlens.streaming.streaks import month_runs
 
@@ -81,6 +82,34 @@ def test_pages_of_one_file_are_parsed_by_all_cores(spark, sf0001):
     assert answered_records(pages, "generator").rdd.getNumPartitions() >= 4 * cores
 
 
+def test_page_metadata_is_parsed_only_after_pages_are_spread(spark, sf0001):
+    plan = complete_pages(jobs.landed_pages(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "from_json" in above and "from_json" not in below
+
+
+def test_refresh_parses_only_pages_with_days_after_the_mark(spark, sf0001, tmp_path, monkeypatch):
+    pages, parsed = jobs.landed_pages(spark, sf0001), []
+    monkeypatch.setattr(refresh, "page_records", lambda p, chosen: parsed.append(chosen.count()) or page_records(p, chosen))
+    report = refresh.refresh_table(spark, pages, "us", str(tmp_path / "nation"), f"{sf0001}/national_outages.parquet")
+    assert report["mark_before"] < report["mark_after"]
+    assert 0 < parsed[0] < complete_pages(pages.filter("dataset = 'us'")).count() / 2
+
+
+def test_pages_with_odd_periods_give_all_records_after_the_mark(spark):
+    # made-up pages: one run each, with days out of order, missing, or no dates at all
+    periods = [["2025-03-02", "2025-01-01"], ["soon", None, "2025-03-05"], ["zzz"], [None], [20250309], ["2025-02-01"], []]
+    rows = [(i, "us", i, 0, 5, "a", "b", 1, dt.datetime(2025, 4, 1), 200,
+             json.dumps({"response": {"total": len(days), "data": [{"period": d, "outage": 1.50} for d in days]}}))
+            for i, days in enumerate(periods)]
+    pages = spark.createDataFrame(rows, schemas.PAGES_SCHEMA)
+    for mark in (None, dt.date(2025, 2, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 5)):
+        for lookback in (0, 1):
+            got = refresh.newer_records(pages, "us", mark, lookback)
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, refresh.after_mark(paged_extract(pages), mark, lookback).collect()))
+    assert {r["period"] for r in refresh.newer_records(pages, "us", dt.date(2025, 3, 1)).collect()} == {"2025-03-02", "2025-03-05"}
+
+
 def test_lookback_compares_only_from_the_mark_on(spark, sf0001):
     plan = jobs.refresh_with_lookback(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("period#") and plan.count(">= 2026-03-") >= 6
