@@ -60,7 +60,7 @@ def find_passages(documents: DataFrame, runs: DataFrame, at_least: float = 1.0)
     """
     # as many words of a run may differ; that many more lists are searched, any of which may then be missing
     spare = F.size("words") - F.ceil(F.size("words") * F.lit(at_least) - 1e-9)
-    runs = runs.withColumn("run", F.md5(F.concat_ws(" ", "words"))).withColumn("spare", spare)
+    runs = runs.withColumn("run", F.unhex(F.md5(F.concat_ws(" ", "words")))).withColumn("spare", spare)
     places = runs.select("run", "spare", F.posexplode("words").alias("offset", "word")).withColumn("term", F.lower("word"))
     frequency = stored(_postings(documents, places.select("term").distinct()).groupBy("term")
                        .agg(F.count(F.lit(1)).alias("n")), "term-counts")

@@ -137,4 +137,5 @@ def language(model: LanguageModel, text: str = "text") -> Column:
         return pd.DataFrame([(*model.predict(t, chance), has_letter(t)) for t in texts],
                             columns=["lang_pred", "score", "has_letter"])
 
-    return predict(F.col(text).cast("binary"))
+    # Spark would predict again for a filter on the result; it never repeats what it may not assume to be repeatable
+    return predict.asNondeterministic()(F.col(text).cast("binary"))

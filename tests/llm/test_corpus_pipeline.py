@@ -39,6 +39,12 @@ def test_unlabelled_documents_keep_their_texts(spark, scratch):
     assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (4, None)}
 
 
+def test_languages_are_predicted_once_a_document(spark, scratch, capsys):
+    documents = spark.createDataFrame([(1, prose(1), "en"), (2, prose(2), None)], "doc_id long, text string, lang string")
+    corpus_pipeline.keep_identified_languages(spark, documents, scratch).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_rows_leave_the_near_duplicate_stage_once(spark, scratch):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (3, prose(2)), (None, prose(3)), (4, None), (4, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
